@@ -1,0 +1,99 @@
+"""Forward as-of matching: for each left row, the first right row at or after its time, per key.
+
+Spark has no as-of join, and a plain join on the key alone emits every pair of a key (a host
+with a third of all runs and snapshots would produce billions of pairs). Instead:
+
+1. Left and right rows are unioned and windowed per (key, time bucket), newest first; a running
+   `last(ignorenulls)` hands each left row the nearest right row at or after it. A window
+   partition is one key's bucket (a host-day), so a hot key is split over many tasks.
+2. Left rows with no match in their own bucket look up the first non-empty later bucket.
+   That lookup runs over one summary row per (key, bucket), which is tiny next to the rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _bucket(ts: Column, unit: str) -> Column:
+    return F.date_trunc(unit, ts)
+
+
+def first_at_or_after(
+    left: DataFrame,
+    right: DataFrame,
+    by: list[str],
+    left_ts: str,
+    right_ts: str,
+    payload: list[str],
+    strict: bool = False,
+    tiebreak: str | None = None,
+    bucket_unit: str = "day",
+    prefix: str = "next_",
+) -> DataFrame:
+    """Left rows plus `<prefix><payload>` of the matching right row (NULL when none).
+
+    The match is the right row with the same `by` values and the smallest `right_ts` that is
+    >= `left_ts` (> when `strict`); among equal times the smallest `tiebreak` wins.
+    """
+    left_cols = left.columns
+    pay = payload + [right_ts]
+    tie = F.col(tiebreak) if tiebreak else F.lit(0)
+    r_struct = F.struct(*[F.col(c).alias(c) for c in pay])
+    # In newest-first order, a right row at the same time precedes the left row when the
+    # match is inclusive and follows it when strict.
+    right_rank, left_rank = (1, 0) if strict else (0, 1)
+
+    r_type = right.select(r_struct).schema[0].dataType
+    l_type = left.select(F.struct(*[F.col(c) for c in left_cols])).schema[0].dataType
+    lt = left.select(
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)],
+        F.col(left_ts).alias("_ts"),
+        F.struct(*[F.col(c) for c in left_cols]).alias("_l"),
+        F.lit(None).cast(r_type).alias("_r"),
+        F.lit(left_rank).alias("_k"),
+        F.lit(None).cast("long").alias("_tie"),
+    )
+    rt = right.where(F.col(right_ts).isNotNull()).select(
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)],
+        F.col(right_ts).alias("_ts"),
+        F.lit(None).cast(l_type).alias("_l"),
+        r_struct.alias("_r"),
+        F.lit(right_rank).alias("_k"),
+        tie.cast("long").alias("_tie"),
+    )
+    keys = [f"_by{i}" for i in range(len(by))]
+    both = lt.unionByName(rt).withColumn("_b", _bucket(F.col("_ts"), bucket_unit))
+    w = (
+        Window.partitionBy(*keys, "_b")
+        .orderBy(F.col("_ts").desc(), F.col("_k").asc(), F.col("_tie").desc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    nearest = F.when(F.col("_ts").isNotNull(), F.last("_r", ignorenulls=True).over(w))
+    matched = both.withColumn("_m", nearest).where(F.col("_l").isNotNull())
+
+    # First right row of every non-empty (key, bucket).
+    firsts = rt.withColumn("_b", _bucket(F.col("_ts"), bucket_unit)).groupBy(*keys, "_b").agg(
+        F.min_by("_r", F.struct(F.col("_ts"), F.col("_tie"))).alias("_first")
+    )
+    pending = matched.where(F.col("_m").isNull() & F.col("_ts").isNotNull()).select(*keys, "_b").distinct()
+    lookup = pending.select(*keys, "_b", F.lit(None).cast(firsts.schema["_first"].dataType).alias("_first"),
+                            F.lit(0).alias("_k")).unionByName(firsts.withColumn("_k", F.lit(1)))
+    w2 = (
+        Window.partitionBy(*keys)
+        .orderBy(F.col("_b").desc(), F.col("_k").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    later = (
+        lookup.withColumn("_later", F.last("_first", ignorenulls=True).over(w2))
+        .where(F.col("_k") == 0)
+        .select(*keys, "_b", "_later")
+    )
+    done = matched.where(F.col("_m").isNotNull() | F.col("_ts").isNull())
+    todo = matched.where(F.col("_m").isNull() & F.col("_ts").isNotNull()).join(later, keys + ["_b"], "left")
+    resolved = done.unionByName(todo.withColumn("_m", F.col("_later")).drop("_later"))
+    return resolved.select(
+        *[F.col(f"_l.{c}").alias(c) for c in left_cols],
+        *[F.col(f"_m.{c}").alias(f"{prefix}{c}") for c in pay],
+    )
