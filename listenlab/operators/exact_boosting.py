@@ -21,6 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlab.operators.sampling import spread
+
 
 @dataclass(frozen=True)
 class Split:
@@ -90,7 +92,7 @@ def fit(
     """Fit the ensemble; returns [(weight, tree)]."""
     feats = [F.col(f).cast("double") for f in features]
     base = rows.select(*[c.alias(f) for c, f in zip(feats, features)], F.col(label).cast("double").alias("_y"))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    base = spread(base).persist(StorageLevel.MEMORY_AND_DISK)
     cols = [F.col(f) for f in features]
     trees: list[tuple[float, Tree]] = []
     try:

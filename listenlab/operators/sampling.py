@@ -36,3 +36,15 @@ def repartition_persist(df: DataFrame, partitions: int = 8, level: StorageLevel
     spread = df.repartition(partitions).persist(level)
     spread.count()
     return spread
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin `df` over at least `min_partitions` (default: the cluster's parallelism)
+    when it has fewer, so iterative training does not run on a handful of cores.
+
+    Input that already arrives in enough partitions, as on a cluster, is left untouched.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -50,6 +50,10 @@ def stage_csv(df: DataFrame, dest: str, source: str | None = None) -> str:
     spark = df.sparkSession
     version = f"v-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
     folder = f"{dest.rstrip('/')}/{version}"
+    # A multi-line CSV file is read by one task, so write at least one file per core.
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
     df.write.options(**_WRITE_OPTIONS).csv(folder)
     log = spark.createDataFrame([(version, time.time())], "version string, staged_at double")
     log.coalesce(1).write.mode("append").json(f"{dest.rstrip('/')}/_versions")

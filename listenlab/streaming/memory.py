@@ -11,7 +11,10 @@ from listenlab.sources.tables import stream_table
 from listenlab.streaming.sinks import latest_per_key, read_batches, write_batch_once
 
 KEYS = ["host", "container", "hour_start"]
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch():
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 SCHEMA = "host string, container string, hour_start timestamp_ntz, samples long, max_used_mib double"
 
 
@@ -29,10 +32,10 @@ def hourly_peaks(snapshots: DataFrame, watermark: str | None = None) -> DataFram
         return grouped.agg(F.count(F.lit(1)).alias("samples"), F.max("used_mib").alias("max_used_mib"))
     # Watermarks need an instant: read the zone-less wall clock as UTC, window on it, and turn
     # the window start back into a wall-clock hour.
-    timed = ok.withColumn("_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, F.col("taken_at"))))
+    timed = ok.withColumn("_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col("taken_at"))))
     grouped = timed.withWatermark("_event", watermark).groupBy("host", "container", F.window("_event", "1 hour").alias("w"))
     out = grouped.agg(F.count(F.lit(1)).alias("samples"), F.max("used_mib").alias("max_used_mib"))
-    hour_start = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), _EPOCH)
+    hour_start = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), _epoch())
     return out.select("host", "container", hour_start.alias("hour_start"), "samples", "max_used_mib")
 
 
