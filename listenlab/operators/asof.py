@@ -35,7 +35,8 @@ def first_at_or_after(
     """Left rows plus `<prefix><payload>` of the matching right row (NULL when none).
 
     The match is the right row with the same `by` values and the smallest `right_ts` that is
-    >= `left_ts` (> when `strict`); among equal times the smallest `tiebreak` wins.
+    >= `left_ts` (> when `strict`); among equal times the smallest `tiebreak` wins. A NULL key
+    or time never matches.
     """
     left_cols = left.columns
     pay = payload + [right_ts]
@@ -55,7 +56,10 @@ def first_at_or_after(
         F.lit(left_rank).alias("_k"),
         F.lit(None).cast("long").alias("_tie"),
     )
-    rt = right.where(F.col(right_ts).isNotNull()).select(
+    present = F.col(right_ts).isNotNull()
+    for c in by:
+        present = present & F.col(c).isNotNull()
+    rt = right.where(present).select(
         *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)],
         F.col(right_ts).alias("_ts"),
         F.lit(None).cast(l_type).alias("_l"),
