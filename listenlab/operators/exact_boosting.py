@@ -1,10 +1,18 @@
 """Deterministic gradient boosting on a few coarse features, trained from exact histograms.
 
-Each tree level is one Spark aggregation of the targets by (node, feature, value). That
-histogram is bounded by nodes x distinct values and does not grow with the rows, so it is
-what reaches the driver, where the best split of each node is chosen (the way MLlib picks
-splits from its bin statistics). A fitted tree is a Column expression, so scoring is a
-projection inside the scan's code-generated stage.
+Every split tests one of the features, so all rows of one feature cell (one combination of
+feature values) share a node in every tree and hence share the ensemble's prediction F. The
+per-cell row count and label sum are therefore sufficient statistics for the whole ensemble:
+the target sum of a cell under tree m is 2 (S - n F). One Spark aggregation (partial, then
+final) computes them; the cell table is bounded by the product of the features' distinct
+values, not by the rows, and is checked against `MAX_CELLS` before it reaches the driver,
+where the splits are chosen the way MLlib picks splits from its bin statistics.
+
+When the cells exceed the bound, training falls back to one aggregation per tree level of
+the targets by (node, feature, value), bounded by nodes x distinct values.
+
+A fitted tree is a Column expression, so scoring is a projection inside the scan's
+code-generated stage.
 
 Rules: thresholds lie midway between adjacent distinct values of the node's rows, `<=` goes
 left, a node splits on the candidate maximising SL^2/nL + SR^2/nR - S^2/n when that gain is
@@ -17,6 +25,7 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +41,9 @@ class Split:
 
 Tree = dict  # heap-numbered node id -> Split or leaf value (float)
 
+# Largest number of feature cells whose statistics are brought to the driver (6 doubles each).
+MAX_CELLS = 200_000
+
 
 def tree_expr(tree: Tree, features: list[Column], node: int = 1) -> Column:
     """The tree's prediction as a nested CASE over the feature columns."""
@@ -81,6 +93,76 @@ def best_split(hist: dict[int, list[tuple[float, float, int]]], total_s: float,
     return best
 
 
+def cell_statistics(
+    rows: DataFrame, features: list[str], label: str, by: list[str] | None = None, max_cells: int = MAX_CELLS
+):
+    """Per feature cell (and `by` group): rows `n`, label sum `s`, label mean and population
+    variance, as a pyarrow table; None when there are more than `max_cells` cells."""
+    y = F.col(label).cast("double")
+    cells = rows.groupBy(*(by or []), *[F.col(f).cast("double").alias(f) for f in features]).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(y).alias("s"),
+        F.avg(y).alias("mean"),
+        F.var_pop(y).alias("var"),
+    )
+    table = cells.limit(max_cells + 1).toArrow()
+    return None if table.num_rows > max_cells else table
+
+
+def fit_cells(
+    X: np.ndarray, n: np.ndarray, s: np.ndarray, n_trees: int = 5, max_depth: int = 3, step: float = 0.1
+) -> list[tuple[float, Tree]]:
+    """Fit the ensemble from cell statistics: feature values `X` (cells x features), row counts
+    `n` and label sums `s` per cell."""
+    if len(n) == 0 or n.sum() == 0:
+        raise ValueError("boosting needs at least one training row")
+    pred = np.zeros(len(n))
+    trees: list[tuple[float, Tree]] = []
+    for m in range(n_trees):
+        weight = 1.0 if m == 0 else step
+        t = s if m == 0 else 2.0 * (s - n * pred)
+        tree: Tree = {}
+        node_of = np.ones(len(n), dtype=np.int64)
+        frontier = [1]
+        for depth in range(max_depth + 1):
+            next_frontier = []
+            for node in frontier:
+                idx = np.nonzero(node_of == node)[0]
+                total_s = float(t[idx].sum())
+                total_n = float(n[idx].sum())
+                best = None
+                if depth < max_depth:
+                    hist = {}
+                    for f in range(X.shape[1]):
+                        values, inverse = np.unique(X[idx, f], return_inverse=True)
+                        sums = np.bincount(inverse, weights=t[idx], minlength=len(values))
+                        counts = np.bincount(inverse, weights=n[idx], minlength=len(values))
+                        hist[f] = list(zip(values.tolist(), sums.tolist(), counts.tolist()))
+                    best = best_split(hist, total_s, total_n)
+                scale = total_s * total_s / total_n + 1.0
+                if best is not None and best[0] > 1e-20 * scale:
+                    _, f, thr, _, _ = best
+                    tree[node] = Split(f, thr)
+                    left = X[idx, f] <= thr
+                    node_of[idx[left]] = 2 * node
+                    node_of[idx[~left]] = 2 * node + 1
+                    next_frontier += [2 * node, 2 * node + 1]
+                else:
+                    tree[node] = total_s / total_n
+            frontier = next_frontier
+        leaf = np.array([tree[k] for k in node_of.tolist()], dtype=np.float64)
+        pred = pred + weight * leaf
+        trees.append((weight, tree))
+    return trees
+
+
+def _arrays(table, features: list[str]):
+    X = np.column_stack([table.column(f).to_numpy(zero_copy_only=False) for f in features]).astype(np.float64)
+    n = table.column("n").to_numpy(zero_copy_only=False).astype(np.float64)
+    s = table.column("s").to_numpy(zero_copy_only=False).astype(np.float64)
+    return X, n, s
+
+
 def fit(
     rows: DataFrame,
     features: list[str],
@@ -88,8 +170,71 @@ def fit(
     n_trees: int = 5,
     max_depth: int = 3,
     step: float = 0.1,
+    max_cells: int = MAX_CELLS,
+) -> list[tuple[float, Tree]]:
+    """Fit the ensemble; returns [(weight, tree)].
+
+    One aggregation to feature cells when they number at most `max_cells`, otherwise one
+    aggregation per tree level.
+    """
+    table = cell_statistics(rows, features, label, max_cells=max_cells)
+    if table is not None:
+        return fit_cells(*_arrays(table, features), n_trees=n_trees, max_depth=max_depth, step=step)
+    return fit_by_levels(rows, features, label, n_trees, max_depth, step)
+
+
+def staged_test_rmse(
+    rows: DataFrame,
+    features: list[str],
+    label: str,
+    is_test: str,
+    n_trees: int = 5,
+    max_depth: int = 3,
+    step: float = 0.1,
+    max_cells: int = MAX_CELLS,
+) -> list[tuple[int, float | None]] | None:
+    """Train on rows where `is_test` is false and return the test RMSE after each tree, from one
+    aggregation by (`is_test`, cell); None when the cells exceed `max_cells`.
+
+    A test cell's squared error against a constant prediction F is n (var + (mean - F)^2), which
+    stays exact without summing squares of large labels.
+    """
+    table = cell_statistics(rows, features, label, by=[is_test], max_cells=max_cells)
+    if table is None:
+        return None
+    test_mask = table.column(is_test).to_numpy(zero_copy_only=False).astype(bool)
+    X, n, s = _arrays(table, features)
+    mean = table.column("mean").to_numpy(zero_copy_only=False).astype(np.float64)
+    var = table.column("var").to_numpy(zero_copy_only=False).astype(np.float64)
+    trees = fit_cells(X[~test_mask], n[~test_mask], s[~test_mask], n_trees, max_depth, step)
+    Xt, nt, mt, vt = X[test_mask], n[test_mask], mean[test_mask], var[test_mask]
+    out = []
+    pred = np.zeros(len(nt))
+    for k, (weight, tree) in enumerate(trees, start=1):
+        pred = pred + weight * np.array([predict_tree(tree, x) for x in Xt], dtype=np.float64)
+        total = nt.sum()
+        sse = float((nt * (vt + (mt - pred) ** 2)).sum())
+        out.append((k, float(np.sqrt(sse / total)) if total > 0 else None))
+    return out
+
+
+def predict_tree(tree: Tree, x) -> float:
+    node = 1
+    while isinstance(tree[node], Split):
+        sp = tree[node]
+        node = 2 * node if x[sp.feature] <= sp.threshold else 2 * node + 1
+    return float(tree[node])
+
+
+def fit_by_levels(
+    rows: DataFrame,
+    features: list[str],
+    label: str,
+    n_trees: int = 5,
+    max_depth: int = 3,
+    step: float = 0.1,
 ) -> list[tuple[float, Tree]]:
-    """Fit the ensemble; returns [(weight, tree)]."""
+    """Fit the ensemble with one aggregation by (node, feature, value) per tree level."""
     feats = [F.col(f).cast("double") for f in features]
     base = rows.select(*[c.alias(f) for c, f in zip(feats, features)], F.col(label).cast("double").alias("_y"))
     base = spread(base).persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,10 +7,12 @@ all JVM-side. A vocabulary lives on the driver, so these are for categories, not
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlab.operators.episodes import unpivot_categories
@@ -103,9 +105,86 @@ def feature_pipeline(
     return Pipeline(stages=[indexer, encoder, assembler])
 
 
+@dataclass
+class Vocabulary:
+    """Per categorical column, its values most frequent first (ties by value), with the row
+    counts of the scan that learned them."""
+
+    columns: list[str]
+    labels: list[list[str]]
+    n_rows: int
+    n_used: int
+
+
+def learn_vocabulary(df: DataFrame, columns: list[str] | None = None, used: Column | None = None) -> Vocabulary:
+    """Vocabularies over the rows where `used` holds (all rows by default), plus the number of
+    rows scanned and used, from one aggregation.
+
+    The aggregation is partial + final over (column, value), so what is shuffled and brought to
+    the driver is bounded by the columns' distinct values, as with `StringIndexer`. Values are
+    ordered by used rows descending, then by value in code-point order, `StringIndexer`'s
+    `frequencyDesc` order; NULL is never a label.
+    """
+    columns = columns or CATEGORICAL_FEATURES
+    flag = F.coalesce(used, F.lit(False)) if used is not None else F.lit(True)
+    long = unpivot_categories(df.select(flag.alias("_used"), *columns), columns, extra=["_used"])
+    counted = (
+        long.groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("all_rows"), F.count_if(F.col("_used")).alias("used_rows"))
+        .collect()
+    )
+    first = columns[0]
+    n_rows = sum(r["all_rows"] for r in counted if r["column_name"] == first)
+    n_used = sum(r["used_rows"] for r in counted if r["column_name"] == first)
+    labels = []
+    for c in columns:
+        seen = [(r["value"], r["used_rows"]) for r in counted if r["column_name"] == c and r["used_rows"] > 0]
+        labels.append([v for v, _ in sorted(seen, key=lambda p: (-p[1], p[0]))])
+    return Vocabulary(columns, labels, n_rows, n_used)
+
+
+def indexers_from(vocab: Vocabulary, handle_invalid: str = "error") -> list[StringIndexerModel]:
+    """One MLlib indexer model per column with the learned labels (no further pass over the data).
+
+    Single-column models are used because the multi-column constructor pads shorter label
+    arrays with nulls.
+    """
+    return [
+        StringIndexerModel.from_labels(labels, inputCol=c, outputCol=index_col(c), handleInvalid=handle_invalid)
+        for c, labels in zip(vocab.columns, vocab.labels)
+    ]
+
+
+def encoder_from(
+    df: DataFrame, vocab: Vocabulary, numeric: list[str] | None = None, output: str = "features"
+) -> PipelineModel:
+    """Index -> one-hot (last category dropped) -> assemble, with the given vocabularies.
+
+    The one-hot widths come from the indexer's column metadata, so no stage scans `df`.
+    """
+    numeric = numeric or NUMERIC_FEATURES
+    for c, labels in zip(vocab.columns, vocab.labels):
+        if len(labels) < 2:
+            raise ValueError(f"{c} has {len(labels)} value(s); one-hot encoding needs at least 2")
+    indexers = indexers_from(vocab)
+    indexed = df
+    for indexer in indexers:
+        indexed = indexer.transform(indexed)
+    one_hot = OneHotEncoder(
+        inputCols=[index_col(c) for c in vocab.columns],
+        outputCols=[vec_col(c) for c in vocab.columns],
+        dropLast=True,
+    ).fit(indexed)
+    assembler = VectorAssembler(inputCols=numeric + [vec_col(c) for c in vocab.columns], outputCol=output)
+    return PipelineModel(stages=[*indexers, one_hot, assembler])
+
+
 def encode(df: DataFrame, numeric: list[str] | None = None, categorical: list[str] | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Fit the feature pipeline on `df` and apply it."""
-    model = feature_pipeline(numeric, categorical).fit(df)
+    """Learn the vocabularies of `df` in one pass and apply index, one-hot and assembly."""
+    vocab = learn_vocabulary(df, categorical)
+    if vocab.n_rows == 0:
+        raise ValueError("cannot learn vocabularies from no rows")
+    model = encoder_from(df, vocab, numeric)
     return model, model.transform(df)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.text import normalize_category, podcast_key, strip_ws
 from listenlab.operators.episodes import distinct_ids, unpivot_categories
+from listenlab.session import ensure_checkpoint_dir
 from listenlab.sources.tables import CATEGORICAL_FEATURES, LABEL
 
 PROFILED_COLUMNS = ["Episode_Length", "Host_Popularity", "Guest_Popularity", "Number_of_Ads", "Listening_Time"]
@@ -147,45 +148,58 @@ def podcast_groups(episodes: DataFrame) -> DataFrame:
     )
 
 
-def _podcast_spelling(groups: DataFrame) -> DataFrame:
-    """Display name of each group: the trimmed spelling held by most ids, ties to the smallest."""
-    per_spelling = groups.groupBy("_podcast_key", "_spelling").agg(F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("_spelling").alias("s")))
-    return per_spelling.groupBy("_podcast_key").agg(best.getField("s").alias("podcast"))
+def _best_spelling(count: Column, spelling: Column) -> Column:
+    """The spelling held by most ids, ties to the smallest: the minimum of (-count, spelling)."""
+    return F.min(F.struct((-count).alias("neg"), spelling.alias("s"))).getField("s")
+
+
+def podcast_table(episodes: DataFrame) -> DataFrame:
+    """Per podcast group: key, display name, ids, mean label and mean length.
+
+    Two aggregations, both partial + final: by (group, spelling), then by group. A show that
+    holds a third of all rows ships one partial row per map task, and the display name is
+    chosen in the same pass as the statistics.
+    """
+    per_spelling = podcast_groups(episodes).groupBy("_podcast_key", "_spelling").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(LABEL).alias("_label_sum"),
+        F.count(LABEL).alias("_label_n"),
+        F.sum("Episode_Length").alias("_length_sum"),
+        F.count("Episode_Length").alias("_length_n"),
+    )
+    return per_spelling.groupBy("_podcast_key").agg(
+        _best_spelling(F.col("_n"), F.col("_spelling")).alias("podcast"),
+        F.sum("_n").alias("episodes"),
+        F.try_divide(F.sum("_label_sum"), F.sum("_label_n")).alias("mean_listening"),
+        F.try_divide(F.sum("_length_sum"), F.sum("_length_n")).alias("mean_length"),
+    )
 
 
 def podcast_stats(episodes: DataFrame) -> DataFrame:
     """Per podcast group: ids, share of all ids, mean label, mean length.
 
-    Both aggregations are partial + final, so the hot show costs one row per map task in
-    the shuffle; the group table is then joined back on the group key.
+    The group table is checkpointed to the shared folder, so the share's denominator is a
+    scalar subquery over that small table instead of a second pass over the rows.
     """
-    groups = podcast_groups(episodes)
-    stats = groups.groupBy("_podcast_key").agg(
-        F.count(F.lit(1)).alias("episodes"),
-        F.avg(LABEL).alias("mean_listening"),
-        F.avg("Episode_Length").alias("mean_length"),
-    )
-    total = groups.agg(F.count(F.lit(1))).scalar()
-    return (
-        stats.join(_podcast_spelling(groups), "_podcast_key", "left")
-        .select(
-            "podcast",
-            "episodes",
-            (F.col("episodes") / total).alias("share"),
-            "mean_listening",
-            "mean_length",
-        )
+    ensure_checkpoint_dir(episodes.sparkSession)
+    table = podcast_table(episodes).checkpoint(eager=True)
+    total = table.agg(F.sum("episodes")).scalar()
+    return table.select(
+        "podcast", "episodes", F.try_divide(F.col("episodes"), total).alias("share"), "mean_listening", "mean_length"
     )
 
 
 def top_podcasts(episodes: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` groups with most ids; ties by name, a NULL name last."""
+    """The `n` groups with most ids; ties by name, a NULL name last.
+
+    `orderBy` + `limit` keeps only `n` rows per partition before the final merge, so no task
+    ever holds all groups.
+    """
     from pyspark.sql import Window
 
-    stats = podcast_stats(episodes).select("podcast", "episodes")
-    order = Window.orderBy(F.col("episodes").desc(), F.col("podcast").asc_nulls_last())
-    return stats.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+    order = [F.col("episodes").desc(), F.col("podcast").asc_nulls_last()]
+    top = podcast_table(episodes).select("podcast", "episodes").orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         F.col("rank").cast("int").alias("rank"), "podcast", "episodes"
     )
 
@@ -198,9 +212,15 @@ def top_episodes_per_podcast(episodes: DataFrame, k: int = 3) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    groups = podcast_groups(episodes).where(F.col(LABEL).isNotNull())
+    groups = podcast_groups(episodes).select("_podcast_key", "_spelling", "id", "Episode_Title", LABEL)
     w = Window.partitionBy("_podcast_key").orderBy(F.col(LABEL).desc(), F.col("id").asc())
-    top = groups.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.join(_podcast_spelling(podcast_groups(episodes)), "_podcast_key", "left").select(
+    top = groups.where(F.col(LABEL).isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    spelling = (
+        groups.groupBy("_podcast_key", "_spelling")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("_podcast_key")
+        .agg(_best_spelling(F.col("_n"), F.col("_spelling")).alias("podcast"))
+    )
+    return top.join(spelling, "_podcast_key", "left").select(
         "podcast", F.col("rank").cast("int").alias("rank"), "id", "Episode_Title", LABEL
     )

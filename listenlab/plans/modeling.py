@@ -238,6 +238,11 @@ def gbt_exact_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_staged_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE after each of the five rounds, trained on the keyed train rows."""
     rows = sampling.keyed_split(exact.binned_rows(_episodes(spark, data_dir)), "id")
+    staged = exact.staged_test_rmse(
+        rows.withColumn("is_test", F.col("split") == "test"), exact.BINNED_FEATURES, "y", "is_test"
+    )
+    if staged is not None:
+        return spark.createDataFrame(staged, "n_trees int, rmse double")
     trees = exact.fit(rows.where(F.col("split") == "train"), exact.BINNED_FEATURES, "y")
     cols = [F.col(f) for f in exact.BINNED_FEATURES]
     test = rows.where(F.col("split") == "test")

@@ -348,8 +348,13 @@ def run_records_build(spark: SparkSession, data_dir: str, dest: str | None = Non
     """The runner's records for every finished submission, also written as JSON files per
     host and file name under `dest` (a fresh folder in the shared area by default)."""
     records = containers.run_records(_t(spark, data_dir, "job_submissions"), _t(spark, data_dir, "container_stats"))
-    write_run_records(records, dest or new_work_dir(spark, "run-records"))
-    return records.drop("ended_at")
+    # The as-of matching runs once: its result is saved in the shared folder, and both the
+    # JSON files and the returned table read the saved copy.
+    work = new_work_dir(spark, "run-records")
+    records.write.parquet(f"{work}/records")
+    saved = spark.read.schema(records.schema).parquet(f"{work}/records")
+    write_run_records(saved, dest or f"{work}/files")
+    return saved.drop("ended_at")
 
 
 RUN_RECORDS_BUILD_SQL = (

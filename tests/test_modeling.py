@@ -83,3 +83,19 @@ def test_gbt_trees_lists_five_trees(spark):
     per_tree = {r["tree_id"]: r["tree_weight"] for r in nodes.select("tree_id", "tree_weight").distinct().collect()}
     assert sorted(per_tree) == [0, 1, 2, 3, 4] and per_tree[0] == 1.0 and per_tree[1] == 0.1
     assert nodes.where("is_leaf AND feature IS NOT NULL").count() == 0
+
+
+def test_learned_vocabulary_matches_string_indexer(spark):
+    from listenlab.operators import features
+
+    # Made-up categories with ties, case and space variants, and a NULL.
+    rows = [(1, "b", "x"), (2, "a", "x"), (3, "c", "y"), (4, "c", "y"), (5, "B", "x"), (6, None, "z"), (7, " a", "z")]
+    df = spark.createDataFrame(rows, "id long, g string, h string")
+    vocab = features.learn_vocabulary(df.where("g IS NOT NULL"), ["g", "h"])
+    fitted = features.fit_indexer(df.where("g IS NOT NULL"), ["g", "h"])
+    assert vocab.labels == [list(x) for x in fitted.labelsArray]
+    assert (vocab.n_rows, vocab.n_used) == (6, 6)
+    model = features.encoder_from(df.where("g IS NOT NULL").withColumn("n", df.id * 1.0), vocab, ["n"])
+    widths = [len(v) - 1 for v in vocab.labels]
+    out = model.transform(df.where("g IS NOT NULL").withColumn("n", df.id * 1.0)).first()["features"]
+    assert out.size == 1 + sum(widths)
