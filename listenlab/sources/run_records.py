@@ -57,3 +57,63 @@ def read_run_records(spark: SparkSession, dest: str) -> DataFrame:
         F.max_by(F.struct(*[f.name for f in RECORD_SCHEMA.fields]), F.struct("ended_at", "run_id")).alias("r")
     )
     return newest.select("host", "file_name", "r.*")
+
+
+# File names the runner gives its records: metrics_<cluster>.json and metrics_<cluster>_opt.json.
+RECORD_FILE_GLOB = "metrics_*.json"
+
+
+def _landed(reader_df: DataFrame, folder: str) -> DataFrame:
+    """(path, modified_at, body) from whole-text rows; `path` is relative to `folder`.
+
+    The file source reports percent-encoded URIs, so a name such as `metrics_1 DataNode.json`
+    is decoded (a literal '+' is protected first, since decoding would turn it into a space).
+    """
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    # Everything after the landing folder's last path component and the following slash.
+    root_name = folder.rstrip("/").rsplit("/", 1)[-1]
+    relative = F.regexp_extract(decoded, "/" + _regex_quote(root_name) + "/(.*)$", 1)
+    return reader_df.select(
+        relative.alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def _regex_quote(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() and ch not in "_-" else ch for ch in text)
+
+
+def read_landed_files(spark: SparkSession, folder: str, file_glob: str = RECORD_FILE_GLOB) -> DataFrame:
+    """Every run-record file below `folder` as one row: relative path, modification time and the
+    whole file text, the shape of the results listing that the run-record jobs parse.
+
+    Each file is read whole (one indented JSON object per file, so a line reader would only see
+    fragments); files are spread over tasks like any file source. A folder with no record files
+    gives no rows. Spark's file sources make no input split for a zero-length file, so such a
+    file yields no row; a file holding only white space is read and later quarantined as empty.
+    """
+    df = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", file_glob)
+        .load(folder)
+    )
+    return _landed(df, folder)
+
+
+def stream_landed_files(
+    spark: SparkSession, folder: str, file_glob: str = RECORD_FILE_GLOB, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The same rows as `read_landed_files`, as a stream of newly landed files."""
+    reader = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", file_glob)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _landed(reader.load(folder), folder)

@@ -66,3 +66,46 @@ def test_missing_variant_and_zero_runtime_give_null_speedup(spark):
     assert sp["11 Nodes"]["optimized_sec"] == 2.0 and sp["11 Nodes"]["baseline_sec"] is None
     mem = {r["nodes"]: r["memory_mib"] for r in metrics.collect()}
     assert mem["11 Nodes"] is None
+
+
+def _land_files(root, files):
+    import os
+
+    for rel, body in files:
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+
+
+def test_landed_record_files_give_published_speedups(spark, tmp_path):
+    from listenlab.sources.run_records import read_landed_files
+
+    root = str(tmp_path / "landing")
+    _land_files(root, GOLDEN + [("h/results/notes.txt", "not a record"), ("g/results/metrics_a+b c.json", " \n")])
+    files = read_landed_files(spark, root)
+    paths = sorted(r["path"] for r in files.collect())
+    assert paths == sorted([p for p, _ in GOLDEN] + ["g/results/metrics_a+b c.json"])
+    assert [r["reason"] for r in run_files.errors(files).collect()] == ["empty"]
+    metrics = run_files.metrics(run_files.latest(files))
+    sp = {r["nodes"]: r["speedup"] for r in run_files.speedup(run_files.first_runtime(metrics)).collect()}
+    assert round(sp["1 Node"], 6) == 5.672941 and round(sp["3 Nodes"], 6) == 1.539230
+    empty = str(tmp_path / "empty")
+    _land_files(empty, [("h/results/readme.txt", "x")])
+    assert read_landed_files(spark, empty).count() == 0
+
+
+def test_landed_files_stream_picks_up_new_files_after_restart(spark, tmp_path):
+    from listenlab.session import new_work_dir
+    from listenlab.sources.run_records import stream_landed_files
+    from listenlab.streaming import run_files as srf
+
+    root = str(tmp_path / "landing")
+    work = new_work_dir(spark, "test-landed-stream")
+    _land_files(root, GOLDEN[:2])
+    srf.ingest(spark, stream_landed_files(spark, root), f"{work}/runs", f"{work}/bad", f"{work}/ck")
+    _land_files(root, GOLDEN[2:] + [("x/results/metrics_y.json", "{broken")])
+    srf.ingest(spark, stream_landed_files(spark, root), f"{work}/runs", f"{work}/bad", f"{work}/ck")
+    runs = spark.read.schema(srf.SCAN_SCHEMA).parquet(f"{work}/runs")
+    assert sorted(r["file_name"] for r in runs.collect()) == sorted(p.split("/")[-1] for p, _ in GOLDEN)
+    bad = spark.read.schema(srf.ERROR_SCHEMA).parquet(f"{work}/bad").collect()
+    assert [(r["path"], r["reason"]) for r in bad] == [("x/results/metrics_y.json", "malformed")]
