@@ -146,3 +146,39 @@ def runtime_quantiles(scanned: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
         "optimized",
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("values").alias("value"))),
     )
+
+
+def dashboard(metric_rows: DataFrame) -> DataFrame:
+    """The dashboard's charts as one table: per configuration, the runtime and memory of its
+    first record (ordered as in `first_runtime`) and the speedup of its node count.
+
+    One aggregation per (nodes, optimized) and one per node count; the two variants are then
+    put back on separate rows, so no join is needed.
+    """
+    order = F.struct(F.col("record_ts").isNull(), F.col("record_ts"), F.col("path"))
+    first = (
+        metric_rows.where(F.col("nodes").isNotNull())
+        .groupBy("nodes", "optimized")
+        .agg(F.min_by(F.struct("configuration", "runtime_sec", "memory_mib"), order).alias("r"))
+    )
+    pair = first.groupBy("nodes").agg(
+        F.max(F.when(~F.col("optimized"), F.col("r"))).alias("b"),
+        F.max(F.when(F.col("optimized"), F.col("r"))).alias("o"),
+    )
+    speed = F.when(F.col("o.runtime_sec") != 0, F.try_divide(F.col("b.runtime_sec"), F.col("o.runtime_sec")))
+    rows = F.array(
+        F.struct(F.lit(False).alias("optimized"), F.col("b").alias("r")),
+        F.struct(F.lit(True).alias("optimized"), F.col("o").alias("r")),
+    )
+    return (
+        pair.select("nodes", speed.alias("speedup"), F.inline(rows))
+        .where(F.col("r").isNotNull())
+        .select(
+            F.col("r.configuration").alias("configuration"),
+            "nodes",
+            "optimized",
+            F.col("r.runtime_sec").alias("runtime_sec"),
+            F.col("r.memory_mib").alias("memory_mib"),
+            "speedup",
+        )
+    )

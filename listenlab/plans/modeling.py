@@ -224,6 +224,18 @@ def gbt_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.tree_nodes(spark, model, regression.feature_names(encoded))
 
 
+def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every feature slot in the keyed-split model, with the column it encodes.
+
+    Tells which episode attributes the trees actually use; summing by source_column gives the
+    weight of each original column.
+    """
+    km = regression.train_keyed(_episodes(spark, data_dir))
+    names = regression.feature_names(km.train)
+    rows = regression.feature_importance(km.model, names, CATEGORICAL_FEATURES)
+    return spark.createDataFrame(rows, "slot int, feature string, source_column string, importance double")
+
+
 # ---------------------------------------------------------------- exact boosting
 
 

@@ -160,6 +160,26 @@ RUN_SPEEDUP_SQL = (
 )
 
 
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per configuration: runtime and memory of its first current record, and its node count's
+    speedup; the dashboard's runtime, memory and speedup charts in one table."""
+    latest = run_files.latest(_t(spark, data_dir, "result_files"))
+    return run_files.dashboard(run_files.metrics(latest))
+
+
+_FIRST_RECORD = (
+    "SELECT nodes, optimized, r.c AS configuration, r.t AS runtime_sec, r.m AS memory_mib FROM ("
+    "SELECT nodes, optimized, arg_min({'c': configuration, 't': runtime_sec, 'm': memory_mib}, "
+    "(record_ts IS NULL, record_ts, path)) AS r "
+    f"FROM ({_METRICS}) WHERE nodes IS NOT NULL GROUP BY nodes, optimized)"
+)
+
+DASHBOARD_SUMMARY_SQL = (
+    "SELECT f.configuration, f.nodes, f.optimized, f.runtime_sec, f.memory_mib, s.speedup "
+    f"FROM ({_FIRST_RECORD}) f JOIN ({RUN_SPEEDUP_SQL}) s ON f.nodes = s.nodes"
+)
+
+
 def late_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions that landed more than an hour after their own time stamp."""
     return run_files.late(run_files.scan(_t(spark, data_dir, "result_files")))

@@ -99,3 +99,26 @@ def test_learned_vocabulary_matches_string_indexer(spark):
     widths = [len(v) - 1 for v in vocab.labels]
     out = model.transform(df.where("g IS NOT NULL").withColumn("n", df.id * 1.0)).first()["features"]
     assert out.size == 1 + sum(widths)
+
+
+def test_feature_importance_finds_the_driving_column(spark):
+    import random
+
+    from listenlab.operators import regression
+    from listenlab.sources.tables import CATEGORICAL_FEATURES, EPISODES
+
+    rnd = random.Random(3)
+    genres, days, times, moods = ["Arts", "News", "Comedy"], ["Monday", "Friday"], ["Night", "Morning"], ["Positive", "Negative"]
+    rows = []
+    for i in range(3000):
+        length = rnd.uniform(5, 120)
+        rows.append((i, "Show", f"Episode {i}", length, rnd.choice(genres), rnd.uniform(1, 100), rnd.choice(days),
+                     rnd.choice(times), rnd.uniform(0, 100), rnd.randint(0, 3), rnd.choice(moods),
+                     0.8 * length + rnd.gauss(0, 1)))
+    km = regression.train_keyed(spark.createDataFrame(rows, EPISODES))
+    names = regression.feature_names(km.train)
+    imp = regression.feature_importance(km.model, names, CATEGORICAL_FEATURES)
+    assert abs(sum(w for *_, w in imp) - 1.0) < 1e-9 and all(w >= 0 for *_, w in imp)
+    top = max(imp, key=lambda r: r[3])
+    assert top[1] == "Episode_Length" and top[2] == "Episode_Length"
+    assert {r[2] for r in imp} >= set(CATEGORICAL_FEATURES)

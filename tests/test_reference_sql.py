@@ -34,6 +34,7 @@ CASES = [
     (runs, "run_metrics_load"),
     (runs, "first_runtime"),
     (runs, "run_speedup"),
+    (runs, "dashboard_summary"),
     (runs, "late_result_files"),
     (runs, "runs_per_day"),
     (runs, "job_result_parse"),

@@ -109,3 +109,13 @@ def test_landed_files_stream_picks_up_new_files_after_restart(spark, tmp_path):
     assert sorted(r["file_name"] for r in runs.collect()) == sorted(p.split("/")[-1] for p, _ in GOLDEN)
     bad = spark.read.schema(srf.ERROR_SCHEMA).parquet(f"{work}/bad").collect()
     assert [(r["path"], r["reason"]) for r in bad] == [("x/results/metrics_y.json", "malformed")]
+
+
+def test_dashboard_summary_of_golden_records(spark):
+    files = _files(spark, [(p, T(2025, 4, 9), b) for p, b in GOLDEN])
+    rows = {r["configuration"]: r for r in run_files.dashboard(run_files.metrics(run_files.latest(files))).collect()}
+    assert set(rows) == {"1 Node ", "1 Node (Opt)", "3 Nodes ", "3 Nodes (Opt)"}
+    assert (rows["1 Node "]["runtime_sec"], rows["1 Node "]["memory_mib"]) == (24.11, 30.24)
+    assert (rows["3 Nodes (Opt)"]["runtime_sec"], rows["3 Nodes (Opt)"]["memory_mib"]) == (7.01, 5.102)
+    assert round(rows["1 Node (Opt)"]["speedup"], 6) == 5.672941
+    assert round(rows["3 Nodes "]["speedup"], 6) == 1.539230
