@@ -191,18 +191,31 @@ def rmse_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE of predicting the train mean for every test row (keyed split)."""
+    """RMSE of predicting the train mean for every test row (keyed split).
+
+    One aggregation per side of the split: over test rows the squared error around a constant
+    m is n (var + (mean - m)^2), so the train mean, the test mean and the test variance are all
+    that is needed, with no second pass and no join.
+    """
     used = regression.used_rows(_episodes(spark, data_dir)).select("id", LABEL)
-    split = sampling.keyed_split(used, "id")
-    train = split.where(F.col("split") == "train").agg(
-        F.count(F.lit(1)).alias("n_train"), F.avg(LABEL).alias("train_mean")
+    sides = sampling.keyed_split(used, "id").groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean"), F.var_pop(LABEL).alias("var")
     )
-    mean = train.select("train_mean").scalar()
-    err = F.col(LABEL) - mean
-    test = split.where(F.col("split") == "test").agg(
-        F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err * err)).alias("rmse")
+
+    def side(name: str, field: str):
+        return F.max(F.when(F.col("split") == name, F.col(field)))
+
+    both = sides.agg(
+        F.coalesce(side("train", "n"), F.lit(0)).alias("n_train"),
+        F.coalesce(side("test", "n"), F.lit(0)).alias("n_test"),
+        side("train", "mean").alias("train_mean"),
+        side("test", "mean").alias("test_mean"),
+        side("test", "var").alias("test_var"),
+    )
+    gap = F.col("test_mean") - F.col("train_mean")
+    return both.select(
+        "n_train", "n_test", "train_mean", F.sqrt(F.col("test_var") + gap * gap).alias("rmse")
     )
-    return train.join(test, how="inner").select("n_train", "n_test", "train_mean", "rmse")
 
 
 _USED = " AND ".join(f"{c} IS NOT NULL" for c in regression.USED_COLUMNS)

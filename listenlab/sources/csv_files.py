@@ -69,9 +69,16 @@ def current_version(spark: SparkSession, dest: str) -> str:
     return f"{dest.rstrip('/')}/{newest}"
 
 
-def read_csv(spark: SparkSession, folder: str, schema: T.StructType | None = EPISODES) -> DataFrame:
-    """Read a CSV folder with a header: with an explicit schema, or inferring types from all rows."""
-    reader = spark.read.options(**_READ_OPTIONS)
+def read_csv(
+    spark: SparkSession, folder: str, schema: T.StructType | None = EPISODES, multiline: bool = True
+) -> DataFrame:
+    """Read a CSV folder with a header: with an explicit schema, or inferring types from all rows.
+
+    `multiline` lets quoted text hold line breaks, as staged folders may. Each file is then read
+    by one task, which suits staged folders (one file per partition of the staged table); pass
+    False for a few very large files whose fields never break lines, so they split by block.
+    """
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", "true" if multiline else "false")
     if schema is None:
         reader = reader.option("inferSchema", "true").option("samplingRatio", "1.0")
     else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,10 +41,10 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_batch(batches: DataFrame) -> DataFrame:
-    """Rows of the newest batch only: a table rewritten completely after each batch."""
-    w = Window.partitionBy()
-    return (
-        batches.withColumn("_max", F.max("batch_id").over(w))
-        .where(F.col("batch_id") == F.col("_max"))
-        .drop("_max", "batch_id")
-    )
+    """Rows of the newest batch only: a table rewritten completely after each batch.
+
+    The newest batch id is a scalar subquery (a partial + final max), which the scan can also
+    use to prune the other batch folders; no single task ever sees the whole history.
+    """
+    newest = batches.agg(F.max("batch_id")).scalar()
+    return batches.where(F.col("batch_id") == newest).drop("batch_id")
