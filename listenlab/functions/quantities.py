@@ -21,3 +21,8 @@ def to_mib(c: Column) -> Column:
     for name, mib in _MIB_PER_UNIT.items():
         factor = F.when(unit == name, F.lit(mib)).otherwise(factor)
     return F.when(number != "", number.cast("double") * factor)
+
+
+def mib_text(num_bytes: Column) -> Column:
+    """Bytes as the job prints memory: MiB with two decimals and a spaced unit (`12.50 MiB`)."""
+    return F.format_string("%.2f MiB", num_bytes / F.lit(1048576.0))

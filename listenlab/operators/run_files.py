@@ -182,3 +182,19 @@ def dashboard(metric_rows: DataFrame) -> DataFrame:
             "speedup",
         )
     )
+
+
+def select_runs(metric_rows: DataFrame, nodes: str, optimized: bool) -> DataFrame:
+    """The dashboard's lookup: runs of one node count ('1 Node', '3 Nodes', ...) and variant.
+
+    A plain filter, so it reaches the scan of whatever table holds the rows.
+    """
+    return metric_rows.where((F.col("nodes") == F.lit(nodes)) & (F.col("optimized") == F.lit(optimized)))
+
+
+def record_body(records: DataFrame) -> DataFrame:
+    """Adds `body`, the record's JSON text with the keys the runner writes, in its order:
+    cluster, optimized, runtime_sec, mem_used, timestamp. Null fields are written as null, so
+    a body always carries every key."""
+    fields = F.struct("cluster", "optimized", "runtime_sec", "mem_used", "timestamp")
+    return records.withColumn("body", F.to_json(fields, {"ignoreNullFields": "false"}))

@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from listenlab.operators import run_files
 
 T = datetime.datetime
@@ -119,3 +121,28 @@ def test_dashboard_summary_of_golden_records(spark):
     assert (rows["3 Nodes (Opt)"]["runtime_sec"], rows["3 Nodes (Opt)"]["memory_mib"]) == (7.01, 5.102)
     assert round(rows["1 Node (Opt)"]["speedup"], 6) == 5.672941
     assert round(rows["3 Nodes "]["speedup"], 6) == 1.539230
+
+
+def test_select_runs_and_record_body_round_trip(spark):
+    from listenlab.functions.quantities import mib_text, to_mib
+
+    files = _files(spark, [(p, T(2025, 4, 9), b) for p, b in GOLDEN])
+    metrics = run_files.metrics(run_files.latest(files))
+    picked = run_files.select_runs(metrics, "3 Nodes", True).collect()
+    assert [(r["configuration"], r["runtime_sec"]) for r in picked] == [("3 Nodes (Opt)", 7.01)]
+    assert run_files.select_runs(metrics, "2 Nodes", False).count() == 0
+    records = spark.createDataFrame(
+        [("1 DataNode", False, 24.11, "30.24MiB", "Tue Apr  8 23:28:23 2025"), ("3 DataNodes", True, None, None, None)],
+        "cluster string, optimized boolean, runtime_sec double, mem_used string, timestamp string",
+    )
+    bodies = run_files.record_body(records).select(
+        F.concat(F.lit("h/results/metrics_"), "cluster", F.lit(".json")).alias("path"),
+        F.lit(T(2025, 4, 9)).cast("timestamp_ntz").alias("modified_at"),
+        "body",
+    )
+    scanned = {r["cluster"]: r for r in run_files.scan(bodies).collect()}
+    assert scanned["1 DataNode"]["runtime_sec"] == 24.11 and scanned["1 DataNode"]["record_ts"] == T(2025, 4, 8, 23, 28, 23)
+    assert [r["reason"] for r in run_files.errors(bodies).collect()] == ["incomplete"]
+    text = spark.createDataFrame([(13107200,), (1,)], "b long").select(mib_text(F.col("b")).alias("t"))
+    assert [r["t"] for r in text.collect()] == ["12.50 MiB", "0.00 MiB"]
+    assert text.select(to_mib(F.col("t"))).first()[0] == 12.5
