@@ -113,3 +113,20 @@ def null_counts(episodes: DataFrame) -> DataFrame:
     return wide.select(F.inline(pairs), "_total").select(
         "column_name", "nulls", F.try_divide(F.col("nulls"), F.col("_total")).alias("null_share")
     )
+
+
+QUARANTINE_SCHEMA = "id bigint, reasons array<string>"
+
+
+def curate(episodes: DataFrame, curated_dir: str, quarantine_dir: str, delivery: str) -> DataFrame:
+    """Curate one delivery of episode rows; returns the new curated version.
+
+    Failing rows go to the quarantine table with their reasons, once per named delivery (a
+    rerun adds nothing). Passing rows are normalised and merged by id into the curated table:
+    the delivered copy of an id replaces the stored one, so rerunning a delivery or receiving
+    an id again never duplicates it.
+    """
+    from listenlab.sources.versioned import append_once, merge_version
+
+    append_once(quarantine(episodes), quarantine_dir, delivery)
+    return merge_version(normalize(passing(episodes)), curated_dir, ["id"])

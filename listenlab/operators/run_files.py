@@ -198,3 +198,28 @@ def record_body(records: DataFrame) -> DataFrame:
     a body always carries every key."""
     fields = F.struct("cluster", "optimized", "runtime_sec", "mem_used", "timestamp")
     return records.withColumn("body", F.to_json(fields, {"ignoreNullFields": "false"}))
+
+
+ERROR_SCHEMA = "path string, modified_at timestamp_ntz, reason string"
+
+
+def ingest_listing(files: DataFrame, runs_dir: str, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse one listing of the landing area into the typed runs table and its quarantine.
+
+    Both tables are keyed by version (path, modified_at) and merged, so a version listed twice,
+    in one listing or in several, is stored once. Returns the new versions of both tables.
+    """
+    from listenlab.sources.versioned import merge_version
+
+    listed = versions(files)
+    runs = merge_version(parse_versions(listed), runs_dir, ["path", "modified_at"])
+    bad = merge_version(problems(listed), quarantine_dir, ["path", "modified_at"])
+    return runs, bad
+
+
+def merge_current(files: DataFrame, current_dir: str) -> DataFrame:
+    """Merge listed versions into the current-files table keyed by path: a newer modified_at
+    replaces the stored file, an older one never does. Returns the new version of the table."""
+    from listenlab.sources.versioned import merge_version
+
+    return merge_version(latest(files), current_dir, ["path"], order="modified_at")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlab.operators import episodes as ops
 from listenlab.operators import profiling
 from listenlab.plans._sql import normalized, trim_ws
+from listenlab.session import new_work_dir
+from listenlab.sources.versioned import read_deliveries
 from listenlab.sources.tables import CATEGORICAL_FEATURES, EPISODES, read_table
 
 
@@ -42,9 +44,20 @@ COLUMN_NULL_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
+def _curate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    work = new_work_dir(spark, "episode-curation")
+    curated = ops.curate(_episodes(spark, data_dir), f"{work}/curated", f"{work}/quarantine", "episodes")
+    return curated, f"{work}/quarantine"
+
+
 def episode_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: rows the regression job cannot use, with the rules they break."""
-    return ops.quarantine(_episodes(spark, data_dir))
+    """Quarantine: rows the regression job cannot use, with the rules they break.
+
+    Runs the curation job (quarantine written, passing rows merged into the curated table) and
+    returns the quarantine table it wrote.
+    """
+    _, quarantine_dir = _curate(spark, data_dir)
+    return read_deliveries(spark, quarantine_dir, ops.QUARANTINE_SCHEMA)
 
 
 def _bad(c: str) -> str:
@@ -61,8 +74,13 @@ EPISODE_VALIDATE_SQL = f"SELECT id, reasons FROM (SELECT id, {_REASONS} AS reaso
 
 
 def episode_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated episodes: valid rows, one per id, categories normalised."""
-    return ops.clean(_episodes(spark, data_dir))
+    """Curated episodes: valid rows, one per id, categories normalised.
+
+    Runs the curation job and returns the curated table it wrote (`operators.episodes.clean`
+    is the same result without writing).
+    """
+    curated, _ = _curate(spark, data_dir)
+    return curated
 
 
 _NORMALIZED_COLUMNS = ", ".join(

@@ -103,25 +103,35 @@ _RUN_SNAP = (
 # ---------------------------------------------------------------- run-record files
 
 
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    work = new_work_dir(spark, "run-ingest")
+    return run_files.ingest_listing(_t(spark, data_dir, "result_files"), f"{work}/runs", f"{work}/quarantine")
+
+
 def run_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed run-record version that parses, typed, with host and file name."""
-    return run_files.scan(_t(spark, data_dir, "result_files"))
+    """Every landed run-record version that parses, typed, with host and file name, as the
+    typed runs table the ingest job writes (problem versions go to its quarantine)."""
+    runs, _ = _ingest(spark, data_dir)
+    return runs
 
 
 RUN_FILES_SCAN_SQL = _SCAN.format(src="result_files")
 
 
 def run_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of empty, malformed or incomplete run-record versions."""
-    return run_files.errors(_t(spark, data_dir, "result_files"))
+    """Quarantine of empty, malformed or incomplete run-record versions, as the ingest job
+    writes it."""
+    _, bad = _ingest(spark, data_dir)
+    return bad
 
 
 RUN_FILE_ERRORS_SQL = f"SELECT path, modified_at, reason FROM (SELECT path, modified_at, {_REASON} AS reason FROM (SELECT DISTINCT * FROM result_files)) WHERE reason IS NOT NULL"
 
 
 def run_files_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest version of every run-record path."""
-    return run_files.latest(_t(spark, data_dir, "result_files"))
+    """Newest version of every run-record path: the current-files table after merging every
+    listed version by path."""
+    return run_files.merge_current(_t(spark, data_dir, "result_files"), new_work_dir(spark, "current-files"))
 
 
 RUN_FILES_LATEST_SQL = _LATEST

@@ -146,3 +146,21 @@ def test_select_runs_and_record_body_round_trip(spark):
     text = spark.createDataFrame([(13107200,), (1,)], "b long").select(mib_text(F.col("b")).alias("t"))
     assert [r["t"] for r in text.collect()] == ["12.50 MiB", "0.00 MiB"]
     assert text.select(to_mib(F.col("t"))).first()[0] == 12.5
+
+
+def test_batch_ingest_and_current_files_merge_deliveries(spark):
+    from listenlab.session import new_work_dir
+
+    p = "h/results/metrics_1 DataNode.json"
+    newer = (p, T(2025, 1, 2), _record("1 DataNode", False, 2.0, "1MiB", "Thu Jan  2 00:00:00 2025"))
+    older = (p, T(2025, 1, 1), _record("1 DataNode", False, 1.0, "1MiB", "Wed Jan  1 00:00:00 2025"))
+    broken = ("h/results/metrics_x.json", T(2025, 1, 3), "{oops")
+    work = new_work_dir(spark, "test-batch-ingest")
+    # The newer version lands first; a later listing repeats it and adds the older one.
+    run_files.ingest_listing(_files(spark, [newer, broken]), f"{work}/runs", f"{work}/bad")
+    runs, bad = run_files.ingest_listing(_files(spark, [newer, older, broken, broken]), f"{work}/runs", f"{work}/bad")
+    assert sorted(r["runtime_sec"] for r in runs.collect()) == [1.0, 2.0]
+    assert [(r["path"], r["reason"]) for r in bad.collect()] == [("h/results/metrics_x.json", "malformed")]
+    run_files.merge_current(_files(spark, [newer]), f"{work}/current")
+    current = run_files.merge_current(_files(spark, [older, older]), f"{work}/current")
+    assert [(r["path"], r["modified_at"]) for r in current.collect()] == [(p, T(2025, 1, 2))]

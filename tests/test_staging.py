@@ -43,3 +43,22 @@ def test_inferred_types(spark):
     big = spark.createDataFrame([(r[0] + 2**40,) + r[1:] for r in ROWS], EPISODES)
     folder = stage_csv(big, new_work_dir(spark, "test-infer-big"))
     assert inferred_types(spark, folder).where("column_name = 'id'").first()["inferred_type"] == "bigint"
+
+
+def test_curation_reruns_add_nothing(spark):
+    from listenlab.operators import episodes as ops
+    from listenlab.sources.versioned import read_deliveries
+
+    df = spark.createDataFrame(ROWS, EPISODES)
+    work = new_work_dir(spark, "test-curate")
+    first = ops.curate(df, f"{work}/curated", f"{work}/quarantine", "d1")
+    again = ops.curate(df, f"{work}/curated", f"{work}/quarantine", "d1")
+    assert rows_of_spark(first) == rows_of_spark(again) == rows_of_spark(ops.clean(df))
+    bad = read_deliveries(spark, f"{work}/quarantine", ops.QUARANTINE_SCHEMA)
+    assert rows_of_spark(bad) == rows_of_spark(ops.quarantine(df))
+    # A second delivery repeating an id merges into one row.
+    ops.curate(df.where("id = 4"), f"{work}/curated", f"{work}/quarantine", "d2")
+    from listenlab.sources.versioned import read_current
+
+    curated = read_current(spark, f"{work}/curated", EPISODES)
+    assert curated.where("id = 4").count() == 1
