@@ -62,3 +62,18 @@ def test_curation_reruns_add_nothing(spark):
 
     curated = read_current(spark, f"{work}/curated", EPISODES)
     assert curated.where("id = 4").count() == 1
+
+
+def test_submitted_job_prints_its_record(spark):
+    import json
+
+    from conftest import data_dir
+    from listenlab.plans.staging import stage_episodes
+    from listenlab.plans.submit import run
+
+    folder = stage_episodes(spark, data_dir("sf0.001"), new_work_dir(spark, "test-submit"))
+    lines = []
+    record = run(spark, folder, optimized=True, emit=lines.append)
+    printed = json.loads(lines[0])
+    assert printed == record and set(printed) == {"runtime_sec", "mem_used", "rmse", "optimized"}
+    assert printed["optimized"] is True and printed["mem_used"].endswith(" MiB") and printed["rmse"] > 0
