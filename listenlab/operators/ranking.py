@@ -1,0 +1,50 @@
+"""Position of each row in time order within its key, without one task per key.
+
+A window partitioned by the key alone puts all rows of a key into one task, so a key holding a
+third of all rows stalls the job. Instead rows are ranked within (key, time bucket), each
+bucket's size is counted, and the sizes of earlier buckets of the same key are added as an
+offset. The bucket table has one row per (key, bucket), so the offset window stays small, and
+the result equals `row_number()` over the key ordered by time and tiebreak.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def position_in_time(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    tiebreak: str,
+    output: str = "position",
+    bucket_unit: str = "day",
+) -> DataFrame:
+    """Adds `output`: 1 for the row of a key with the earliest (`ts`, `tiebreak`), 2 for the next.
+
+    Rows with a NULL `ts` come first, as in an ascending window order; `tiebreak` should be
+    unique within a key so that positions are unambiguous.
+    """
+    bucket = F.date_trunc(bucket_unit, F.col(ts))
+    with_bucket = df.withColumn("_bucket", bucket)
+    local = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts).asc_nulls_first(), F.col(tiebreak))
+    ranked = with_bucket.withColumn("_local", F.row_number().over(local))
+    sizes = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = (
+        Window.partitionBy(*keys)
+        .orderBy(F.col("_bucket").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = sizes.select(
+        *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)],
+        F.col("_bucket").alias("_ob"),
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+    )
+    # Null-safe equality, so rows with a NULL key or time still find their bucket.
+    cond = [ranked[k].eqNullSafe(offsets[f"_o{i}"]) for i, k in enumerate(keys)]
+    cond.append(ranked["_bucket"].eqNullSafe(offsets["_ob"]))
+    joined = ranked.join(offsets, cond, "left")
+    return joined.withColumn(output, (F.col("_local") + F.col("_offset")).cast("int")).drop(
+        "_bucket", "_local", "_offset", "_ob", *[f"_o{i}" for i in range(len(keys))]
+    )

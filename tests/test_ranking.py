@@ -1,0 +1,26 @@
+"""Time-bucketed positions against a plain window over the whole key."""
+
+import datetime
+import random
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from listenlab.operators.ranking import position_in_time
+
+
+def test_positions_equal_row_number_with_hot_key_and_nulls(spark):
+    rnd = random.Random(9)
+    base = datetime.datetime(2025, 1, 1)
+    rows = []
+    for i in range(600):
+        # Key 1 holds most rows and spans many days; a few rows have no time or no key.
+        key = 1 if i % 3 else rnd.choice([2, 3, None])
+        ts = None if i % 97 == 0 else base + datetime.timedelta(minutes=rnd.randint(0, 60 * 24 * 20))
+        rows.append((i, key, ts))
+    rows.append((1000, 1, rows[5][2]))  # same time as another row of the key: run id decides
+    df = spark.createDataFrame(rows, "run_id long, session_id long, started_at timestamp_ntz")
+    got = {r["run_id"]: r["position"] for r in position_in_time(df, ["session_id"], "started_at", "run_id").collect()}
+    w = Window.partitionBy("session_id").orderBy(F.col("started_at").asc_nulls_first(), "run_id")
+    want = {r["run_id"]: r["p"] for r in df.select("run_id", F.row_number().over(w).alias("p")).collect()}
+    assert got == want
