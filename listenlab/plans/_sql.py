@@ -1,4 +1,4 @@
-"""Small SQL fragments (DuckDB dialect) shared by the reference statements."""
+"""Small SQL fragments (DuckDB dialect) shared by the SQL statements that state the jobs' results."""
 
 
 def trim_ws(col: str) -> str:

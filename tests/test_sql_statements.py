@@ -1,4 +1,4 @@
-"""Every job that SQL can state is compared with its reference statement run in DuckDB,
+"""Every job whose result SQL can state is compared with that SQL statement run in DuckDB,
 on the sf0.01 tables and on the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
@@ -65,6 +65,6 @@ def _con(sf):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, sf, module, name):
+def test_matches_sql_statement(spark, sf, module, name):
     df = getattr(module, name)(spark, data_dir(sf))
     assert_same(df, _con(sf), getattr(module, name.upper() + "_SQL"))
