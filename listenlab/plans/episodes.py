@@ -237,12 +237,12 @@ TOP_EPISODES_PER_PODCAST_SQL = (
 
 
 def podcast_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct podcasts and titles (HyperLogLog++, 1 % relative standard error)."""
+    """Approximate distinct podcasts and titles (HyperLogLog++, 0.5 % relative standard error)."""
     from pyspark.sql import functions as F
 
     from listenlab.functions.text import podcast_key
 
     return _episodes(spark, data_dir).agg(
-        F.approx_count_distinct(podcast_key(F.col("Podcast_Name")), rsd=0.01).alias("distinct_podcasts"),
-        F.approx_count_distinct("Episode_Title", rsd=0.01).alias("distinct_titles"),
+        F.approx_count_distinct(podcast_key(F.col("Podcast_Name")), rsd=0.005).alias("distinct_podcasts"),
+        F.approx_count_distinct("Episode_Title", rsd=0.005).alias("distinct_titles"),
     )

@@ -122,3 +122,20 @@ def test_feature_importance_finds_the_driving_column(spark):
     top = max(imp, key=lambda r: r[3])
     assert top[1] == "Episode_Length" and top[2] == "Episode_Length"
     assert {r[2] for r in imp} >= set(CATEGORICAL_FEATURES)
+
+
+def test_distinct_estimates_within_three_percent(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from listenlab.functions.text import podcast_key
+    from listenlab.plans import episodes
+    from listenlab.sources.tables import read_table
+
+    for sf in ["sf0.01", "odd"]:
+        approx = episodes.podcast_distinct_approx(spark, data_dir(sf)).first()
+        exact = read_table(spark, data_dir(sf), "episodes").agg(
+            F.count_distinct(podcast_key(F.col("Podcast_Name"))), F.count_distinct("Episode_Title")
+        ).first()
+        for a, e in zip(approx, exact):
+            assert abs(a - e) <= 0.03 * e
