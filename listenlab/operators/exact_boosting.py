@@ -44,6 +44,9 @@ Tree = dict  # heap-numbered node id -> Split or leaf value (float)
 # Largest number of feature cells whose statistics are brought to the driver (6 doubles each).
 MAX_CELLS = 200_000
 
+# Largest histogram of one tree level, in (node, feature, value) bins, brought to the driver.
+MAX_HISTOGRAM = 2_000_000
+
 
 def tree_expr(tree: Tree, features: list[Column], node: int = 1) -> Column:
     """The tree's prediction as a nested CASE over the feature columns."""
@@ -259,8 +262,14 @@ def fit_by_levels(
                     .where(F.col("_node").isin(frontier))
                     .groupBy("_node", "f", "v")
                     .agg(F.sum("_t").alias("s"), F.count(F.lit(1)).alias("n"))
+                    .limit(MAX_HISTOGRAM + 1)
                     .collect()
                 )
+                if len(hist_rows) > MAX_HISTOGRAM:
+                    raise ValueError(
+                        f"a tree level needs more than {MAX_HISTOGRAM} (node, feature, value) bins; "
+                        "exact boosting is for coarse features, bin them first"
+                    )
                 hist: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
                 for r in hist_rows:
                     hist[r["_node"]][r["f"]].append((r["v"], r["s"], r["n"]))

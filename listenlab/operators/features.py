@@ -105,6 +105,10 @@ def feature_pipeline(
     return Pipeline(stages=[indexer, encoder, assembler])
 
 
+# Largest number of (column, value) pairs a vocabulary may bring to the driver.
+MAX_VOCABULARY = 1_000_000
+
+
 @dataclass
 class Vocabulary:
     """Per categorical column, its values most frequent first (ties by value), with the row
@@ -131,8 +135,14 @@ def learn_vocabulary(df: DataFrame, columns: list[str] | None = None, used: Colu
     counted = (
         long.groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("all_rows"), F.count_if(F.col("_used")).alias("used_rows"))
+        .limit(MAX_VOCABULARY + 1)
         .collect()
     )
+    if len(counted) > MAX_VOCABULARY:
+        raise ValueError(
+            f"more than {MAX_VOCABULARY} distinct values across {columns}; "
+            "one-hot encoding is for categories, not identifiers"
+        )
     first = columns[0]
     n_rows = sum(r["all_rows"] for r in counted if r["column_name"] == first)
     n_used = sum(r["used_rows"] for r in counted if r["column_name"] == first)

@@ -118,3 +118,13 @@ def test_staged_rmse_matches_row_by_row(spark):
             (r[3] - sum(w * exact.predict_tree(t, (r[1], r[2])) for w, t in trees[:k])) ** 2 for r in test
         ]
         assert abs(got - (sum(err) / len(err)) ** 0.5) < 1e-9
+
+
+def test_level_histograms_refuse_fine_features(spark, monkeypatch):
+    import pytest
+
+    monkeypatch.setattr(exact, "MAX_HISTOGRAM", 50)
+    rows = [(i, float(i), 0.0, float(i % 7)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, f0 double, f1 double, y double")
+    with pytest.raises(ValueError):
+        exact.fit(df, ["f0", "f1"], "y", max_cells=10)

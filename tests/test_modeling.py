@@ -139,3 +139,14 @@ def test_distinct_estimates_within_three_percent(spark):
         ).first()
         for a, e in zip(approx, exact):
             assert abs(a - e) <= 0.03 * e
+
+
+def test_vocabulary_refuses_identifiers(spark, monkeypatch):
+    import pytest
+
+    from listenlab.operators import features
+
+    monkeypatch.setattr(features, "MAX_VOCABULARY", 20)
+    df = spark.range(100).selectExpr("id", "CAST(id AS STRING) AS g")
+    with pytest.raises(ValueError):
+        features.learn_vocabulary(df, ["g"])
