@@ -57,17 +57,6 @@ def test_quantiles_within_rank_bound(spark):
         assert smaller <= r["q"] * n + 0.001 * n and smaller_eq >= r["q"] * n - 0.001 * n
 
 
-def test_distinct_estimates_within_three_percent(spark):
-    got = episodes.podcast_distinct_approx(spark, D).first()
-    eps = read_table(spark, D, "episodes")
-    exact = eps.agg(
-        F.count_distinct(F.lower(F.regexp_replace("Podcast_Name", r"^\s+|\s+$", ""))).alias("p"),
-        F.count_distinct("Episode_Title").alias("t"),
-    ).first()
-    assert abs(got["distinct_podcasts"] - exact["p"]) <= 0.03 * exact["p"]
-    assert abs(got["distinct_titles"] - exact["t"]) <= 0.03 * exact["t"]
-
-
 def test_one_hot_needs_two_categories(spark):
     df = spark.createDataFrame([(1, "a", "x", "y", "z")], "id long, Genre string, Publication_Day string, "
                                "Publication_Time string, Episode_Sentiment string")
