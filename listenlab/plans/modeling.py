@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from listenlab.operators import exact_boosting as exact
 from listenlab.operators import features, regression, sampling
-from listenlab.operators.features import index_col
 from listenlab.plans._sql import keyed_bucket
 from listenlab.sources.csv_files import read_csv
 from listenlab.sources.tables import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, read_table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listenlab.operators import run_files
 from listenlab.session import new_work_dir
 from listenlab.sources.tables import stream_table
-from listenlab.streaming.sinks import latest_batch, latest_per_key, read_batches, write_batch_once
+from listenlab.streaming.sinks import latest_batch, read_batches, write_batch_once
 
 SCAN_SCHEMA = (
     "path string, modified_at timestamp_ntz, host string, file_name string, cluster string, optimized boolean, "
