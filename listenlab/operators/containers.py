@@ -70,7 +70,9 @@ def near_limit(lines: DataFrame, share: float = 0.9) -> DataFrame:
 _SNAPSHOT, _RUN_END, _RUN_START, _NEXT_START = 0, 1, 2, 3
 
 
-def runs_with_snapshot(submissions: DataFrame, stats: DataFrame, bucket_unit: str = "day") -> DataFrame:
+def runs_with_snapshot(
+    submissions: DataFrame, stats: DataFrame, bucket_unit: str = "day", carry: list[str] | None = None
+) -> DataFrame:
     """Finished runs with the snapshot the runner would read after them.
 
     The snapshot is the host's first one at or after the run's end (the smallest snapshot id
@@ -89,6 +91,7 @@ def runs_with_snapshot(submissions: DataFrame, stats: DataFrame, bucket_unit: st
     """
     snap_type = "struct<snapshot_id: bigint, taken_at: timestamp_ntz, mem_used: string>"
     run_fields = ["run_id", "host", "cluster", "optimized", "started_at", "ended_at", "exit_code"]
+    run_fields += [c for c in (carry or []) if c not in run_fields]
     run_type = submissions.select(F.struct(*run_fields)).schema[0].dataType
 
     def event(kind: int, t: Column, run_id=None, run=None, start=None, snap=None, tie=None) -> Column:
@@ -188,9 +191,12 @@ def missing_snapshot(submissions: DataFrame, stats: DataFrame) -> DataFrame:
     return runs_with_snapshot(submissions, stats).where(~F.col("has_snapshot")).select("run_id", "host", "ended_at")
 
 
-def run_records(submissions: DataFrame, stats: DataFrame) -> DataFrame:
-    """The runner's record for every finished run (failed ones too)."""
-    runs = runs_with_snapshot(submissions, stats)
+_RECORD_COLUMNS = ["run_id", "host", "file_name", "cluster", "optimized", "runtime_sec", "mem_used", "timestamp", "ended_at"]
+
+
+def run_records(submissions: DataFrame, stats: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The runner's record for every finished run (failed ones too), plus the `carry` columns."""
+    runs = runs_with_snapshot(submissions, stats, carry=carry)
     micros = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")).cast("decimal(38,0)")
     runtime = F.round(micros / F.lit(1000000).cast("decimal(38,0)"), 2).cast("double")
     file_name = F.concat(
@@ -207,4 +213,5 @@ def run_records(submissions: DataFrame, stats: DataFrame) -> DataFrame:
         mem.alias("mem_used"),
         format_ctime(F.col("ended_at")).alias("timestamp"),
         "ended_at",
+        *[c for c in (carry or []) if c not in _RECORD_COLUMNS],
     )

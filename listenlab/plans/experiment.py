@@ -17,10 +17,10 @@ def benchmark_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, successful runs, runs whose optimised path really ran, mean and median runtime as the
     runner records it, and mean and peak memory of the spark container after the run."""
     subs = read_table(spark, data_dir, "job_submissions")
-    records = run_records(subs, read_table(spark, data_dir, "container_stats"))
-    flags = subs.select("run_id", "exit_code", effective(F.col("args")).alias("effective"))
+    records = run_records(subs, read_table(spark, data_dir, "container_stats"), carry=["exit_code", "args"])
+    runs = records.withColumn("effective", effective(F.col("args")))
     configs = read_table(spark, data_dir, "cluster_configs").select("cluster", "datanodes", "replication", "block_size")
-    runs = records.join(flags, "run_id").join(broadcast_if_small(configs), "cluster", "left")
+    runs = runs.join(broadcast_if_small(configs), "cluster", "left")
     mem = to_mib(F.col("mem_used"))
     return runs.groupBy("cluster", "datanodes", "replication", "block_size", "optimized").agg(
         F.count(F.lit(1)).alias("runs"),
