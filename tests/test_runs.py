@@ -42,6 +42,7 @@ def test_golden_records_give_published_speedups(spark):
 
 
 def test_latest_ignores_older_late_versions_and_copies(spark):
+    # Made-up record versions for the test.
     p = "h/results/metrics_1 DataNode.json"
     rows = [
         (p, T(2025, 1, 2), _record("1 DataNode", False, 2.0, "1MiB", "Thu Jan  2 00:00:00 2025")),
@@ -56,6 +57,7 @@ def test_latest_ignores_older_late_versions_and_copies(spark):
 
 
 def test_missing_variant_and_zero_runtime_give_null_speedup(spark):
+    # Made-up records for the test.
     rows = [
         ("a/results/metrics_5 DataNodes.json", T(2025, 1, 1), _record("5 DataNodes", False, 3.0, "1MiB", "Wed Jan  1 00:00:00 2025")),
         ("a/results/metrics_2 DataNodes.json", T(2025, 1, 1), _record("2 DataNodes", False, 3.0, "1MiB", "Wed Jan  1 00:00:00 2025")),
@@ -131,6 +133,7 @@ def test_select_runs_and_record_body_round_trip(spark):
     picked = run_files.select_runs(metrics, "3 Nodes", True).collect()
     assert [(r["configuration"], r["runtime_sec"]) for r in picked] == [("3 Nodes (Opt)", 7.01)]
     assert run_files.select_runs(metrics, "2 Nodes", False).count() == 0
+    # The first record is a published one; the second is made up, with missing fields.
     records = spark.createDataFrame(
         [("1 DataNode", False, 24.11, "30.24MiB", "Tue Apr  8 23:28:23 2025"), ("3 DataNodes", True, None, None, None)],
         "cluster string, optimized boolean, runtime_sec double, mem_used string, timestamp string",
@@ -151,6 +154,7 @@ def test_select_runs_and_record_body_round_trip(spark):
 def test_batch_ingest_and_current_files_merge_deliveries(spark):
     from listenlab.session import new_work_dir
 
+    # Made-up record versions for the test.
     p = "h/results/metrics_1 DataNode.json"
     newer = (p, T(2025, 1, 2), _record("1 DataNode", False, 2.0, "1MiB", "Thu Jan  2 00:00:00 2025"))
     older = (p, T(2025, 1, 1), _record("1 DataNode", False, 1.0, "1MiB", "Wed Jan  1 00:00:00 2025"))

@@ -7,6 +7,7 @@ from listenlab.session import new_work_dir
 from listenlab.sources.csv_files import inferred_types, read_staged, stage_csv
 from listenlab.sources.tables import EPISODES
 
+# Made-up episode rows with hard text (spaces, quotes, commas, Cyrillic and CJK) and gaps.
 ROWS = [
     (1, "  Leading and trailing  ", 'Say "hi", then, bye', 12.5, " comedy ", 1.0, "Monday", "Night", None, 2, "Positive", 0.1),
     (2, "Кофе и 咖啡 ", "Episode 2", -0.0, "News", 100.25, None, "Morning", 55.5, None, "neutral", 1e-7),
