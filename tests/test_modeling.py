@@ -139,3 +139,37 @@ def test_vocabulary_refuses_identifiers(spark, monkeypatch):
     df = spark.range(100).selectExpr("id", "CAST(id AS STRING) AS g")
     with pytest.raises(ValueError):
         features.learn_vocabulary(df, ["g"])
+
+
+def test_held_out_predictions_and_genre_errors_meet_quality_bars(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from listenlab.plans import modeling
+    from listenlab.sources.tables import read_table
+
+    scored = modeling.gbt_predict_test(spark, data_dir("sf0.01"))
+    err = F.col("Listening_Time") - F.col("prediction")
+    row = scored.agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.stddev_pop("Listening_Time").alias("sd"),
+        F.count_if(F.isnan("prediction") | F.col("prediction").isNull()).alias("bad"),
+    ).first()
+    assert row["bad"] == 0 and row["rmse"] < 0.6 * row["sd"]
+
+    genres = {r["genre"]: r for r in modeling.rmse_by_genre(spark, data_dir("sf0.01")).collect()}
+    from listenlab.operators import regression, sampling
+
+    used = regression.used_rows(read_table(spark, data_dir("sf0.01"), "episodes"))
+    test_rows = sampling.keyed_split(used, "id").where("split = 'test'")
+    sd = {
+        r["Genre"]: r["sd"]
+        for r in test_rows.groupBy("Genre").agg(F.stddev_pop("Listening_Time").alias("sd")).collect()
+    }
+    assert sum(r["n_test"] for r in genres.values()) == test_rows.count() == scored.count()
+    big = [g for g, r in genres.items() if r["n_test"] >= 100]
+    assert big
+    for g in big:
+        assert genres[g]["rmse"] < 0.7 * sd[g] and math.isfinite(genres[g]["rmse"])
