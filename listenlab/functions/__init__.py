@@ -4,7 +4,7 @@ inside whole-stage code generation; none is a Python UDF."""
 from listenlab.functions.console import console_lines, job_result, last_line_matching, loaded_rows
 from listenlab.functions.ctime import format_ctime, parse_ctime
 from listenlab.functions.hashing import keyed_bucket, keyed_split_label
-from listenlab.functions.quantities import to_mib
+from listenlab.functions.quantities import mib_text, to_mib
 from listenlab.functions.records import RECORD_KEYS, parse_record, record_problem
 from listenlab.functions.text import normalize_category, podcast_key, strip_ws
 
@@ -17,6 +17,7 @@ __all__ = [
     "keyed_split_label",
     "last_line_matching",
     "loaded_rows",
+    "mib_text",
     "normalize_category",
     "parse_ctime",
     "parse_record",
