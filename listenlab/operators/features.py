@@ -64,12 +64,14 @@ def one_hot_slots(df: DataFrame, columns: list[str] | None = None, names: list[s
     columns = columns or CATEGORICAL_FEATURES
     names = names or [f"{c}_slot" for c in columns]
     rows = complete_rows(df, columns)
-    model = fit_indexer(rows, columns)
-    widths = [len(labels) for labels in model.labelsArray]
+    vocab = learn_vocabulary(rows, columns)
+    widths = [len(labels) for labels in vocab.labels]
     for c, k in zip(columns, widths):
         if k < 2:
             raise ValueError(f"{c} has {k} value(s); one-hot encoding needs at least 2")
-    indexed = model.transform(rows)
+    indexed = rows
+    for indexer in indexers_from(vocab):
+        indexed = indexer.transform(indexed)
     return indexed.select(
         "id",
         *[
