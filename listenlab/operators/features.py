@@ -172,7 +172,9 @@ def encoder_from(
 ) -> PipelineModel:
     """Index -> one-hot (last category dropped) -> assemble, with the given vocabularies.
 
-    The one-hot widths come from the indexer's column metadata, so no stage scans `df`.
+    The one-hot widths come from the indexer's column metadata, so no stage scans `df`. Rows
+    are selected by non-null values, so a NaN feature is a value like any other: the assembler
+    keeps it in the vector instead of failing the job.
     """
     numeric = numeric or NUMERIC_FEATURES
     for c, labels in zip(vocab.columns, vocab.labels):
@@ -187,7 +189,9 @@ def encoder_from(
         outputCols=[vec_col(c) for c in vocab.columns],
         dropLast=True,
     ).fit(indexed)
-    assembler = VectorAssembler(inputCols=numeric + [vec_col(c) for c in vocab.columns], outputCol=output)
+    assembler = VectorAssembler(
+        inputCols=numeric + [vec_col(c) for c in vocab.columns], outputCol=output, handleInvalid="keep"
+    )
     return PipelineModel(stages=[*indexers, one_hot, assembler])
 
 

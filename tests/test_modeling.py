@@ -173,3 +173,16 @@ def test_held_out_predictions_and_genre_errors_meet_quality_bars(spark):
     assert big
     for g in big:
         assert genres[g]["rmse"] < 0.7 * sd[g] and math.isfinite(genres[g]["rmse"])
+
+
+def test_nan_feature_is_kept_not_fatal(spark):
+    import math
+
+    from listenlab.operators import features
+
+    # Made-up rows; one numeric feature is NaN, which is not null.
+    rows = [(1, 1.0, "a", "x"), (2, float("nan"), "b", "y"), (3, 2.0, "a", "y")]
+    df = spark.createDataFrame(rows, "id long, n double, g string, h string")
+    vocab = features.learn_vocabulary(df, ["g", "h"])
+    out = {r["id"]: r["features"] for r in features.encoder_from(df, vocab, ["n"]).transform(df).collect()}
+    assert math.isnan(out[2][0]) and out[1][0] == 1.0 and len(out[3]) == 3
