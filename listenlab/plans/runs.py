@@ -61,6 +61,9 @@ _FIRST = (
     "SELECT nodes, optimized, arg_min(runtime_sec, (record_ts IS NULL, record_ts, path)) AS runtime_sec "
     f"FROM ({_METRICS}) WHERE nodes IS NOT NULL GROUP BY nodes, optimized"
 )
+# The memory text of a parsed job result, and the container name of a statistics line.
+_RESULT_MEM = "json_extract_string(res, '$.mem_used')"
+_CONTAINER_NAME = "split_part(line, ':', 1)"
 _LINES = "string_split(console, chr(10))"
 _RESULT_LINE = (
     f"list_filter({_LINES}, lambda l: coalesce(json_type(CASE WHEN json_valid(l) THEN l END) = 'OBJECT' "
@@ -69,7 +72,7 @@ _RESULT_LINE = (
 _RESULT = (
     "SELECT *, res IS NOT NULL AS has_result, TRY_CAST(json_extract(res, '$.runtime_sec') AS DOUBLE) AS job_runtime_sec, "
     "json_extract_string(res, '$.mem_used') AS job_mem_used, "
-    f"{to_mib(chr(106) + 'son_extract_string(res, ' + chr(39) + '$.mem_used' + chr(39) + ')')} AS job_mem_mib, "
+    f"{to_mib(_RESULT_MEM)} AS job_mem_mib, "
     "TRY_CAST(json_extract(res, '$.rmse') AS DOUBLE) AS rmse, "
     "TRY_CAST(json_extract(res, '$.optimized') AS BOOLEAN) AS job_optimized, "
     "(epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS wall_sec, "
@@ -78,7 +81,7 @@ _RESULT = (
 )
 _STAT_LINES = (
     "SELECT snapshot_id, line_no, host, taken_at, "
-    f"CASE WHEN instr(line, ':') > 0 THEN {trim_ws(chr(115) + 'plit_part(line, ' + chr(39) + ':' + chr(39) + ', 1)')} END AS container, "
+    f"CASE WHEN instr(line, ':') > 0 THEN {trim_ws(_CONTAINER_NAME)} END AS container, "
     f"{to_mib(trim_ws('split_part(rest, chr(47), 1)'))} AS used_mib, "
     f"CASE WHEN instr(rest, '/') > 0 THEN {to_mib(trim_ws('substr(rest, instr(rest, chr(47)) + 1)'))} END AS limit_mib "
     "FROM (SELECT *, CASE WHEN instr(line, ':') > 0 THEN substr(line, instr(line, ':') + 1) END AS rest FROM ("
@@ -356,6 +359,15 @@ CONTAINER_MEMORY_STATS_SQL = (
 )
 
 
+# Hourly peak memory per host and container over the whole table: what the snapshot stream
+# converges to once every snapshot has arrived, late ones included.
+HOURLY_CONTAINER_PEAKS_SQL = (
+    "SELECT host, container, date_trunc('hour', taken_at) AS hour_start, count(*) AS samples, "
+    f"max(used_mib) AS max_used_mib FROM ({_STAT_LINES}) "
+    "WHERE container IS NOT NULL AND used_mib IS NOT NULL GROUP BY host, container, date_trunc('hour', taken_at)"
+)
+
+
 def memory_near_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Container lines at or above 90 % of their memory limit."""
     return containers.near_limit(containers.explode_lines(_t(spark, data_dir, "container_stats")))

@@ -5,6 +5,7 @@ import pytest
 
 from conftest import assert_same, data_dir, duck
 from listenlab.plans import episodes, modeling, runs, staging
+from listenlab.streaming import memory as memory_stream
 
 CASES = [
     (episodes, "episode_count"),
@@ -54,6 +55,9 @@ CASES = [
     (runs, "run_records_build"),
 ]
 
+# Streaming jobs whose final table a batch statement states.
+STREAMS = [(memory_stream, "stream_container_memory", runs.HOURLY_CONTAINER_PEAKS_SQL)]
+
 _cons = {}
 
 
@@ -68,3 +72,9 @@ def _con(sf):
 def test_matches_sql_statement(spark, sf, module, name):
     df = getattr(module, name)(spark, data_dir(sf))
     assert_same(df, _con(sf), getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("module,name,sql", STREAMS, ids=[n for _, n, _ in STREAMS])
+def test_stream_final_table_matches_sql_statement(spark, sf, module, name, sql):
+    assert_same(getattr(module, name)(spark, data_dir(sf)), _con(sf), sql)
