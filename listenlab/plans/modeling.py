@@ -232,7 +232,7 @@ def gbt_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     used = regression.used_rows(_episodes(spark, data_dir))
     _, encoded = features.encode(used)
     train, _ = sampling.random_split(encoded.select("id", LABEL, "features"), (0.8, 0.2), 123)
-    model = regression.fit_gbt(sampling.spread(train))
+    model = regression.fit_cached(sampling.spread(train))
     return regression.tree_nodes(spark, model, regression.feature_names(encoded))
 
 
