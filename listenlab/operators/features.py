@@ -168,19 +168,28 @@ def indexers_from(vocab: Vocabulary, handle_invalid: str = "error") -> list[Stri
 
 
 def encoder_from(
-    df: DataFrame, vocab: Vocabulary, numeric: list[str] | None = None, output: str = "features"
+    df: DataFrame,
+    vocab: Vocabulary,
+    numeric: list[str] | None = None,
+    output: str = "features",
+    handle_invalid: str = "error",
 ) -> PipelineModel:
     """Index -> one-hot (last category dropped) -> assemble, with the given vocabularies.
 
     The one-hot widths come from the indexer's column metadata, so no stage scans `df`. Rows
     are selected by non-null values, so a NaN feature is a value like any other: the assembler
     keeps it in the vector instead of failing the job.
+
+    `handle_invalid` decides what applying the model to other rows does with a category that is
+    NULL or not in the vocabulary: `error` (the default) raises, `skip` drops the row, and `keep`
+    gives it the indexer's extra last index, which the one-hot stage drops, so every known value
+    gets a slot and an unknown one is all zeros.
     """
     numeric = numeric or NUMERIC_FEATURES
     for c, labels in zip(vocab.columns, vocab.labels):
         if len(labels) < 2:
             raise ValueError(f"{c} has {len(labels)} value(s); one-hot encoding needs at least 2")
-    indexers = indexers_from(vocab)
+    indexers = indexers_from(vocab, handle_invalid)
     indexed = df
     for indexer in indexers:
         indexed = indexer.transform(indexed)

@@ -186,3 +186,19 @@ def test_nan_feature_is_kept_not_fatal(spark):
     vocab = features.learn_vocabulary(df, ["g", "h"])
     out = {r["id"]: r["features"] for r in features.encoder_from(df, vocab, ["n"]).transform(df).collect()}
     assert math.isnan(out[2][0]) and out[1][0] == 1.0 and len(out[3]) == 3
+
+
+def test_unseen_category_error_keep_or_skip(spark):
+    import pytest
+
+    from listenlab.operators import features
+
+    # Made-up rows: the vocabulary is learned on two of them, then applied to a new category.
+    seen = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b")], "id long, n double, g string")
+    new = spark.createDataFrame([(3, 3.0, "zzz")], "id long, n double, g string")
+    vocab = features.learn_vocabulary(seen, ["g"])
+    with pytest.raises(Exception):
+        features.encoder_from(seen, vocab, ["n"]).transform(new).collect()
+    kept = features.encoder_from(seen, vocab, ["n"], handle_invalid="keep").transform(new).first()["features"]
+    assert kept.size == 1 + 2 and list(kept) == [3.0, 0.0, 0.0]
+    assert features.encoder_from(seen, vocab, ["n"], handle_invalid="skip").transform(new).count() == 0
