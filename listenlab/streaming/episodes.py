@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from listenlab.operators import episodes as ops
 from listenlab.sources.tables import EPISODES
+from listenlab.streaming.sinks import launch
 
 QUARANTINE_SCHEMA = "id bigint, reasons array<string>"
 
@@ -27,7 +29,9 @@ def ingest(
     quarantine_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+    wait: bool = True,
+) -> list[StreamingQuery]:
     """Validate every arriving row; failing rows go to quarantine with their reasons, passing
     rows are normalised and upserted by id (streaming de-duplication on id: rows equal in id are
     copies, so the first copy is the row). Both outputs are exactly-once file sinks."""
@@ -37,19 +41,14 @@ def ingest(
         .writeStream.format("parquet")
         .option("path", quarantine_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .trigger(availableNow=True)
-        .start()
     )
     good = (
         ops.normalize(ops.passing(drops)).dropDuplicates(["id"])
         .writeStream.format("parquet")
         .option("path", curated_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/curated")
-        .trigger(availableNow=True)
-        .start()
     )
-    bad.awaitTermination()
-    good.awaitTermination()
+    return launch([bad, good], trigger, wait)
 
 
 def read_curated(spark: SparkSession, curated_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from listenlab.operators.containers import explode_lines
 from listenlab.session import new_work_dir
 from listenlab.sources.tables import stream_table
-from listenlab.streaming.sinks import latest_per_key, read_batches, write_batch_once
+from listenlab.streaming.sinks import latest_per_key, launch, read_batches, write_batch_once
 
 KEYS = ["host", "container", "hour_start"]
 SCHEMA = "host string, container string, hour_start timestamp_ntz, samples long, max_used_mib double"
@@ -45,17 +46,17 @@ def run(
     table_dir: str,
     checkpoint_dir: str,
     watermark: str | None = None,
-) -> None:
-    """Process everything available now, upserting changed hours into `table_dir`."""
-    query = (
+    trigger: dict | None = None,
+    wait: bool = True,
+) -> list[StreamingQuery]:
+    """Upsert changed hours into `table_dir` (by default everything landed so far, then stop)."""
+    writer = (
         hourly_peaks(source, watermark)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda df, batch_id: write_batch_once(df, table_dir, batch_id))
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return launch([writer], trigger, wait)
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from listenlab.operators import run_files
 from listenlab.session import new_work_dir
 from listenlab.sources.tables import stream_table
-from listenlab.streaming.sinks import latest_batch, read_batches, write_batch_once
+from listenlab.streaming.sinks import latest_batch, launch, read_batches, write_batch_once
 
 SCAN_SCHEMA = (
     "path string, modified_at timestamp_ntz, host string, file_name string, cluster string, optimized boolean, "
@@ -19,31 +20,34 @@ LATEST_SCHEMA = "path string, modified_at timestamp_ntz, body string"
 SPEEDUP_SCHEMA = "nodes string, baseline_sec double, optimized_sec double, speedup double"
 
 
-def ingest(spark: SparkSession, source: DataFrame, runs_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
+def ingest(
+    spark: SparkSession,
+    source: DataFrame,
+    runs_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    wait: bool = True,
+) -> list[StreamingQuery]:
     """Typed runs and quarantined problem versions, each through an exactly-once file sink.
 
     Repeated listings of a version are dropped with streaming de-duplication on
     (path, modified_at); each output keeps its own checkpoint.
     """
     versions = source.dropDuplicates(["path", "modified_at"])
-    runs_q = (
+    runs_w = (
         run_files.parse_versions(versions)
         .writeStream.format("parquet")
         .option("path", runs_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/runs")
-        .trigger(availableNow=True)
-        .start()
     )
-    bad_q = (
+    bad_w = (
         run_files.problems(versions)
         .writeStream.format("parquet")
         .option("path", quarantine_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .trigger(availableNow=True)
-        .start()
     )
-    runs_q.awaitTermination()
-    bad_q.awaitTermination()
+    return launch([runs_w, bad_w], trigger, wait)
 
 
 def _newest_per_path(source: DataFrame) -> DataFrame:
@@ -51,18 +55,23 @@ def _newest_per_path(source: DataFrame) -> DataFrame:
     return source.groupBy("path").agg(newest.alias("v")).select("path", "v.modified_at", "v.body")
 
 
-def maintain_latest(spark: SparkSession, source: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+def maintain_latest(
+    spark: SparkSession,
+    source: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    wait: bool = True,
+) -> list[StreamingQuery]:
     """Upsert the newest version per path; an older late version never replaces a newer one,
     because the state keeps the maximum and only changed paths are emitted."""
-    (
+    writer = (
         _newest_per_path(source)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda df, batch_id: write_batch_once(df, table_dir, batch_id))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    return launch([writer], trigger, wait)
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -71,7 +80,14 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     return batches.groupBy("path").agg(newest.alias("v")).select("path", "v.modified_at", "v.body")
 
 
-def maintain_speedup(spark: SparkSession, source: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+def maintain_speedup(
+    spark: SparkSession,
+    source: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    wait: bool = True,
+) -> list[StreamingQuery]:
     """After each batch, rewrite the speedup table from every version seen so far.
 
     The state holds one newest version per path (complete output), so each rewrite reads a
@@ -82,15 +98,13 @@ def maintain_speedup(spark: SparkSession, source: DataFrame, table_dir: str, che
         table = run_files.speedup(run_files.first_runtime(run_files.metrics(latest)))
         write_batch_once(table, table_dir, batch_id)
 
-    (
+    writer = (
         _newest_per_path(source)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(rewrite)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    return launch([writer], trigger, wait)
 
 
 def stream_run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:
@@ -48,3 +49,18 @@ def latest_batch(batches: DataFrame) -> DataFrame:
     """
     newest = batches.agg(F.max("batch_id")).scalar()
     return batches.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def launch(writers: list[DataStreamWriter], trigger: dict | None = None, wait: bool = True) -> list[StreamingQuery]:
+    """Start every writer with `trigger` and return the running queries.
+
+    The default trigger processes what has landed and then stops (`availableNow`), which suits
+    scheduled runs and catching up. A long-running deployment passes e.g.
+    `{"processingTime": "1 minute"}`. With `wait`, the call blocks until every query stops and
+    raises if one failed.
+    """
+    queries = [w.trigger(**(trigger or {"availableNow": True})).start() for w in writers]
+    if wait:
+        for q in queries:
+            q.awaitTermination()
+    return queries

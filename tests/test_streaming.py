@@ -85,3 +85,21 @@ def test_episode_ingest_equals_batch_curation(spark):
     episode_stream.ingest(spark, landing, f"{work}/cur", f"{work}/q", f"{work}/ck", max_files_per_trigger=2)
     assert rows_of_spark(episode_stream.read_curated(spark, f"{work}/cur")) == rows_of_spark(ops.clean(eps))
     assert rows_of_spark(episode_stream.read_quarantine(spark, f"{work}/q")) == rows_of_spark(ops.quarantine(eps))
+
+
+def test_run_ingest_as_a_long_running_query(spark):
+    files = read_table(spark, data_dir("odd"), "result_files")
+    work = new_work_dir(spark, "test-run-stream-continuous")
+    _land(files, f"{work}/landing", 2, seed=5)
+    queries = srf.ingest(
+        spark, _stream(spark, f"{work}/landing", "result_files"), f"{work}/runs", f"{work}/quarantine",
+        f"{work}/ck", trigger={"processingTime": "1 second"}, wait=False,
+    )
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    runs = spark.read.schema(srf.SCAN_SCHEMA).parquet(f"{work}/runs")
+    assert rows_of_spark(runs) == rows_of_spark(run_files.scan(files))
