@@ -103,3 +103,26 @@ def test_run_ingest_as_a_long_running_query(spark):
             q.stop()
     runs = spark.read.schema(srf.SCAN_SCHEMA).parquet(f"{work}/runs")
     assert rows_of_spark(runs) == rows_of_spark(run_files.scan(files))
+
+
+def test_watermark_drops_snapshots_behind_it(spark):
+    import datetime
+
+    from listenlab.sources.tables import CONTAINER_STATS
+
+    T = datetime.datetime
+    work = new_work_dir(spark, "test-memory-watermark")
+
+    def snap(i, t):
+        # Made-up snapshot of one host.
+        return (i, "h", t, t, "spark: 10MiB / 100MiB")
+
+    first = [snap(1, T(2025, 1, 6, 10, 0)), snap(2, T(2025, 1, 6, 14, 0))]
+    # After the first batch the watermark stands at 12:00: 09:30 is behind it, 13:30 is not.
+    late = [snap(3, T(2025, 1, 6, 9, 30)), snap(4, T(2025, 1, 6, 13, 30))]
+    for step, rows in enumerate([first, late]):
+        spark.createDataFrame(rows, CONTAINER_STATS).coalesce(1).write.parquet(f"{work}/landing/drop-{step:03d}")
+        memory.run(spark, _stream(spark, f"{work}/landing", "container_stats"), f"{work}/table", f"{work}/ck",
+                   watermark="2 hours")
+    got = sorted((r["hour_start"].hour, r["samples"]) for r in memory.read_table(spark, f"{work}/table").collect())
+    assert got == [(10, 1), (13, 1), (14, 1)]
