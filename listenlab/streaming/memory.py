@@ -12,6 +12,8 @@ from listenlab.sources.tables import stream_table
 from listenlab.streaming.sinks import latest_per_key, launch, read_batches, write_batch_once
 
 KEYS = ["host", "container", "hour_start"]
+# How far behind the newest snapshot seen an hour may still be updated.
+WATERMARK = "2 hours"
 SCHEMA = "host string, container string, hour_start timestamp_ntz, samples long, max_used_mib double"
 
 
@@ -78,4 +80,4 @@ def stream_container_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_memory_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly peak memory per host and container; snapshots behind a 2-hour event-time
     watermark are dropped."""
-    return _job(spark, data_dir, "2 hours")
+    return _job(spark, data_dir, WATERMARK)
