@@ -1,20 +1,19 @@
 """The episodes CSV: staging it (the runner's copy step) and reading it back.
 
-A staged folder holds versions. Each staging writes a new version folder and appends its
-name to the folder's `_versions` log; readers take the newest. So a restage replaces what
-readers see without deleting the earlier copy while someone may still be reading it.
+A staged folder is a versioned table (`listenlab.sources.versioned`): each staging writes a new
+version folder and then names it in the folder's `_versions` log; readers take the newest. So a
+restage replaces what readers see without deleting the earlier copy while someone may still be
+reading it.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listenlab.sources import versioned
 from listenlab.sources.tables import EPISODES
+from listenlab.sources.versioned import write_version
 
 # Options that make text round-trip: quotes doubled, white space and empty strings kept.
 _WRITE_OPTIONS = {
@@ -48,25 +47,19 @@ def stage_csv(df: DataFrame, dest: str, source: str | None = None) -> str:
     """
     check_destination(dest, source)
     spark = df.sparkSession
-    version = f"v-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    folder = f"{dest.rstrip('/')}/{version}"
     # A multi-line CSV file is read by one task, so write at least one file per core.
     parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         df = df.repartition(parallelism)
-    df.write.options(**_WRITE_OPTIONS).csv(folder)
-    log = spark.createDataFrame([(version, time.time())], "version string, staged_at double")
-    log.coalesce(1).write.mode("append").json(f"{dest.rstrip('/')}/_versions")
-    return folder
+    return write_version(df, dest, fmt="csv", options=_WRITE_OPTIONS)
 
 
 def current_version(spark: SparkSession, dest: str) -> str:
     """Folder of the newest staged version of `dest`."""
-    log = spark.read.schema("version string, staged_at double").json(f"{dest.rstrip('/')}/_versions")
-    newest = log.agg(F.max_by("version", F.struct("staged_at", "version")).alias("v")).first()["v"]
-    if newest is None:
+    folder = versioned.current_version(spark, dest)
+    if folder is None:
         raise FileNotFoundError(f"nothing staged in {dest}")
-    return f"{dest.rstrip('/')}/{newest}"
+    return folder
 
 
 def read_csv(
