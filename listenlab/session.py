@@ -34,3 +34,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its file system (any URI Hadoop can reach)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

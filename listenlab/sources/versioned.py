@@ -21,13 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = "version string, written_at double"
-
+from listenlab.session import path_exists
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+_LOG_SCHEMA = "version string, written_at double"
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", options: dict | None = None) -> str:
@@ -45,7 +41,7 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", options:
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest version of `table_dir`, or None when nothing was written yet."""
     root = table_dir.rstrip("/")
-    if not _fs_exists(spark, f"{root}/_versions"):
+    if not path_exists(spark, f"{root}/_versions"):
         return None
     log = spark.read.schema(_LOG_SCHEMA).json(f"{root}/_versions")
     newest = log.agg(F.max_by("version", F.struct("written_at", "version")).alias("v")).first()["v"]
@@ -92,7 +88,7 @@ def append_once(df: DataFrame, table_dir: str, delivery: str) -> None:
     moves task output into place at job commit), so appending after it adds each row once.
     """
     folder = f"{table_dir.rstrip('/')}/delivery={delivery}"
-    if _fs_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
     df.write.mode("append").parquet(folder)
 
@@ -100,7 +96,7 @@ def append_once(df: DataFrame, table_dir: str, delivery: str) -> None:
 def read_deliveries(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame:
     """All committed deliveries of a table written by `append_once`, without the delivery name."""
     empty = spark.createDataFrame([], schema)
-    if not _fs_exists(spark, table_dir):
+    if not path_exists(spark, table_dir):
         return empty
     df = spark.read.schema(empty.schema).option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/delivery=*")
     return df.select(*empty.columns)

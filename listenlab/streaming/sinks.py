@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+from listenlab.session import path_exists
 
 
 def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -21,7 +16,7 @@ def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
     that died before committing left only hidden temporary files, which readers ignore.
     """
     folder = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
-    if _committed(df.sparkSession, folder):
+    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
     df.write.mode("append").parquet(folder)
 
