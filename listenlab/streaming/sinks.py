@@ -22,7 +22,10 @@ def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
-    """All committed batches of a table, with their `batch_id`."""
+    """All committed batches of a table, with their `batch_id`; no rows when no batch has been
+    written yet (a stream that has seen nothing)."""
+    if schema and not path_exists(spark, table_dir):
+        return spark.createDataFrame([], f"{schema}, batch_id long")
     reader = spark.read.option("basePath", table_dir)
     if schema:
         reader = reader.schema(f"{schema}, batch_id long")

@@ -126,3 +126,14 @@ def test_watermark_drops_snapshots_behind_it(spark):
                    watermark="2 hours")
     got = sorted((r["hour_start"].hour, r["samples"]) for r in memory.read_table(spark, f"{work}/table").collect())
     assert got == [(10, 1), (13, 1), (14, 1)]
+
+
+def test_streams_over_empty_tables_give_empty_tables(spark):
+    from listenlab.sources.tables import CONTAINER_STATS, RESULT_FILES
+
+    work = new_work_dir(spark, "test-empty-streams")
+    for name, schema in [("container_stats", CONTAINER_STATS), ("result_files", RESULT_FILES)]:
+        spark.createDataFrame([], schema).write.parquet(f"{work}/{name}.parquet")
+    assert memory.stream_container_memory(spark, work).count() == 0
+    assert srf.stream_latest_runs(spark, work).count() == 0
+    assert srf.stream_speedup(spark, work).count() == 0
