@@ -21,7 +21,7 @@ BACKOFF = 0.4
 KNOWN_FROM = 2
 #: The pairs are counted and scored in this many rounds, so that the shuffles of one round make
 #: room for the next. Every pair is in one of them.
-ROUNDS = 4
+ROUNDS = 8
 _START = np.uint64(0)
 
 
