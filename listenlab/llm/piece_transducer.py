@@ -70,8 +70,8 @@ class PieceTransducer:
         ]
         self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self._spelled_at = np.concatenate([[0], np.cumsum([len(x) for x in spelled])])
-        self.border_cost = lru_cache(1 << 18)(self._border_cost)
-        self.shortest_path = lru_cache(1 << 19)(self._shortest_path)
+        self.border_cost = lru_cache(1 << 17)(self._border_cost)
+        self.shortest_path = lru_cache(1 << 18)(self._shortest_path)
 
     def _merged(self, text: str) -> list[str]:
         """What the model makes of a short text by its merges: best score first, then leftmost."""

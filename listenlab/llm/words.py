@@ -128,7 +128,7 @@ def matching_words(column: pa.Array) -> Words:
 
 
 def by_bytes(
-    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4 << 20
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most `most` bytes of text each, or one row if it is longer."""
     for batch in batches:
@@ -139,3 +139,4 @@ def by_bytes(
             to = max(at + 1, int(np.searchsorted(total, done + most, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()  # several tasks share an executor's memory
