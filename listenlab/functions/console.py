@@ -23,7 +23,10 @@ def last_line_matching(console: Column, predicate: Callable[[Column], Column]) -
 def json_object(text: Column) -> Column:
     """Variant of `text` when it is one JSON object (surrounding white space allowed), else NULL."""
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(trimmed))
+    # As the only element of an array, so that text after the object makes the whole invalid.
+    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}") & single, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def has_key(variant: Column, key: str) -> Column:

@@ -26,17 +26,30 @@ def _long_numeric(episodes: DataFrame, columns: list[str]) -> DataFrame:
     return episodes.select(F.inline(pairs))
 
 
+def _unpivot(stats: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """One row per column from one wide row that has a struct for each."""
+    fields = [f.name for f in stats.schema[columns[0]].dataType.fields]
+    named = [F.struct(F.lit(c).alias(name), *[F.col(c)[f].alias(f) for f in fields]) for c in columns]
+    return stats.select(F.inline(F.array(*named)))
+
+
 def numeric_profile(episodes: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Count, nulls, min, max, mean and sample standard deviation per numeric column."""
+    """Count, nulls, min, max, mean and sample standard deviation per numeric column.
+
+    Every column has its row, also when it holds no value.
+    """
     columns = columns or PROFILED_COLUMNS
-    long = _long_numeric(episodes, columns)
-    return long.groupBy("column_name").agg(
-        F.count("value").alias("n_values"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
+    value = lambda c: F.col(c).cast("double")
+    return _unpivot(
+        episodes.agg(*[
+            F.struct(
+                F.count(c).alias("n_values"), F.count_if(F.col(c).isNull()).alias("nulls"),
+                F.min(value(c)).alias("min_value"), F.max(value(c)).alias("max_value"),
+                F.avg(value(c)).alias("mean_value"), F.stddev_samp(value(c)).alias("stddev_value"),
+            ).alias(c)
+            for c in columns
+        ]),
+        "column_name", columns,
     )
 
 
@@ -60,28 +73,19 @@ def numeric_quantiles(
 
 
 def feature_correlation(episodes: DataFrame, features: list[str] | None = None, label: str = LABEL) -> DataFrame:
-    """Pearson correlation of each feature with the label over rows where both are present."""
+    """Pearson correlation of each feature with the label over rows where both are present.
+
+    Every feature has its row; without pairs that vary its correlation is NULL."""
     features = features or CORRELATED_FEATURES
-    pairs = F.array(
-        *[
-            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"), F.col(label).alias("y"))
-            for c in features
-        ]
-    )
-    long = episodes.select(F.inline(pairs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.corr("x", "y").alias("r"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"),
-    )
-    return stats.select(
-        "feature",
-        "n_pairs",
-        F.when((F.col("n_pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan("r"), F.col("r")).alias(
-            "pearson"
-        ),
-    )
+
+    def stats(c: str) -> Column:
+        both = F.col(c).isNotNull() & F.col(label).isNotNull()
+        x, y = F.when(both, F.col(c).cast("double")), F.when(both, F.col(label))
+        n, r = F.count(x), F.corr(x, y)
+        varied = (n >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0) & ~F.isnan(r)
+        return F.struct(n.alias("n_pairs"), F.when(varied, r).alias("pearson")).alias(c)
+
+    return _unpivot(episodes.agg(*map(stats, features)), "feature", features)
 
 
 def label_histogram(episodes: DataFrame, width: float = 10.0, label: str = LABEL) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlab.functions.quantities import to_mib
@@ -83,6 +83,9 @@ def metrics(latest_files: DataFrame) -> DataFrame:
         "runtime_sec",
         to_mib(F.col("mem_used")).alias("memory_mib"),
         "record_ts",
+        "host",
+        "file_name",
+        "cluster",
     )
 
 
@@ -192,6 +195,19 @@ def select_runs(metric_rows: DataFrame, nodes: str, optimized: bool) -> DataFram
     return metric_rows.where((F.col("nodes") == F.lit(nodes)) & (F.col("optimized") == F.lit(optimized)))
 
 
+def host_dashboard(metric_rows: DataFrame) -> DataFrame:
+    """Runtime and memory of every host's record files, with the speedup of each file pair.
+
+    A pair is a host's baseline and optimised file of one cluster, so a group has two rows.
+    """
+    pair = Window.partitionBy("host", "cluster")
+    runtime = lambda flag: F.max(F.when(F.col("optimized") == flag, F.col("runtime_sec"))).over(pair)
+    speedup = F.when(runtime(True) != 0, F.try_divide(runtime(False), runtime(True)))
+    return metric_rows.select(
+        "host", "file_name", "nodes", "optimized", "configuration", "runtime_sec", "memory_mib", speedup.alias("speedup")
+    )
+
+
 def record_body(records: DataFrame) -> DataFrame:
     """Adds `body`, the record's JSON text with the keys the runner writes, in its order:
     cluster, optimized, runtime_sec, mem_used, timestamp. Null fields are written as null, so

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.quantities import to_mib
 from listenlab.operators.containers import run_records
-from listenlab.operators.joins import broadcast_if_small
 from listenlab.operators.submissions import effective
 from listenlab.sources.tables import read_table
 
@@ -20,7 +19,7 @@ def benchmark_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     records = run_records(subs, read_table(spark, data_dir, "container_stats"), carry=["exit_code", "args"])
     runs = records.withColumn("effective", effective(F.col("args")))
     configs = read_table(spark, data_dir, "cluster_configs").select("cluster", "datanodes", "replication", "block_size")
-    runs = runs.join(broadcast_if_small(configs), "cluster", "left")
+    runs = runs.join(configs, "cluster", "left")
     mem = to_mib(F.col("mem_used"))
     return runs.groupBy("cluster", "datanodes", "replication", "block_size", "optimized").agg(
         F.count(F.lit(1)).alias("runs"),

@@ -158,13 +158,13 @@ def regression_job(spark: SparkSession, csv_folder: str, optimized: bool = False
     """The flagship job on a staged episodes CSV: read with an explicit schema, count, encode,
     split 80/20 (seed 123), fit five boosted trees, report held-out RMSE.
 
-    The job's JSON record (runtime_sec, mem_used, rmse, optimized) is logged; the returned
+    The job's JSON record (runtime_sec, mem_used, rmse, optimized) is printed as one line; the returned
     DataFrame is the one-row result.
     """
     episodes = read_csv(spark, csv_folder)
     outcome = regression.train_evaluate(spark, episodes, optimized=optimized)
     log.info("Loaded %d rows", outcome.result.first()["n_rows"])
-    log.info("%s", outcome.record_json())
+    print(outcome.record_json())
     return outcome.result
 
 

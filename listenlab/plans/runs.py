@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlab.operators import containers, run_files, submissions
 from listenlab.plans._sql import to_mib, trim_ws
 from listenlab.session import new_work_dir
-from listenlab.sources.run_records import write_run_records
+from listenlab.sources.run_records import read_landed_files, write_run_records
 from listenlab.sources.tables import read_table
 
 
@@ -399,6 +399,33 @@ def run_records_build(spark: SparkSession, data_dir: str, dest: str | None = Non
     return saved.drop("ended_at")
 
 
+def runner_to_dashboard(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """The benchmark end to end: write every finished run's record file, read the files back and
+    return the dashboard's runtime, memory and speedup per file."""
+    dest = dest or new_work_dir(spark, "results")
+    run_records_build(spark, data_dir, dest)
+    return run_files.host_dashboard(run_files.metrics(read_landed_files(spark, dest)))
+
+
+def run_lookup(spark: SparkSession, data_dir: str, nodes: str = "1 Node", optimized: bool = False) -> DataFrame:
+    """Current run records of one node count and variant."""
+    found = run_files.select_runs(run_metrics_load(spark, data_dir), nodes, optimized)
+    return found.select("path", "runtime_sec", "memory_mib")
+
+
+RUN_LOOKUP_SQL = (
+    f"SELECT path, runtime_sec, memory_mib FROM ({RUN_METRICS_LOAD_SQL}) WHERE nodes = '1 Node' AND NOT optimized"
+)
+
+
+def optimization_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster, mean runtime and memory of runs that took the optimised path and of the others."""
+    runs = containers.run_records(
+        _t(spark, data_dir, "job_submissions"), _t(spark, data_dir, "container_stats"), carry=["exit_code", "args", "started_at"]
+    )
+    return submissions.tradeoff(runs)
+
+
 RUN_RECORDS_BUILD_SQL = (
     "SELECT run_id, host, 'metrics_' || cluster || CASE WHEN optimized THEN '_opt' ELSE '' END || '.json' AS file_name, "
     "cluster, optimized, ((epoch_us(ended_at) - epoch_us(started_at)) + 5000) // 10000 / 100.0 AS runtime_sec, "

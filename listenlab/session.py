@@ -36,6 +36,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder on its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (any URI Hadoop can reach)."""
     jvm = spark.sparkContext._jvm

@@ -1,62 +1,42 @@
 """Run records as JSON files: the runner's writer and the dashboard's reader.
 
-Records land under `<dest>/host=<host>/file_name=<file>/`. Each write adds one JSON file per
-(host, file_name) holding the newest record of that pair in the batch, and nothing is ever
-deleted; readers keep the newest record per (host, file_name), so a later run replaces only
-its own file's content.
+The record of a run lands as `<dest>/<host>/results/<file_name>`, one JSON object with the keys
+cluster, optimized, runtime_sec, mem_used and timestamp. A later run of the same host and file name
+replaces that file and no other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from collections.abc import Iterator
 
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("cluster", T.StringType()),
-        T.StructField("optimized", T.BooleanType()),
-        T.StructField("runtime_sec", T.DoubleType()),
-        T.StructField("mem_used", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("ended_at", T.TimestampNTZType()),
-        T.StructField("run_id", T.LongType()),
-    ]
-)
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+RECORD_KEYS = ["cluster", "optimized", "runtime_sec", "mem_used", "timestamp"]
 
 
 def write_run_records(records: DataFrame, dest: str) -> None:
-    """Write the newest record of every (host, file_name), one JSON file each."""
-    newest = records.groupBy("host", "file_name").agg(
-        F.max_by(F.struct(*[f.name for f in RECORD_SCHEMA.fields]), F.struct("ended_at", "run_id")).alias("r")
-    )
-    out = newest.select("host", "file_name", "r.*")
-    (
-        out.repartition("host", "file_name")
-        .write.mode("append")
-        .option("timestampNTZFormat", _NTZ_FORMAT)
-        .partitionBy("host", "file_name")
-        .json(dest)
-    )
+    """Write the newest record of every (host, file_name) to its own file, from the tasks.
 
-
-def read_run_records(spark: SparkSession, dest: str) -> DataFrame:
-    """Current record of every (host, file_name) under `dest`, with the file's name."""
-    schema = T.StructType(RECORD_SCHEMA.fields + [
-        T.StructField("host", T.StringType()), T.StructField("file_name", T.StringType())
-    ])
-    raw = (
-        spark.read.schema(schema)
-        .option("timestampNTZFormat", _NTZ_FORMAT)
-        .option("basePath", dest)
-        .json(dest)
-    )
-    newest = raw.groupBy("host", "file_name").agg(
-        F.max_by(F.struct(*[f.name for f in RECORD_SCHEMA.fields]), F.struct("ended_at", "run_id")).alias("r")
+    `dest` is a path or URI that every executor can write to. A file appears whole: it is written
+    beside its place and then moved there, so a repeated task does no harm.
+    """
+    newest = records.groupBy("host", "file_name").agg(
+        F.max_by(F.struct(*RECORD_KEYS), F.struct("ended_at", "run_id")).alias("r")
     )
-    return newest.select("host", "file_name", "r.*")
+    bodies = newest.select("host", "file_name", F.to_json("r", {"ignoreNullFields": "false"}).alias("body"))
+
+    def write(rows: Iterator[Row]) -> None:
+        files, root = fs.FileSystem.from_uri(dest)
+        for row in rows:
+            folder = f"{root.rstrip('/')}/{row.host}/results"
+            files.create_dir(folder, recursive=True)
+            with files.open_output_stream(f"{folder}/.{row.file_name}.new") as out:
+                out.write(row.body.encode())
+            files.move(f"{folder}/.{row.file_name}.new", f"{folder}/{row.file_name}")
+
+    bodies.foreachPartition(write)
 
 
 # File names the runner gives its records: metrics_<cluster>.json and metrics_<cluster>_opt.json.

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from listenlab.session import is_folder
+
 EPISODES = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -101,16 +103,16 @@ def stream_table(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of the parquet files of one table landing in `folder`.
+    """Streaming read of the parquet files of one table in `folder`.
 
-    `file_glob` selects the table's files inside a shared folder (default `<name>.parquet`);
+    The table may be a single file or a folder of part files. `file_glob` selects the table's files inside a shared folder (default `<name>.parquet`);
     pass `"*.parquet"` for a landing folder that holds only this table's drops.
     """
-    reader = (
-        spark.readStream.format("parquet")
-        .schema(SCHEMAS[name])
-        .option("pathGlobFilter", file_glob or f"{name}.parquet")
-    )
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
+    if file_glob is None and is_folder(spark, table_path(folder, name)):
+        folder = table_path(folder, name)
+    else:
+        reader = reader.option("pathGlobFilter", file_glob or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

@@ -84,13 +84,12 @@ def append_once(df: DataFrame, table_dir: str, delivery: str) -> None:
     """Write `df` as the rows of one named delivery (`<table_dir>/delivery=<name>`), unless that
     delivery is already committed there; a rerun therefore adds nothing.
 
-    A failed attempt leaves only Spark's hidden temporary files (the default commit protocol
-    moves task output into place at job commit), so appending after it adds each row once.
+    An attempt that died before the delivery was complete is replaced.
     """
     folder = f"{table_dir.rstrip('/')}/delivery={delivery}"
     if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
-    df.write.mode("append").parquet(folder)
+    df.write.mode("overwrite").parquet(folder)
 
 
 def read_deliveries(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame:

@@ -13,12 +13,12 @@ def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch to `<table_dir>/batch_id=<n>` unless that batch is already there.
 
     A replayed batch after a restart finds the committed folder and writes nothing; an attempt
-    that died before committing left only hidden temporary files, which readers ignore.
+    that died before it was complete is replaced.
     """
     folder = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
     if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
-    df.write.mode("append").parquet(folder)
+    df.write.mode("overwrite").parquet(folder)
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
