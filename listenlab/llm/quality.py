@@ -17,7 +17,7 @@ from listenlab.llm.words import by_bytes, hash_each, matching_words, ngram_hashe
 from listenlab.sources.tables import read_table
 
 #: The model is fitted on at most this many rated documents, those with the smallest hashed ids.
-MAX_RATED = 10_000
+MAX_RATED = 6_000
 #: A feature carries weight if the mean grade of the rated documents that have it is this many
 #: standard errors below the mean of all, which chance alone hardly brings about. Only faults count:
 #: no number of good words in a long text makes up for one.
