@@ -2,61 +2,100 @@
 
 from __future__ import annotations
 
-import gc
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlab.llm.words import by_bytes, hash_each, matching_words
-from listenlab.session import ensure_checkpoint_dir
+from listenlab.llm.words import hash_each, matching_words
 from listenlab.sources.tables import read_table
 
 #: What a pair of words that the corpus doesn't repeat scores, times its second word's frequency.
 BACKOFF = 0.4
 #: A pair counts as known from this count on; a single occurrence is the document's own.
 KNOWN_FROM = 2
-#: The pairs are counted and scored in this many rounds, so that the shuffles of one round make
-#: room for the next. Every pair is in one of them.
-ROUNDS = 8
-_START = np.uint64(0)
-
-
-def _pairs(docs: DataFrame, turn: int | None = None) -> DataFrame:
-    """(doc_id, first, second, n): hashed word pairs of each text, the start of the text included.
-
-    Without `turn`, single words: (doc_id, second, n).
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            words = matching_words(batch["text"])
-            codes, distinct = words.encoded()
-            names, start = np.append(hash_each(distinct), _START), len(distinct)
-            if turn is None:
-                counts = np.bincount(codes, minlength=start)
-                yield pa.RecordBatch.from_arrays([pa.array(names[:-1].view(np.int64)), pa.array(counts)], ["second", "n"])
-                continue
-            before = np.append(start, codes[:-1])[: len(codes)].astype(np.int64)
-            before[words.first[:-1][np.diff(words.first) > 0]] = start
-            mixed = (names[before] * np.uint64(0x9E3779B97F4A7C15)) ^ names[codes]
-            now = (mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(40)
-            chosen = np.flatnonzero(now % np.uint64(ROUNDS) == turn)
-            size, owner = start + 1, words.texts_of()
-            keys, counts = np.unique(
-                (owner[chosen] * size + before[chosen]) * size + codes[chosen], return_counts=True
-            )
-            first, second = names[keys // size % size], names[keys % size]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(keys // size // size)), *(pa.array(x.view(np.int64)) for x in (first, second)), pa.array(counts)],
-                ["doc_id", "first", "second", "n"],
-            )
-
-    schema = "second long, n long" if turn is None else "doc_id long, first long, second long, n long"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+#: Bytes of text whose n-grams are counted together before they are shuffled.
+BLOCK_BYTES = 12 << 20
+#: Bytes of text for each part of the count table. Both only set how finely the work is split.
+PART_BYTES = 16 << 20
+#: Keys of the n-gram without words, which occurs once a word, and of the start of a text.
+_ANY, _START = np.uint64(0), np.uint64(1)
+
+
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number of each word, and the 64-bit keys of the word, of the one before (or the start
+    of the text) and of the pair."""
+    words = matching_words(texts)
+    codes, distinct = words.encoded()
+    word = hash_each(distinct)[codes]
+    before = np.append(_START, word[:-1])[: len(word)]
+    before[words.first[:-1][np.diff(words.first) > 0]] = _START
+    pair = ((before * np.uint64(0x9E3779B97F4A7C15)) ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return words.texts_of(), word, before, pair
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    """Ascending keys as gaps, all first bytes, then all second ones: the shuffle's compression
+    removes the high bytes, which are zero."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    gaps = np.frombuffer(packed, np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _block_counts(parts: int):
+    """The n-grams of a block of texts, one row for each part of the count table."""
+
+    def run(block: pa.Table) -> pa.Table:
+        texts = block["text"].combine_chunks()
+        _, word, _, pair = _ngrams(texts)
+        keys, counts = np.unique(np.concatenate([word, pair]), return_counts=True)
+        keys = np.concatenate([[_ANY, _START], keys])
+        counts = np.concatenate([[len(word), len(texts)], counts])
+        part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        at = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+        spans = list(zip(at[:-1], at[1:], strict=True))
+        return pa.table({
+            "block": pa.array([block["block"][0].as_py()] * len(spans), pa.int64()),
+            "part": pa.array(part[at[:-1]]),
+            "keys": pa.array([_pack(keys[a:b]) for a, b in spans], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
+        })
+
+    return run
+
+
+def _corpus_counts(part: pa.Table) -> pa.Table:
+    """For every n-gram of every block in one part of the count table, its count in the corpus."""
+    blocks = [_unpack(k) for k in part["keys"].to_pylist()]
+    counts = np.frombuffer(b"".join(part["counts"].to_pylist()), np.int64)
+    _, which = np.unique(np.concatenate(blocks), return_inverse=True)
+    total = np.bincount(which, weights=counts).astype(np.int64)[which]
+    ends = np.cumsum([len(b) for b in blocks])
+    return pa.table({
+        "block": part["block"], "part": part["part"],
+        "counts": pa.array([t.tobytes() for t in np.split(total, ends[:-1])], pa.binary()),
+    })
+
+
+def _block_scores(block: pa.Table, found: pa.Table) -> pa.Table:
+    """Number of words and log score of each text of a block, from the counts of its n-grams."""
+    owner, word, before, pair = _ngrams(block["text"].combine_chunks())
+    counts = np.frombuffer(b"".join(found.sort_by("part")["counts"].to_pylist()), np.int64)
+    keys = np.concatenate([[_ANY, _START], np.unique(np.concatenate([word, pair]))])
+
+    def count(of: np.ndarray) -> np.ndarray:
+        return counts[np.searchsorted(keys, of)]
+
+    pairs = count(pair)
+    share = np.where(pairs >= KNOWN_FROM, pairs / count(before), BACKOFF * count(word) / max(counts[0], 1))
+    return pa.table({
+        "doc_id": block["doc_id"],
+        "n_words": pa.array(np.bincount(owner, minlength=len(block))),
+        "log_score": pa.array(np.bincount(owner, weights=np.log(share), minlength=len(block))),
+    })
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -67,40 +106,25 @@ def score(docs: DataFrame) -> DataFrame:
     paired with the start of the text. `log_score` sums the logarithms over the whole text. Words
     are compared in lower case, letters and digits only, by 64-bit hashes.
 
-    Pairs are counted by hash and joined back to each document's pairs, which then meet the counts
-    of single words. Rows with the same doc_id are scored as one document. A document without words
-    (null, empty) has 0 words, score 0 and a null mean. An empty table gives an empty result.
+    Texts are spread over blocks by a hash. Each block's n-grams are counted there first and then
+    join the count table, which is partitioned by the n-grams' hashes; so a frequent pair costs
+    one entry a block. The counts go back to the blocks, which sum them for each document.
+
+    Rows with the same doc_id are scored as one document. A document without words (null, empty)
+    has 0 words, score 0 and a null mean. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    words = _pairs(docs).groupBy("second").agg(F.sum("n").alias("count")).checkpoint()
-    total = words.agg(F.sum("count")).first()[0] or 1
-    texts = docs.count()
-    single = words.select(F.col("second").alias("word"), F.log("count").alias("log_count"))
-    parts = []
-    for turn in range(ROUNDS):
-        pairs = _pairs(docs, turn)
-        known = pairs.groupBy("first", "second").agg(F.sum("n").alias("count")).where(F.col("count") >= KNOWN_FROM)
-        seen = F.col("count").isNotNull()
-        terms = pairs.join(known, ["first", "second"], "left").select(
-            "doc_id", "n",
-            F.when(seen, F.log("count")).otherwise(F.log(F.lit(BACKOFF / total))).alias("term"),
-            F.when(seen, F.col("first")).otherwise(F.col("second")).alias("word"),
-            F.when(seen, -1).otherwise(1).alias("sign"),
-        )
-        # The start of a text is no word; it occurs once in each text.
-        log_count = F.coalesce("log_count", F.log(F.lit(float(max(texts, 1)))))
-        part = terms.join(single, "word", "left").groupBy("doc_id").agg(
-            F.sum("n").alias("n_words"), F.sum(F.col("n") * (F.col("term") + F.col("sign") * log_count)).alias("log_score")
-        ).checkpoint()
-        parts.append(part)
-        del pairs, known, terms, part
-        # Spark deletes shuffle files once nothing on the driver refers to them any more.
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-    scores = reduce(DataFrame.unionByName, parts)
-    everyone = docs.select(F.col("doc_id").cast("long"), F.lit(0).alias("n_words"), F.lit(0.0).alias("log_score"))
-    return scores.unionByName(everyone).groupBy("doc_id").agg(
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
+    texts = texts.withColumn("block", block)
+    counted = texts.groupBy("block").applyInArrow(
+        _block_counts(size // PART_BYTES + 1), "block long, part long, keys binary, counts binary"
+    )
+    found = counted.groupBy("part").applyInArrow(_corpus_counts, "block long, part long, counts binary")
+    scores = texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        _block_scores, "doc_id long, n_words long, log_score double"
+    )
+    return scores.groupBy("doc_id").agg(
         F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")
     ).withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
 
