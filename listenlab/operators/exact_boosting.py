@@ -5,11 +5,8 @@ feature values) share a node in every tree and hence share the ensemble's predic
 per-cell row count and label sum are therefore sufficient statistics for the whole ensemble:
 the target sum of a cell under tree m is 2 (S - n F). One Spark aggregation (partial, then
 final) computes them; the cell table is bounded by the product of the features' distinct
-values, not by the rows, and is checked against `MAX_CELLS` before it reaches the driver,
-where the splits are chosen the way MLlib picks splits from its bin statistics.
-
-When the cells exceed the bound, training falls back to one aggregation per tree level of
-the targets by (node, feature, value), bounded by nodes x distinct values.
+values, not by the rows. It goes to the driver, where the splits are chosen the way MLlib picks
+splits from its bin statistics. So features must be coarse: bin or clamp fine ones first.
 
 A fitted tree is a Column expression, so scoring is a projection inside the scan's
 code-generated stage.
@@ -22,16 +19,13 @@ target. Tree 0 fits the label with weight 1; tree m fits 2(y - F) with weight `s
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlab.operators.sampling import spread
-
 
 @dataclass(frozen=True)
 class Split:
@@ -41,13 +35,6 @@ class Split:
 
 Tree = dict  # heap-numbered node id -> Split or leaf value (float)
 
-# Largest number of feature cells whose statistics are brought to the driver (6 doubles each).
-MAX_CELLS = 200_000
-
-# Largest histogram of one tree level, in (node, feature, value) bins, brought to the driver.
-MAX_HISTOGRAM = 2_000_000
-
-
 def tree_expr(tree: Tree, features: list[Column], node: int = 1) -> Column:
     """The tree's prediction as a nested CASE over the feature columns."""
     v = tree[node]
@@ -58,15 +45,6 @@ def tree_expr(tree: Tree, features: list[Column], node: int = 1) -> Column:
     return F.lit(float(v))
 
 
-def _node_expr(tree: Tree, features: list[Column], node: int = 1) -> Column:
-    v = tree.get(node)
-    if isinstance(v, Split):
-        return F.when(features[v.feature] <= F.lit(v.threshold), _node_expr(tree, features, 2 * node)).otherwise(
-            _node_expr(tree, features, 2 * node + 1)
-        )
-    return F.lit(node)
-
-
 def ensemble_expr(trees: list[tuple[float, Tree]], features: list[Column], upto: int | None = None) -> Column:
     """Weighted sum of the first `upto` trees."""
     out = F.lit(0.0)
@@ -96,20 +74,16 @@ def best_split(hist: dict[int, list[tuple[float, float, int]]], total_s: float,
     return best
 
 
-def cell_statistics(
-    rows: DataFrame, features: list[str], label: str, by: list[str] | None = None, max_cells: int = MAX_CELLS
-):
+def cell_statistics(rows: DataFrame, features: list[str], label: str, by: list[str] | None = None) -> pa.Table:
     """Per feature cell (and `by` group): rows `n`, label sum `s`, label mean and population
-    variance, as a pyarrow table; None when there are more than `max_cells` cells."""
+    variance."""
     y = F.col(label).cast("double")
-    cells = rows.groupBy(*(by or []), *[F.col(f).cast("double").alias(f) for f in features]).agg(
+    return rows.groupBy(*(by or []), *[F.col(f).cast("double").alias(f) for f in features]).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(y).alias("s"),
         F.avg(y).alias("mean"),
         F.var_pop(y).alias("var"),
-    )
-    table = cells.limit(max_cells + 1).toArrow()
-    return None if table.num_rows > max_cells else table
+    ).toArrow()
 
 
 def fit_cells(
@@ -173,17 +147,10 @@ def fit(
     n_trees: int = 5,
     max_depth: int = 3,
     step: float = 0.1,
-    max_cells: int = MAX_CELLS,
 ) -> list[tuple[float, Tree]]:
-    """Fit the ensemble; returns [(weight, tree)].
-
-    One aggregation to feature cells when they number at most `max_cells`, otherwise one
-    aggregation per tree level.
-    """
-    table = cell_statistics(rows, features, label, max_cells=max_cells)
-    if table is not None:
-        return fit_cells(*_arrays(table, features), n_trees=n_trees, max_depth=max_depth, step=step)
-    return fit_by_levels(rows, features, label, n_trees, max_depth, step)
+    """Fit the ensemble from one aggregation to feature cells; returns [(weight, tree)]."""
+    cells = _arrays(cell_statistics(rows, features, label), features)
+    return fit_cells(*cells, n_trees=n_trees, max_depth=max_depth, step=step)
 
 
 def staged_test_rmse(
@@ -194,17 +161,14 @@ def staged_test_rmse(
     n_trees: int = 5,
     max_depth: int = 3,
     step: float = 0.1,
-    max_cells: int = MAX_CELLS,
-) -> list[tuple[int, float | None]] | None:
+) -> list[tuple[int, float | None]]:
     """Train on rows where `is_test` is false and return the test RMSE after each tree, from one
-    aggregation by (`is_test`, cell); None when the cells exceed `max_cells`.
+    aggregation by (`is_test`, cell).
 
     A test cell's squared error against a constant prediction F is n (var + (mean - F)^2), which
     stays exact without summing squares of large labels.
     """
-    table = cell_statistics(rows, features, label, by=[is_test], max_cells=max_cells)
-    if table is None:
-        return None
+    table = cell_statistics(rows, features, label, by=[is_test])
     test_mask = table.column(is_test).to_numpy(zero_copy_only=False).astype(bool)
     X, n, s = _arrays(table, features)
     mean = table.column("mean").to_numpy(zero_copy_only=False).astype(np.float64)
@@ -229,80 +193,6 @@ def predict_tree(tree: Tree, x) -> float:
     return float(tree[node])
 
 
-def fit_by_levels(
-    rows: DataFrame,
-    features: list[str],
-    label: str,
-    n_trees: int = 5,
-    max_depth: int = 3,
-    step: float = 0.1,
-) -> list[tuple[float, Tree]]:
-    """Fit the ensemble with one aggregation by (node, feature, value) per tree level."""
-    feats = [F.col(f).cast("double") for f in features]
-    base = rows.select(*[c.alias(f) for c, f in zip(feats, features)], F.col(label).cast("double").alias("_y"))
-    base = spread(base).persist(StorageLevel.MEMORY_AND_DISK)
-    cols = [F.col(f) for f in features]
-    trees: list[tuple[float, Tree]] = []
-    try:
-        pred = F.lit(0.0)
-        for m in range(n_trees):
-            weight = 1.0 if m == 0 else step
-            target = F.col("_y") if m == 0 else F.lit(2.0) * (F.col("_y") - pred)
-            data = base.select(*cols, target.alias("_t"))
-            tree: Tree = {}
-            stats: dict[int, tuple[float, int]] = {}
-            frontier = [1]
-            for _depth in range(max_depth):
-                if not frontier:
-                    break
-                node = _node_expr(tree, cols)
-                pairs = F.array(*[F.struct(F.lit(i).alias("f"), c.alias("v")) for i, c in enumerate(cols)])
-                hist_rows = (
-                    data.select(node.alias("_node"), "_t", F.inline(pairs))
-                    .where(F.col("_node").isin(frontier))
-                    .groupBy("_node", "f", "v")
-                    .agg(F.sum("_t").alias("s"), F.count(F.lit(1)).alias("n"))
-                    .limit(MAX_HISTOGRAM + 1)
-                    .collect()
-                )
-                if len(hist_rows) > MAX_HISTOGRAM:
-                    raise ValueError(
-                        f"a tree level needs more than {MAX_HISTOGRAM} (node, feature, value) bins; "
-                        "exact boosting is for coarse features, bin them first"
-                    )
-                hist: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
-                for r in hist_rows:
-                    hist[r["_node"]][r["f"]].append((r["v"], r["s"], r["n"]))
-                next_frontier = []
-                for n in frontier:
-                    per_feature = {f: sorted(vals) for f, vals in hist[n].items()}
-                    if not per_feature:
-                        raise ValueError("boosting needs at least one training row")
-                    first = per_feature[min(per_feature)]
-                    total_s = sum(s for _, s, _ in first)
-                    total_n = sum(c for _, _, c in first)
-                    stats[n] = (total_s, total_n)
-                    best = best_split(per_feature, total_s, total_n)
-                    scale = total_s * total_s / total_n + 1.0
-                    if best is not None and best[0] > 1e-20 * scale:
-                        _, f, thr, left_s, left_n = best
-                        tree[n] = Split(f, thr)
-                        stats[2 * n] = (left_s, left_n)
-                        stats[2 * n + 1] = (total_s - left_s, total_n - left_n)
-                        next_frontier += [2 * n, 2 * n + 1]
-                    else:
-                        tree[n] = total_s / total_n
-                frontier = next_frontier
-            for n in frontier:
-                s, c = stats[n]
-                tree[n] = s / c
-            trees.append((weight, tree))
-            pred = pred + F.lit(weight) * tree_expr(tree, cols)
-    finally:
-        base.unpersist()
-    return trees
-
-
 def binned_rows(episodes: DataFrame) -> DataFrame:
     """The four coarse features and the label of rows that have them all.
 

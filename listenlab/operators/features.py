@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from listenlab.operators.episodes import unpivot_categories
@@ -107,10 +107,6 @@ def feature_pipeline(
     return Pipeline(stages=[indexer, encoder, assembler])
 
 
-# Largest number of (column, value) pairs a vocabulary may bring to the driver.
-MAX_VOCABULARY = 1_000_000
-
-
 @dataclass
 class Vocabulary:
     """Per categorical column, its values most frequent first (ties by value), with the row
@@ -124,35 +120,21 @@ class Vocabulary:
 
 def learn_vocabulary(df: DataFrame, columns: list[str] | None = None, used: Column | None = None) -> Vocabulary:
     """Vocabularies over the rows where `used` holds (all rows by default), plus the number of
-    rows scanned and used, from one aggregation.
+    rows scanned and used, from the one pass of `StringIndexer`'s fit.
 
-    The aggregation is partial + final over (column, value), so what is shuffled and brought to
-    the driver is bounded by the columns' distinct values, as with `StringIndexer`. Values are
-    ordered by used rows descending, then by value in code-point order, `StringIndexer`'s
-    `frequencyDesc` order; NULL is never a label.
+    Values are ordered by used rows descending, then by value; NULL is never a label.
     """
     columns = columns or CATEGORICAL_FEATURES
     flag = F.coalesce(used, F.lit(False)) if used is not None else F.lit(True)
-    long = unpivot_categories(df.select(flag.alias("_used"), *columns), columns, extra=["_used"])
-    counted = (
-        long.groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("all_rows"), F.count_if(F.col("_used")).alias("used_rows"))
-        .limit(MAX_VOCABULARY + 1)
-        .collect()
+    seen = Observation()
+    watched = df.select(flag.alias("_used"), *columns).observe(
+        seen, F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_used")).alias("n_used")
     )
-    if len(counted) > MAX_VOCABULARY:
-        raise ValueError(
-            f"more than {MAX_VOCABULARY} distinct values across {columns}; "
-            "one-hot encoding is for categories, not identifiers"
-        )
-    first = columns[0]
-    n_rows = sum(r["all_rows"] for r in counted if r["column_name"] == first)
-    n_used = sum(r["used_rows"] for r in counted if r["column_name"] == first)
-    labels = []
-    for c in columns:
-        seen = [(r["value"], r["used_rows"]) for r in counted if r["column_name"] == c and r["used_rows"] > 0]
-        labels.append([v for v, _ in sorted(seen, key=lambda p: (-p[1], p[0]))])
-    return Vocabulary(columns, labels, n_rows, n_used)
+    model = fit_indexer(watched.where("_used"), columns)
+    labels = [list(values) for values in model.labelsArray]
+    if not any(labels):  # Spark skips plans that it knows to be empty, and then observes nothing
+        return Vocabulary(columns, labels, df.count(), df.where(flag).count())
+    return Vocabulary(columns, labels, seen.get["n_rows"], seen.get["n_used"])
 
 
 def indexers_from(vocab: Vocabulary, handle_invalid: str = "error") -> list[StringIndexerModel]:

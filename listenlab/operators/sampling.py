@@ -38,13 +38,10 @@ def repartition_persist(df: DataFrame, partitions: int = 8, level: StorageLevel
     return spread
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin `df` over at least `min_partitions` (default: the cluster's parallelism)
-    when it has fewer, so iterative training does not run on a handful of cores.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin `df` over `partitions` (the session's `spark.sql.shuffle.partitions` if None).
 
-    Input that already arrives in enough partitions, as on a cluster, is left untouched.
+    MLlib draws its subsamples by partition, so the count, not the cluster's cores, decides the
+    model: the same setting gives the same layout anywhere.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

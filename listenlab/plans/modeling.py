@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from listenlab.operators import exact_boosting as exact
 from listenlab.operators import features, regression, sampling
 from listenlab.plans._sql import keyed_bucket
-from listenlab.sources.csv_files import read_csv
 from listenlab.sources.tables import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, read_table
 
 log = logging.getLogger(__name__)
@@ -154,14 +153,13 @@ def split_layout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the regression job
 
 
-def regression_job(spark: SparkSession, csv_folder: str, optimized: bool = False) -> DataFrame:
-    """The flagship job on a staged episodes CSV: read with an explicit schema, count, encode,
+def regression_job(spark: SparkSession, episodes: DataFrame, optimized: bool = False) -> DataFrame:
+    """The flagship job on episodes read from CSV: count, encode,
     split 80/20 (seed 123), fit five boosted trees, report held-out RMSE.
 
     The job's JSON record (runtime_sec, mem_used, rmse, optimized) is printed as one line; the returned
     DataFrame is the one-row result.
     """
-    episodes = read_csv(spark, csv_folder)
     outcome = regression.train_evaluate(spark, episodes, optimized=optimized)
     log.info("Loaded %d rows", outcome.result.first()["n_rows"])
     print(outcome.record_json())
@@ -265,14 +263,4 @@ def gbt_staged_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = exact.staged_test_rmse(
         rows.withColumn("is_test", F.col("split") == "test"), exact.BINNED_FEATURES, "y", "is_test"
     )
-    if staged is not None:
-        return spark.createDataFrame(staged, "n_trees int, rmse double")
-    trees = exact.fit(rows.where(F.col("split") == "train"), exact.BINNED_FEATURES, "y")
-    cols = [F.col(f) for f in exact.BINNED_FEATURES]
-    test = rows.where(F.col("split") == "test")
-    errs = [F.avg(F.pow(F.col("y") - exact.ensemble_expr(trees, cols, k), 2)) for k in range(1, len(trees) + 1)]
-    wide = test.agg(*[F.sqrt(e).alias(f"r{k}") for k, e in enumerate(errs, start=1)])
-    stages = F.array(
-        *[F.struct(F.lit(k).alias("n_trees"), F.col(f"r{k}").alias("rmse")) for k in range(1, len(trees) + 1)]
-    )
-    return wide.select(F.inline(stages))
+    return spark.createDataFrame(staged, "n_trees int, rmse double")

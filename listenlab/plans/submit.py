@@ -1,6 +1,6 @@
 """The regression job as a `spark-submit` application.
 
-    spark-submit --py-files listenlab.zip listenlab/plans/submit.py <episodes-csv-folder> [--optimized]
+    spark-submit --py-files listenlab.zip listenlab/plans/submit.py <episodes-csv> [--optimized]
 
 It logs `Loaded N rows`, then prints the job's result as one JSON line with runtime_sec,
 mem_used, rmse and optimized, the line a benchmark runner captures from the console. Only the
@@ -16,14 +16,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from listenlab.operators import regression
-from listenlab.sources.csv_files import read_csv
+from listenlab.sources.csv_files import read_by_name
 
 log = logging.getLogger("listenlab.regression")
 
 
-def run(spark: SparkSession, csv_folder: str, optimized: bool, emit=print) -> dict:
-    """Run the job on a staged CSV folder, emit its JSON record and return it."""
-    episodes = read_csv(spark, csv_folder)
+def run(spark: SparkSession, csv_path: str, optimized: bool, emit=print) -> dict:
+    """Run the job on any CSV file or folder whose header names its nine columns, emit its JSON record and return it."""
+    episodes = read_by_name(spark, csv_path, regression.USED_SCHEMA)
     outcome = regression.train_evaluate(spark, episodes, optimized=optimized)
     log.info("Loaded %d rows", outcome.result.first()["n_rows"])
     emit(outcome.record_json())
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     optimized = "--optimized" in args
     folders = [a for a in args if not a.startswith("--")]
     if len(folders) != 1:
-        print("usage: submit.py <episodes-csv-folder> [--optimized]", file=sys.stderr)
+        print("usage: submit.py <episodes-csv> [--optimized]", file=sys.stderr)
         return 2
     logging.basicConfig(level=logging.INFO, format="%(asctime)s [%(levelname)s] %(message)s")
     spark = SparkSession.builder.appName("PodcastListeningTime").getOrCreate()

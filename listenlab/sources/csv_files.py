@@ -1,14 +1,15 @@
 """The episodes CSV: staging it (the runner's copy step) and reading it back.
 
 A staged folder is a versioned table (`listenlab.sources.versioned`): each staging writes a new
-version folder and then names it in the folder's `_versions` log; readers take the newest. So a
+version folder, and readers take the newest. So a
 restage replaces what readers see without deleting the earlier copy while someone may still be
 reading it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listenlab.sources import versioned
@@ -79,6 +80,27 @@ def read_csv(
     return reader.csv(folder)
 
 
+def read_by_name(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """Some columns of any CSV with a header, found by name, whatever their order and the others.
+
+    Empty text, and numbers that do not parse or are not finite, read as NULL. Quoted text may hold
+    line breaks. Raises ValueError if a column is missing from the header.
+    """
+    raw = spark.read.options(**{**_READ_OPTIONS, "mode": "PERMISSIVE"}).csv(path)
+    missing = [f.name for f in columns if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+    def typed(f: T.StructField) -> Column:
+        text = F.nullif(F.col(f.name), F.lit(""))
+        if isinstance(f.dataType, T.StringType):
+            return text.alias(f.name)
+        number = text.try_cast("double")
+        return F.when(F.abs(number) < float("inf"), number).alias(f.name)
+
+    return raw.select(*[typed(f) for f in columns])
+
+
 def read_staged(spark: SparkSession, dest: str, schema: T.StructType | None = EPISODES) -> DataFrame:
     return read_csv(spark, current_version(spark, dest), schema)
 

@@ -1,51 +1,77 @@
 """Versioned table folders: every write adds a complete new version, readers take the newest.
 
-A version is written with Spark's commit protocol into its own folder, and only afterwards named
-in the table's `_versions` log. So a reader never sees a half-written version, a failed or
-repeated attempt leaves nothing visible, and a reader in the middle of a scan keeps reading the
-version it started with. Nothing is deleted: superseded versions stay until an operator removes
-them.
+A version is written into a folder of its own and then renamed to the next version number. The
+rename fails if another writer took that number first. So a reader never sees a half-written
+version, a failed attempt leaves nothing visible, no version is lost to a concurrent one, and a
+reader in the middle of a scan keeps the version it started with. Superseded versions stay until
+an operator removes them. The table's file system must rename folders atomically, as HDFS does.
 
 Merging a delivery into a table keyed by some columns reads the current version, adds the
 delivery, keeps one row per key and writes the result as the next version: a rerun of the same
 delivery changes nothing, and rows arriving out of order are resolved by an ordering column
-rather than by arrival.
+rather than by arrival. A merge that loses the race for its number starts again from the new version.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listenlab.session import path_exists
 
-_LOG_SCHEMA = "version string, written_at double"
+
+def _newest(spark: SparkSession, root: str) -> int:
+    """Number of the newest version below `root`, 0 when there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(n[2:]) for n in names if n.startswith("v-")), default=0)
+
+
+def _folder(root: str, number: int) -> str:
+    return f"{root}/v-{number:09d}"
+
+
+def _write_attempt(df: DataFrame, root: str, fmt: str = "parquet", options: dict | None = None) -> str:
+    attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
+    df.write.options(**(options or {})).format(fmt).save(attempt)
+    return attempt
+
+
+def _publish(spark: SparkSession, attempt: str, folder: str) -> bool:
+    """Rename `attempt` to `folder`; False if that version exists already."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    source, target = (hadoop.Path(p).getFileSystem(conf).makeQualified(hadoop.Path(p)) for p in (attempt, folder))
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(target.toUri(), conf).rename(source, target, no_options)
+    except Py4JJavaError:
+        if path_exists(spark, folder):
+            return False
+        raise
+    return True
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", options: dict | None = None) -> str:
     """Write `df` as a new version of `table_dir` and make it the current one; returns its folder."""
-    spark = df.sparkSession
-    root = table_dir.rstrip("/")
-    version = f"v-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    folder = f"{root}/{version}"
-    df.write.options(**(options or {})).format(fmt).save(folder)
-    entry = spark.createDataFrame([(version, time.time())], _LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").json(f"{root}/_versions")
-    return folder
+    spark, root = df.sparkSession, table_dir.rstrip("/")
+    attempt = _write_attempt(df, root, fmt, options)
+    while True:
+        folder = _folder(root, _newest(spark, root) + 1)
+        if _publish(spark, attempt, folder):
+            return folder
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest version of `table_dir`, or None when nothing was written yet."""
     root = table_dir.rstrip("/")
-    if not path_exists(spark, f"{root}/_versions"):
-        return None
-    log = spark.read.schema(_LOG_SCHEMA).json(f"{root}/_versions")
-    newest = log.agg(F.max_by("version", F.struct("written_at", "version")).alias("v")).first()["v"]
-    return f"{root}/{newest}" if newest else None
+    number = _newest(spark, root)
+    return _folder(root, number) if number else None
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame:
@@ -65,19 +91,23 @@ def merge_version(
     equal order; with `order` None, the delivered row wins. The choice is one partial + final
     aggregation per key, so a key holding a third of all rows costs one row per map task.
     """
-    spark = new.sparkSession
-    current = read_current(spark, table_dir, new.schema)
+    spark, root = new.sparkSession, table_dir.rstrip("/")
     cols = new.columns
-    both = current.select(*cols, F.lit(0).alias("_from_delivery")).unionByName(
-        new.select(*cols, F.lit(1).alias("_from_delivery"))
-    )
+    delivered = new.select(*cols, F.lit(1).alias("_from_delivery"))
     rank = F.struct(*([F.col(order)] if order else []), F.col("_from_delivery"))
     values = [c for c in cols if c not in keys]
-    merged = both.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_row")).select(
-        *keys, *[F.col(f"_row.{c}").alias(c) for c in values]
-    ).select(*cols)
-    folder = write_version(merged, table_dir)
-    return spark.read.schema(new.schema).parquet(folder)
+    while True:
+        number = _newest(spark, root)
+        both = delivered
+        if number:
+            current = spark.read.schema(new.schema).parquet(_folder(root, number))
+            both = current.select(*cols, F.lit(0).alias("_from_delivery")).unionByName(delivered)
+        merged = both.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_row")).select(
+            *keys, *[F.col(f"_row.{c}").alias(c) for c in values]
+        ).select(*cols)
+        folder = _folder(root, number + 1)
+        if _publish(spark, _write_attempt(merged, root), folder):
+            return spark.read.schema(new.schema).parquet(folder)
 
 
 def append_once(df: DataFrame, table_dir: str, delivery: str) -> None:

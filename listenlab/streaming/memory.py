@@ -25,8 +25,12 @@ def hourly_peaks(snapshots: DataFrame, watermark: str | None = None) -> DataFram
     """Samples and peak used MiB per (host, container, hour) over a snapshot stream.
 
     Without a watermark every late snapshot still updates its hour (state keeps every hour);
-    with one, snapshots older than the watermark are dropped and finished hours leave state.
+    with one, snapshots received later than that after they were taken are dropped however the
+    stream is cut into batches, and so are those behind the watermark; finished hours leave state.
     """
+    if watermark is not None:
+        late = F.col("received_at") > F.col("taken_at") + F.expr(f"INTERVAL {watermark}")
+        snapshots = snapshots.where(~F.coalesce(late, F.lit(False)))
     lines = explode_lines(snapshots)
     ok = lines.where(F.col("container").isNotNull() & F.col("used_mib").isNotNull())
     if watermark is None:
@@ -78,6 +82,6 @@ def stream_container_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_memory_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly peak memory per host and container; snapshots behind a 2-hour event-time
-    watermark are dropped."""
+    """Hourly peak memory per host and container; snapshots that arrive more than two
+    hours late are dropped."""
     return _job(spark, data_dir, WATERMARK)

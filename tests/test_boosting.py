@@ -93,19 +93,6 @@ def test_binned_rows_on_table_match_brute_force(spark):
     assert np.allclose([r["p"] for r in got], want, rtol=1e-9, atol=1e-9)
 
 
-def test_cell_and_level_paths_agree(spark):
-    rnd = random.Random(11)
-    rows = [(i, float(rnd.randint(0, 9)), float(rnd.randint(0, 2)), rnd.gauss(30, 10)) for i in range(500)]
-    df = spark.createDataFrame(rows, "id long, f0 double, f1 double, y double")
-    by_cells = exact.fit(df, ["f0", "f1"], "y")
-    by_levels = exact.fit(df, ["f0", "f1"], "y", max_cells=3)
-    cols = [F.col("f0"), F.col("f1")]
-    out = df.select(
-        exact.ensemble_expr(by_cells, cols).alias("a"), exact.ensemble_expr(by_levels, cols).alias("b")
-    ).collect()
-    assert all(abs(r["a"] - r["b"]) < 1e-9 * max(1.0, abs(r["b"])) for r in out)
-
-
 def test_staged_rmse_matches_row_by_row(spark):
     rnd = random.Random(5)
     rows = [(i, float(rnd.randint(0, 5)), float(rnd.randint(0, 1)), rnd.gauss(50, 15), i % 4 == 0) for i in range(400)]
@@ -118,13 +105,3 @@ def test_staged_rmse_matches_row_by_row(spark):
             (r[3] - sum(w * exact.predict_tree(t, (r[1], r[2])) for w, t in trees[:k])) ** 2 for r in test
         ]
         assert abs(got - (sum(err) / len(err)) ** 0.5) < 1e-9
-
-
-def test_level_histograms_refuse_fine_features(spark, monkeypatch):
-    import pytest
-
-    monkeypatch.setattr(exact, "MAX_HISTOGRAM", 50)
-    rows = [(i, float(i), 0.0, float(i % 7)) for i in range(200)]
-    df = spark.createDataFrame(rows, "id long, f0 double, f1 double, y double")
-    with pytest.raises(ValueError):
-        exact.fit(df, ["f0", "f1"], "y", max_cells=10)

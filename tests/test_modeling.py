@@ -130,15 +130,16 @@ def test_distinct_estimates_within_three_percent(spark):
             assert abs(a - e) <= 0.03 * e
 
 
-def test_vocabulary_refuses_identifiers(spark, monkeypatch):
-    import pytest
+def test_vocabulary_counts_rows_and_orders_values(spark):
+    from pyspark.sql import functions as F
 
     from listenlab.operators import features
 
-    monkeypatch.setattr(features, "MAX_VOCABULARY", 20)
-    df = spark.range(100).selectExpr("id", "CAST(id AS STRING) AS g")
-    with pytest.raises(ValueError):
-        features.learn_vocabulary(df, ["g"])
+    df = spark.createDataFrame([("b", 1), ("a", 1), ("c", 1), ("c", 1), (None, 1), ("z", 0)], "g string, used int")
+    vocab = features.learn_vocabulary(df, ["g"], F.col("used") == 1)
+    assert (vocab.labels, vocab.n_rows, vocab.n_used) == ([["c", "a", "b"]], 6, 5)
+    none = features.learn_vocabulary(df.limit(0), ["g"])
+    assert (none.labels, none.n_rows, none.n_used) == ([[]], 0, 0)
 
 
 def test_held_out_predictions_and_genre_errors_meet_quality_bars(spark):

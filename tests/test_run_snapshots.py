@@ -1,54 +1,13 @@
-"""Forward as-of matching against a brute-force search, with a hot key spanning many days."""
+"""Runs and their next snapshot against a brute-force search, with a hot host spanning many days."""
 
 import datetime
 import random
 
-from listenlab.operators.asof import first_at_or_after
+from listenlab.operators.containers import runs_with_snapshot
 
 T0 = datetime.datetime(2025, 1, 1)
 
 
-def _brute(left, right, strict):
-    out = {}
-    for lid, key, ts in left:
-        best = None
-        for rid, rkey, rts in right:
-            if key is None or rkey != key or ts is None or rts is None:
-                continue
-            if (rts > ts) if strict else (rts >= ts):
-                if best is None or (rts, rid) < best:
-                    best = (rts, rid)
-        out[lid] = best[1] if best else None
-    return out
-
-
-def _run(spark, left, right, strict):
-    ldf = spark.createDataFrame(left, "lid long, key string, ts timestamp_ntz")
-    rdf = spark.createDataFrame(right, "rid long, key string, rts timestamp_ntz")
-    res = first_at_or_after(ldf, rdf, ["key"], "ts", "rts", ["rid"], strict=strict, tiebreak="rid", prefix="m_")
-    rows = res.collect()
-    assert len(rows) == len(left)
-    return {r["lid"]: r["m_rid"] for r in rows}
-
-
-def test_matches_brute_force(spark):
-    rnd = random.Random(3)
-    keys = ["hot"] * 8 + ["a", "b", None]
-    left, right = [], []
-    for i in range(400):
-        ts = T0 + datetime.timedelta(hours=rnd.randint(0, 24 * 20))
-        left.append((i, rnd.choice(keys), ts if i % 50 else None))
-    for j in range(300):
-        ts = T0 + datetime.timedelta(hours=rnd.randint(0, 24 * 20))
-        right.append((j, rnd.choice(keys), ts))
-    # Exact ties on time, and a right row at the same time as a left row.
-    right += [(1000, "hot", left[1][2]), (1001, "hot", left[1][2]), (1002, "a", T0)]
-    for strict in (False, True):
-        got = _run(spark, left, right, strict)
-        want = _brute(left, right, strict)
-        assert got == want
-
-
 def _brute_runs(runs, snaps):
     """Per finished run: (next start, matched snapshot id, has_snapshot), straight from the rule."""
     out = {}
@@ -65,8 +24,6 @@ def _brute_runs(runs, snaps):
 
 
 def test_run_snapshot_match_matches_brute_force(spark):
-    from listenlab.operators.containers import runs_with_snapshot
-
     rnd = random.Random(21)
     hosts = ["hot"] * 6 + ["b", "c"]
     runs, snaps = [], []

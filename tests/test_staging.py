@@ -1,6 +1,7 @@
 """CSV staging round trip and type inference, on rows built here."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from listenlab.session import new_work_dir
@@ -78,3 +79,33 @@ def test_submitted_job_prints_its_record(spark):
     printed = json.loads(lines[0])
     assert printed == record and set(printed) == {"runtime_sec", "mem_used", "rmse", "optimized"}
     assert printed["optimized"] is True and printed["mem_used"].endswith(" MiB") and printed["rmse"] > 0
+
+
+def test_columns_are_found_by_name(spark):
+    import math
+
+    from listenlab.operators.regression import USED_SCHEMA
+    from listenlab.sources.csv_files import read_by_name
+
+    df = spark.createDataFrame(ROWS, EPISODES)
+    mixed = df.selectExpr("'a, b' AS Notes", *reversed(df.columns[1:])).withColumn("Host_Popularity", F.lit(math.nan))
+    folder = stage_csv(mixed, new_work_dir(spark, "test-by-name"))
+    want = df.select(*USED_SCHEMA.names).withColumn("Host_Popularity", F.lit(None).cast("double"))
+    want = want.withColumn("Number_of_Ads", F.col("Number_of_Ads").cast("double"))
+    assert rows_of_spark(read_by_name(spark, folder, USED_SCHEMA)) == rows_of_spark(want)
+    folder = stage_csv(mixed.drop("Genre"), new_work_dir(spark, "test-by-name"))
+    with pytest.raises(ValueError, match="Genre"):
+        read_by_name(spark, folder, USED_SCHEMA)
+
+
+def test_concurrent_merges_keep_every_delivery(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from listenlab.sources.versioned import merge_version, read_current
+
+    table = new_work_dir(spark, "test-merges")
+    deliveries = [spark.range(10 * i, 10 * i + 10).selectExpr("id", f"{i} AS part") for i in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda d: merge_version(d, table, ["id"]), deliveries))
+    rows = read_current(spark, table, deliveries[0].schema).collect()
+    assert sorted((r["id"], r["part"]) for r in rows) == [(i, i // 10) for i in range(40)]

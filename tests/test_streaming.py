@@ -128,6 +128,20 @@ def test_watermark_drops_snapshots_behind_it(spark):
     assert got == [(10, 1), (13, 1), (14, 1)]
 
 
+def test_late_snapshots_are_dropped_in_one_batch(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from listenlab.sources.tables import read_table
+
+    stats = read_table(spark, data_dir("sf0.01"), "container_stats")
+    late = F.col("received_at") > F.col("taken_at") + F.expr("INTERVAL 2 hours")
+    assert stats.where(late).count() > 0
+    want = memory.hourly_peaks(stats.where(~late))
+    got = memory.stream_memory_windows_watermarked(spark, data_dir("sf0.01"))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
 def test_streams_over_empty_tables_give_empty_tables(spark):
     from listenlab.sources.tables import CONTAINER_STATS, RESULT_FILES
 
