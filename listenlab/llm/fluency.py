@@ -22,16 +22,17 @@ PART_BYTES = 16 << 20
 _ANY, _START = np.uint64(0), np.uint64(1)
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number of each word, and the 64-bit keys of the word, of the one before (or the start
-    of the text) and of the pair."""
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word, its text's number and whether it is the first there; and the 64-bit keys of
+    all words, followed by those of their pairs with the word before (or the start of the text)."""
     words = matching_words(texts)
     codes, distinct = words.encoded()
     word = hash_each(distinct)[codes]
-    before = np.append(_START, word[:-1])[: len(word)]
-    before[words.first[:-1][np.diff(words.first) > 0]] = _START
+    opens = np.zeros(len(word), bool)
+    opens[words.first[:-1][np.diff(words.first) > 0]] = True
+    before = np.where(opens, _START, np.roll(word, 1))
     pair = ((before * np.uint64(0x9E3779B97F4A7C15)) ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return words.texts_of(), word, before, pair
+    return words.texts_of(), opens, np.concatenate([word, pair])
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -50,10 +51,10 @@ def _block_counts(parts: int):
 
     def run(block: pa.Table) -> pa.Table:
         texts = block["text"].combine_chunks()
-        _, word, _, pair = _ngrams(texts)
-        keys, counts = np.unique(np.concatenate([word, pair]), return_counts=True)
+        owner, _, ngrams = _ngrams(texts)
+        keys, counts = np.unique(ngrams, return_counts=True)
         keys = np.concatenate([[_ANY, _START], keys])
-        counts = np.concatenate([[len(word), len(texts)], counts])
+        counts = np.concatenate([[len(owner), len(texts)], counts])
         part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         at = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
         spans = list(zip(at[:-1], at[1:], strict=True))
@@ -82,15 +83,13 @@ def _corpus_counts(part: pa.Table) -> pa.Table:
 
 def _block_scores(block: pa.Table, found: pa.Table) -> pa.Table:
     """Number of words and log score of each text of a block, from the counts of its n-grams."""
-    owner, word, before, pair = _ngrams(block["text"].combine_chunks())
+    owner, opens, ngrams = _ngrams(block["text"].combine_chunks())
     counts = np.frombuffer(b"".join(found.sort_by("part")["counts"].to_pylist()), np.int64)
-    keys = np.concatenate([[_ANY, _START], np.unique(np.concatenate([word, pair]))])
-
-    def count(of: np.ndarray) -> np.ndarray:
-        return counts[np.searchsorted(keys, of)]
-
-    pairs = count(pair)
-    share = np.where(pairs >= KNOWN_FROM, pairs / count(before), BACKOFF * count(word) / max(counts[0], 1))
+    words, texts = counts[:2]
+    _, which = np.unique(ngrams, return_inverse=True)
+    word, pair = np.split(counts[2:][which], 2)
+    before = np.where(opens, texts, np.roll(word, 1))
+    share = np.where(pair >= KNOWN_FROM, pair / before, BACKOFF * word / max(words, 1))
     return pa.table({
         "doc_id": block["doc_id"],
         "n_words": pa.array(np.bincount(owner, minlength=len(block))),
