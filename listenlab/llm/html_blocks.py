@@ -14,10 +14,16 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 _HIDDEN = "script|style|template|noscript|textarea|select|svg|math|iframe|object|title"
+#: What follows a tag's name. A quote opens a value only after an equals sign.
+_ATTRIBUTES = (
+    r"(?:[\s/]++|[^\s/>][^\s/>=]*+"
+    r"(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)?+)*+"
+)
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<(?:svg|math)(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+    rf"|<({_HIDDEN})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )

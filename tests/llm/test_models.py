@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from listenlab.llm import language, main_text, quality
+from listenlab.llm.html_blocks import blocks_of
 
 ODD = [(1, None), (2, ""), (3, "12 %% !"), (4, "the and of " * 20_000)]
 
@@ -69,3 +70,14 @@ def test_main_text_of_pages(spark):
     assert found[-1].n_chars == len(found[-1].text) and found[-2].text == found[-3].text == ""
     for row in given.where("html IS NOT NULL").limit(50).collect():
         assert found[row.page_id].text and "©" not in found[row.page_id].text
+
+
+def test_text_after_icons_and_stray_quotes_is_kept():
+    # Markup made up for the test.
+    for odd in [
+        "<svg-icon></svg-icon>", "<object-view name='x'></object-view>", "<svg/>", '<svg width="5" />', "<math/>",
+        "<a title=Don't></a>", '<b title="5" wide"></b>', "<a href=/?q='x></a>", '<i title="open></i>',
+        "<svg><text>no</text></svg>", '<script src="a"/>no</script>', '<img alt="no > no">', "<img alt = 'no > no'>",
+    ]:
+        page = f"<p>Before {odd}after</p><p>It's last.</p>"
+        assert " ".join(b.text for b in blocks_of(page)) == "Before after It's last.", odd
