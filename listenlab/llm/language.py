@@ -46,6 +46,11 @@ def trigram_bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (code * np.uint32(2654435761)) >> np.uint32(32 - 13), offsets
 
 
+def has_letter(texts: pa.Array) -> np.ndarray:
+    """Which texts have a letter of any script; null has none."""
+    return pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+
+
 @dataclass
 class Machines:
     """One-versus-one linear support vector machines over the share of each bin in a text."""
@@ -96,6 +101,10 @@ class LanguageModel:
     families: Machines
     languages: list[Machines]
 
+    def knows_any(self) -> bool:
+        """Whether a language was learned; `und` is none."""
+        return any(name != UNDETERMINED for machines in self.languages for name in machines.names)
+
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Language and score (0 to 1) of each text; `und` and 0 for null and for no letters."""
         bins, offsets = trigram_bins(texts)
@@ -106,7 +115,7 @@ class LanguageModel:
             mine = family == k
             found[mine] = np.array(machines.names, object)[language[mine]]
             score[mine] *= support[mine]
-        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        lettered = has_letter(texts)
         return np.where(lettered, found, UNDETERMINED), np.where(lettered & (found != UNDETERMINED), score, 0.0)
 
 
@@ -164,11 +173,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of `docs`, all columns, whose language can be told."""
+    """The rows of `docs`, all columns, whose language can be told.
+
+    A model that learned no language cannot tell any apart; then every text with a letter stays.
+    """
+    knows_any = model.knows_any()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            yield batch.filter(pa.array(model.predict(batch["text"])[0] != UNDETERMINED))
+            texts = batch["text"]
+            yield batch.filter(pa.array(model.predict(texts)[0] != UNDETERMINED if knows_any else has_letter(texts)))
 
     return docs.mapInArrow(run, docs.schema)
 

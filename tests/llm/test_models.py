@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from listenlab.llm import language, main_text, quality
 from listenlab.llm.html_blocks import blocks_of
 
@@ -49,6 +50,13 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_language_stage_keeps_unlabelled_documents(spark):
+    docs = spark.createDataFrame(ODD, "doc_id long, text string")
+    for lang in (None, "und"):
+        unlabelled = docs.withColumn("lang", F.lit(lang).cast("string"))
+        assert [r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, _folder()).collect()] == [4]
+
+
 # A page made up for the test.
 PAGE = """<html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body>
 <header class="site-header"><a href="/">Home page</a></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav>
