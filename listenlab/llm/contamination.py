@@ -69,8 +69,8 @@ def find_items(
     in it; words are compared in lower case, letters and digits only. The search compares MinHash
     sketches of the items, partitioned by size: an item of up to n shingles (n a power of two)
     keeps its smallest hashes, more than a share 1 - `containment` of n of them. A document that
-    holds the item cannot miss them all, so no item escapes. Pairs that share a sketch hash are
-    then checked on the texts of all shingles.
+    holds the item cannot miss them all, so no item escapes. Only pairs that share a sketch hash
+    are then checked, on the texts of all shingles.
 
     A text with fewer words than a shingle has the whole sequence as its only shingle; a text
     without words has none and matches nothing. Items without item_id are left out. Rows with the
@@ -87,16 +87,24 @@ def find_items(
         .drop("place", "size")
         .checkpoint()
     )
-    hits = _shingles(docs, "doc_id", shingle_words, _filter(item_shingles)).distinct()
+    hits = _shingles(docs, "doc_id", shingle_words, _filter(item_shingles)).distinct().checkpoint()
+    pairs = candidates(hits, item_shingles).join(item_shingles.select("item_id", "shingle", "n"), "item_id")
+    held = hits.select(F.col("doc_id").alias("holder"), F.col("shingle").alias("held"))
     return (
-        hits.join(item_shingles.drop("hash"), "shingle")
+        pairs.join(held, (F.col("shingle") == F.col("held")) & F.col("doc_id").eqNullSafe(F.col("holder")))
         .groupBy("doc_id", "item_id", "n")
-        .agg(F.count("*").alias("shared"), F.max("in_sketch").alias("candidate"))
-        .where(F.col("candidate") & (F.col("shared") >= F.lit(containment) * F.col("n") - 1e-9))
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= F.lit(containment) * F.col("n") - 1e-9)
         .select("doc_id", "item_id", "shared", (F.col("shared") / F.col("n")).alias("containment"))
     )
 
 
+def candidates(hits: DataFrame, item_shingles: DataFrame) -> DataFrame:
+    """Distinct (doc_id, item_id) of documents that have a hash of the item's sketch."""
+    sketches = item_shingles.where("in_sketch").select("item_id", "hash")
+    return hits.select("doc_id", "hash").join(sketches, "hash").select("doc_id", "item_id").distinct()
+
+
 def without_items(
     docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS, containment: float = CONTAINMENT
 ) -> DataFrame:

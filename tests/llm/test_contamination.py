@@ -1,6 +1,6 @@
 """Benchmark items inside documents, on small made-up texts."""
 
-from listenlab.llm.contamination import find_items, without_items
+from listenlab.llm.contamination import candidates, find_items, without_items
 
 ITEM = "The quick brown fox jumps over the lazy dog while seven wizards quietly boil a pot of green tea today"
 FILLER = " ".join(f"filler{k}" for k in range(20_000))
@@ -23,3 +23,10 @@ def test_items_are_found_by_exact_containment(spark):
     assert clean.columns == docs.columns
     assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6]
     assert find_items(docs, items.limit(0)).count() == 0 == find_items(docs.limit(0), items).count()
+
+
+def test_only_pairs_that_share_a_sketch_hash_are_candidates(spark):
+    items = spark.createDataFrame([(1, 5, True), (1, 6, False), (2, 6, True)], "item_id long, hash long, in_sketch boolean")
+    hits = spark.createDataFrame([(7, 5), (7, 5), (8, 6), (None, 5), (9, 4)], "doc_id long, hash long")
+    found = {tuple(r) for r in candidates(hits, items).collect()}
+    assert found == {(7, 1), (8, 2), (None, 1)}
