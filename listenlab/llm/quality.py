@@ -14,10 +14,11 @@ from xxhash import xxh64_intdigest
 
 from listenlab.llm.descent import minimise
 from listenlab.llm.words import by_bytes, hash_each, matching_words, ngram_hashes, text_bytes
+from listenlab.session import ensure_checkpoint_dir
 from listenlab.sources.tables import read_table
 
 #: The model is fitted on at most this many rated documents, those with the smallest hashed ids.
-MAX_RATED = 6_000
+MAX_RATED = 10_000
 #: A feature carries weight if the mean grade of the rated documents that have it is this many
 #: standard errors below the mean of all, which chance alone hardly brings about. Only faults count:
 #: no number of good words in a long text makes up for one.
@@ -106,8 +107,10 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED)
     """Fit the model on `ratings` (doc_id, grade from 0) of `docs`.
 
     Of several ratings of a document the lowest counts; null ids and grades are left out. Without
-    ratings, or with one grade only, every text gets the best grade with probability 1.
+    ratings, or with one grade only, every text gets the best grade with probability 1. Only the
+    features that carry weight are gathered.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     rated = (
         ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL")
         .groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
@@ -127,22 +130,28 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED)
         .join(F.broadcast(rated), "doc_id")  # at most max_rated rows of two numbers
         .select("text", "grade")
         .mapInArrow(run, "grade int, features array<long>")
-        .toArrow()
-        .combine_chunks()
+        .checkpoint()
     )
-    grades = rows["grade"].to_numpy().astype(np.int64)
-    if len(np.unique(grades)) < 2:
+    sizes = {r["grade"]: r["count"] for r in rows.groupBy("grade").count().collect()}
+    if len(sizes) < 2:
         return GradeModel(np.empty(0, np.uint64), np.empty(0), np.array([-np.inf]))
-    lists = rows["features"]
+    features = telling_features(rows, sizes)
+
+    def keep_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["features"]
+            hashes = pc.list_flatten(lists).to_numpy().view(np.uint64)
+            held = _among(hashes, features)
+            ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+            at = np.concatenate([[0], np.cumsum(held)])[np.concatenate([[0], ends])].astype(np.int32)
+            codes = np.searchsorted(features, hashes[held]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["grade"], pa.ListArray.from_arrays(pa.array(at), pa.array(codes))], ["grade", "codes"])
+
+    table = rows.mapInArrow(keep_telling, "grade int, codes array<int>").toArrow().combine_chunks()
+    grades, lists = table["grade"].to_numpy().astype(np.int64), table["codes"]
     owner = np.repeat(np.arange(len(grades)), pc.list_value_length(lists).to_numpy())
-    features, codes, counts = np.unique(
-        pc.list_flatten(lists).to_numpy().view(np.uint64), return_inverse=True, return_counts=True
-    )
-    off = np.bincount(codes, (grades - grades.mean())[owner], len(features))
-    telling = -off >= MIN_DEVIATION * grades.std() * np.sqrt(counts)
-    keep = telling[codes]
-    owner, codes = owner[keep], (np.cumsum(telling) - 1)[codes[keep]]
-    features, n, levels = features[telling], len(grades), int(grades.max())
+    codes = pc.list_flatten(lists).to_numpy()
+    n, levels = len(grades), int(grades.max())
     above = (grades[:, None] > np.arange(levels)).astype(float)
 
     def gradient(at: np.ndarray) -> np.ndarray:
@@ -157,6 +166,20 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED)
     return GradeModel(features, found[: len(features)], np.sort(found[len(features) :]))
 
 
+def telling_features(rows: DataFrame, sizes: dict[int, int]) -> np.ndarray:
+    """The features, ascending, whose documents among `rows` (grade, features) are graded
+    MIN_DEVIATION standard errors below the mean; `sizes` has the number of rows of each grade."""
+    grades = np.repeat(list(sizes), list(sizes.values()))
+    off = F.lit(float(grades.mean())) * F.col("n") - F.col("total")
+    found = (
+        rows.select("grade", F.explode("features").alias("feature"))
+        .groupBy("feature").agg(F.count("*").alias("n"), F.sum("grade").alias("total"))
+        .where(off >= F.lit(MIN_DEVIATION * float(grades.std())) * F.sqrt("n"))
+        .select("feature").toArrow()
+    )
+    return np.sort(found["feature"].to_numpy().view(np.uint64))
+
+
 def grade(docs: DataFrame, model: GradeModel) -> DataFrame:
     """(doc_id, expected_grade, top_probability, selected) for every row of `docs`.
 

@@ -26,6 +26,13 @@ def test_quality_model_on_documents_it_has_not_seen(spark):
     assert quality.select(odd.limit(0), model).count() == 0
 
 
+def test_features_that_carry_weight_are_found_by_their_grades(spark):
+    # Feature 7 is in poor documents only, -9 in all, and 5 in too few to tell.
+    rows = [(0, [7, -9])] * 40 + [(2, [-9])] * 59 + [(0, [5, -9])]
+    rows = spark.createDataFrame(rows, "grade int, features array<long>")
+    assert quality.telling_features(rows, {0: 41, 2: 59}).tolist() == [7]
+
+
 def test_without_ratings_every_text_is_selected(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string")
     model = quality.fit_grades(docs, spark.createDataFrame([], "doc_id long, grade int"))
