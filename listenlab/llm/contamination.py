@@ -19,14 +19,15 @@ CONTAINMENT = 0.8
 FILTER_BITS = 1 << 24
 
 
-def _shingles(texts: DataFrame, key: str, size: int, bits: np.ndarray | None = None) -> DataFrame:
-    """Distinct (key, shingle, hash) of every text, or only those whose hash is in the filter."""
+def _shingles(texts: DataFrame, key: str, sizes: list[int], bits: np.ndarray | None = None) -> DataFrame:
+    """Distinct (key, shingle, hash) of every text for each size, or only those whose hash is in the
+    filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             words = matching_words(batch["text"])
-            begin, end, owner = words.shingles(size)
-            hashes = ngram_hashes(words.hashes(), begin, end, size)
+            begin, end, owner = map(np.concatenate, zip(*(words.shingles(size) for size in sizes), strict=True))
+            hashes = ngram_hashes(words.hashes(), begin, end, max(sizes))
             if bits is not None:
                 at = hashes & np.uint64(FILTER_BITS - 1)
                 hit = np.flatnonzero(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
@@ -72,13 +73,13 @@ def find_items(
     holds the item cannot miss them all, so no item escapes. Only pairs that share a sketch hash
     are then checked, on the texts of all shingles.
 
-    A text with fewer words than a shingle has the whole sequence as its only shingle; a text
-    without words has none and matches nothing. Items without item_id are left out. Rows with the
+    An item with fewer words than a shingle has the whole sequence as its only shingle, and is found
+    wherever a document has these words in a row. A text without words matches nothing. Items without item_id are left out. Rows with the
     same id count as one text. Empty tables give an empty result. Only the ids and texts are read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     by_item = Window.partitionBy("item_id")
-    item_shingles = _shingles(items.where("item_id IS NOT NULL"), "item_id", shingle_words).distinct()
+    item_shingles = _shingles(items.where("item_id IS NOT NULL"), "item_id", [shingle_words]).distinct()
     item_shingles = (
         item_shingles.withColumn("n", F.count("*").over(by_item))
         .withColumn("place", F.row_number().over(by_item.orderBy("hash", "shingle")))
@@ -87,7 +88,9 @@ def find_items(
         .drop("place", "size")
         .checkpoint()
     )
-    hits = _shingles(docs, "doc_id", shingle_words, _filter(item_shingles)).distinct().checkpoint()
+    length = F.size(F.split("shingle", " "))
+    short = [r[0] for r in item_shingles.select(length).where(length < shingle_words).distinct().collect()]
+    hits = _shingles(docs, "doc_id", [shingle_words, *short], _filter(item_shingles)).distinct().checkpoint()
     pairs = candidates(hits, item_shingles).join(item_shingles.select("item_id", "shingle", "n"), "item_id")
     held = hits.select(F.col("doc_id").alias("holder"), F.col("shingle").alias("held"))
     return (

@@ -30,3 +30,10 @@ def test_only_pairs_that_share_a_sketch_hash_are_candidates(spark):
     hits = spark.createDataFrame([(7, 5), (7, 5), (8, 6), (None, 5), (9, 4)], "doc_id long, hash long")
     found = {tuple(r) for r in candidates(hits, items).collect()}
     assert found == {(7, 1), (8, 2), (None, 1)}
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    docs = [(1, f"{FILLER} Green, tea! {FILLER}"), (2, "tea green"), (3, "green tea"), (4, "greens tea"), (5, "so it is so")]
+    items = spark.createDataFrame([(1, "green tea"), (2, "is"), (3, "it is so now")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert found == {(1, 1), (3, 1), (5, 2)}
