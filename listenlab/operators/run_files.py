@@ -6,37 +6,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlab.functions.quantities import to_mib
-from listenlab.functions.records import parse_record, record_problem
+from listenlab.functions.records import RECORD_KEYS, parse_record, record_problem
 from listenlab.functions.text import strip_ws
 
 SCAN_COLUMNS = ["path", "modified_at", "host", "file_name", "cluster", "optimized", "runtime_sec", "mem_used", "record_ts", "rmse"]
 
 
-def versions(result_files: DataFrame) -> DataFrame:
-    """One row per (path, modified_at); repeated listings of a version are identical copies."""
-    return result_files.dropDuplicates(["path", "modified_at"])
+def record_fields(files: DataFrame) -> DataFrame:
+    """The table without `body`, with its file's host and name and the record's typed fields.
+
+    A body that is no JSON object leaves the fields null.
+    """
+    others = [c for c in files.columns if c != "body"]
+    return files.select(*others, parse_record(F.col("body")).alias("r")).select(
+        *others,
+        F.substring_index("path", "/", 1).alias("host"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        *[F.col(f"r.{c}").alias(c) for c in ("cluster", "optimized", "runtime_sec", "mem_used", "record_ts", "rmse")],
+    )
 
 
 def parse_versions(files: DataFrame) -> DataFrame:
     """Typed fields of each listed version whose body is one JSON object; others dropped."""
-    parsed = files.select("path", "modified_at", parse_record(F.col("body")).alias("r"))
-    return parsed.where(F.col("r").isNotNull()).select(
-        "path",
-        "modified_at",
-        F.substring_index("path", "/", 1).alias("host"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("r.cluster").alias("cluster"),
-        F.col("r.optimized").alias("optimized"),
-        F.col("r.runtime_sec").alias("runtime_sec"),
-        F.col("r.mem_used").alias("mem_used"),
-        F.col("r.record_ts").alias("record_ts"),
-        F.col("r.rmse").alias("rmse"),
+    return record_fields(files.where(parse_record(F.col("body")).isNotNull()))
+
+
+def landed_runs(files: DataFrame) -> DataFrame:
+    """Typed fields of every file of (path, body), with its `problem` if it is no sound record."""
+    return record_fields(files.withColumn("problem", record_problem(F.col("body")))).select(
+        *[c for c in SCAN_COLUMNS if c != "modified_at"], "problem"
     )
 
 
 def scan(result_files: DataFrame) -> DataFrame:
-    """Every distinct version that parses, as the dashboard's typed run table."""
-    return parse_versions(versions(result_files))
+    """Every distinct version that parses, as the dashboard's typed run table.
+
+    A version listed twice has the same body, so repeats go after the parsing, when rows are narrow.
+    """
+    return parse_versions(result_files).dropDuplicates(["path", "modified_at"])
 
 
 def problems(files: DataFrame) -> DataFrame:
@@ -47,7 +54,8 @@ def problems(files: DataFrame) -> DataFrame:
 
 
 def errors(result_files: DataFrame) -> DataFrame:
-    return problems(versions(result_files))
+    """Distinct versions with a problem."""
+    return problems(result_files).dropDuplicates(["path", "modified_at"])
 
 
 def latest(result_files: DataFrame) -> DataFrame:
@@ -209,14 +217,9 @@ def host_dashboard(metric_rows: DataFrame) -> DataFrame:
 
 
 def record_body(records: DataFrame) -> DataFrame:
-    """Adds `body`, the record's JSON text with the keys the runner writes, in its order:
-    cluster, optimized, runtime_sec, mem_used, timestamp. Null fields are written as null, so
-    a body always carries every key."""
-    fields = F.struct("cluster", "optimized", "runtime_sec", "mem_used", "timestamp")
-    return records.withColumn("body", F.to_json(fields, {"ignoreNullFields": "false"}))
-
-
-ERROR_SCHEMA = "path string, modified_at timestamp_ntz, reason string"
+    """Adds `body`, the record's JSON text with the keys the runner writes, in its order. Null fields
+    are written as null, so a body always carries every key."""
+    return records.withColumn("body", F.to_json(F.struct(*RECORD_KEYS), {"ignoreNullFields": "false"}))
 
 
 def ingest_listing(files: DataFrame, runs_dir: str, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -227,9 +230,8 @@ def ingest_listing(files: DataFrame, runs_dir: str, quarantine_dir: str) -> tupl
     """
     from listenlab.sources.versioned import merge_version
 
-    listed = versions(files)
-    runs = merge_version(parse_versions(listed), runs_dir, ["path", "modified_at"])
-    bad = merge_version(problems(listed), quarantine_dir, ["path", "modified_at"])
+    runs = merge_version(parse_versions(files), runs_dir, ["path", "modified_at"])
+    bad = merge_version(problems(files), quarantine_dir, ["path", "modified_at"])
     return runs, bad
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlab.operators import category_typos as typos
 from listenlab.operators import episodes as ops
 from listenlab.operators import profiling
 from listenlab.plans._sql import normalized, trim_ws
@@ -246,3 +247,15 @@ def podcast_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct(podcast_key(F.col("Podcast_Name")), rsd=0.005).alias("distinct_podcasts"),
         F.approx_count_distinct("Episode_Title", rsd=0.005).alias("distinct_titles"),
     )
+
+
+def repair_categories(episodes: DataFrame, repaired_dir: str) -> DataFrame:
+    """Misspelt categories and podcast names with their corrections (column_name, value, correction, rows).
+
+    The episodes are written to `repaired_dir` with their spelling in its usual form and every misspelt
+    value replaced.
+    """
+    rows = typos.normalize_spelling(episodes)
+    corrections = typos.misspelt_values(rows).checkpoint()
+    typos.corrected(rows, corrections).select(*episodes.columns).write.parquet(repaired_dir)
+    return corrections

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.operators import exact_boosting as exact
-from listenlab.operators import features, regression, sampling
+from listenlab.operators import episodes as curation
+from listenlab.operators import features, model_use, regression, sampling
+from listenlab.operators.effects import listening_effects as fitted_effects
 from listenlab.plans._sql import keyed_bucket
+from listenlab.session import new_work_dir
 from listenlab.sources.tables import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, read_table
 
 log = logging.getLogger(__name__)
@@ -246,6 +249,36 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, feature string, source_column string, importance double")
 
 
+# ---------------------------------------------------------------- the model in use
+
+
+def predict_unlabelled(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted listening time of every episode that has none.
+
+    The model is trained on all labelled episodes, saved with its encoding in `model_dir` (in the
+    shared area by default), and loaded again to predict.
+    """
+    model_dir = model_dir or new_work_dir(spark, "regression-model")
+    episodes = _episodes(spark, data_dir)
+    model_use.fit_pipeline(episodes).write().save(model_dir)
+    return model_use.predict_unlabelled(episodes, model_dir)
+
+
+def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of tree depths 3 and 5 with 5 and 20 trees, and the best one's test error."""
+    return model_use.select_model(_episodes(spark, data_dir))
+
+
+def predict_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for held-out episodes, each with a range that is right in nine of ten cases."""
+    return model_use.predict_ranges(_episodes(spark, data_dir))
+
+
+def listening_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of listening that each attribute of clean episodes adds, with standard errors."""
+    return fitted_effects(curation.clean(_episodes(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- exact boosting
 
 

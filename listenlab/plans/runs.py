@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenlab.operators import containers, run_files, submissions
+from listenlab.operators import containers, run_files, runtimes, submissions
 from listenlab.plans._sql import to_mib, trim_ws
 from listenlab.session import new_work_dir
 from listenlab.sources.run_records import read_landed_files, write_run_records
@@ -140,6 +140,27 @@ def run_files_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_FILES_LATEST_SQL = _LATEST
 
 
+def landed_files_scan(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The typed run table of a results folder: one row per record file, sound or not.
+
+    Files that are no sound record are also written with their problem to a quarantine table, in the
+    shared area by default.
+    """
+    work = new_work_dir(spark, "landed-files")
+    run_files.landed_runs(read_landed_files(spark, folder)).write.parquet(f"{work}/runs")
+    files = spark.read.parquet(f"{work}/runs")
+    files.where("problem IS NOT NULL").select("path", "problem").write.parquet(quarantine_dir or f"{work}/quarantine")
+    return files
+
+
+LANDED_FILES_SQL = (
+    f"SELECT l.path, split_part(l.path, '/', 1) AS host, regexp_extract(l.path, '[^/]*$') AS file_name, s.cluster, s.optimized, "
+    f"s.runtime_sec, s.mem_used, s.record_ts, s.rmse, {_REASON} AS problem "
+    f"FROM ({_LATEST}) l LEFT JOIN ({_SCAN.format(src='(' + _LATEST + ')')}) s USING (path) "
+    "WHERE regexp_full_match(l.path, '[^/]+/results/metrics_[^/]*[.]json')"
+)
+
+
 def run_metrics_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's normalised run table over current records."""
     latest = run_files.latest(_t(spark, data_dir, "result_files"))
@@ -306,6 +327,16 @@ SPEEDUP_PER_SESSION_SQL = (
 )
 
 
+def speedup_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speedup per cluster with a 95 % interval, apart for sessions that ignored the optimising flag."""
+    return runtimes.speedup_interval(speedup_per_session(spark, data_dir))
+
+
+def runtime_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady runtime in the history of each cluster and variant."""
+    return runtimes.steady_periods(runtimes.run_times(_t(spark, data_dir, "job_submissions")))
+
+
 def order_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wall time by position within the session."""
     return submissions.order_effect(_t(spark, data_dir, "job_submissions"))

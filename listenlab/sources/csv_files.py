@@ -80,13 +80,24 @@ def read_csv(
     return reader.csv(folder)
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether quoted text goes on over a line break anywhere: then a line has an odd number of quotes.
+
+    Such files must be read whole, each by one task. The lines themselves are read in parallel.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_by_name(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
     """Some columns of any CSV with a header, found by name, whatever their order and the others.
 
     Empty text, and numbers that do not parse or are not finite, read as NULL. Quoted text may hold
-    line breaks. Raises ValueError if a column is missing from the header.
+    line breaks; files without any are read in many tasks. Raises ValueError if a column is missing
+    from the header.
     """
-    raw = spark.read.options(**{**_READ_OPTIONS, "mode": "PERMISSIVE"}).csv(path)
+    options = {**_READ_OPTIONS, "mode": "PERMISSIVE", "multiLine": str(has_broken_lines(spark, path)).lower()}
+    raw = spark.read.options(**options).csv(path)
     missing = [f.name for f in columns if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")

@@ -34,15 +34,17 @@ def ingest(
     Repeated listings of a version are dropped with streaming de-duplication on
     (path, modified_at); each output keeps its own checkpoint.
     """
-    versions = source.dropDuplicates(["path", "modified_at"])
+    version = ["path", "modified_at"]
     runs_w = (
-        run_files.parse_versions(versions)
+        run_files.parse_versions(source)
+        .dropDuplicates(version)
         .writeStream.format("parquet")
         .option("path", runs_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/runs")
     )
     bad_w = (
-        run_files.problems(versions)
+        run_files.problems(source)
+        .dropDuplicates(version)
         .writeStream.format("parquet")
         .option("path", quarantine_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")

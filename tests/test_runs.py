@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from listenlab.operators import run_files
+from listenlab.plans import runs
 
 T = datetime.datetime
 
@@ -85,12 +86,18 @@ def test_landed_record_files_give_published_speedups(spark, tmp_path):
     from listenlab.sources.run_records import read_landed_files
 
     root = str(tmp_path / "landing")
-    _land_files(root, GOLDEN + [("h/results/notes.txt", "not a record"), ("g/results/metrics_a+b c.json", " \n")])
+    odd = {"g/results/metrics_a+b c.json": " \n", "g/results/metrics_%20.json": "", "g/results/metrics_x.json": "{"}
+    ignored = [("h/results/notes.txt", "not a record"), ("metrics_y.json", "{}"), ("h/results/old/metrics_z.json", "{}")]
+    _land_files(root, GOLDEN + list(odd.items()) + ignored)
     files = read_landed_files(spark, root)
     paths = sorted(r["path"] for r in files.collect())
-    assert paths == sorted([p for p, _ in GOLDEN] + ["g/results/metrics_a+b c.json"])
-    assert [r["reason"] for r in run_files.errors(files).collect()] == ["empty"]
-    metrics = run_files.metrics(run_files.latest(files))
+    assert paths == sorted([p for p, _ in GOLDEN] + list(odd))
+    quarantine = str(tmp_path / "quarantine")
+    found = runs.landed_files_scan(spark, root, quarantine)
+    assert sorted(r.path for r in found.collect()) == paths
+    bad = {r.path: r.problem for r in spark.read.parquet(quarantine).collect()}
+    assert bad == dict(zip(odd, ["empty", "empty", "malformed"], strict=True))
+    metrics = run_files.metrics(files)
     sp = {r["nodes"]: r["speedup"] for r in run_files.speedup(run_files.first_runtime(metrics)).collect()}
     assert round(sp["1 Node"], 6) == 5.672941 and round(sp["3 Nodes"], 6) == 1.539230
     empty = str(tmp_path / "empty")
