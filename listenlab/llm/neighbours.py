@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from listenlab.sources.tables import read_table
 
 TREES = 32
-#: A search gathers at least this share of a block's rows, counted by tree. Vectors without much structure need
-#: many: at 64 independent dimensions, half as many rows would miss over a tenth of the
-#: nearest ones.
-CANDIDATES = 0.7
+#: A search gathers at least this share of a block's rows, where a row counts once for each tree that
+#: finds it. Vectors without much structure need many: at 64 independent dimensions, half as many rows
+#: would miss up to a tenth of the nearest ones.
+CANDIDATES = 1.5
 ROWS_PER_BLOCK = 5_000
-QUERIES_PER_BLOCK = 5_000
+QUERIES_PER_BLOCK = 50_000
 _BITS = 64
 
 
@@ -102,7 +102,8 @@ def nearest(
             ids, points = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
             wanted = np.stack(asked["vector"].to_numpy())
             forest = PrefixForest(points, trees)
-            found = forest.candidates(wanted, math.ceil(candidates * len(points)))
+            # Small blocks need more than their share: all trees may find the same rows, the query's own too.
+            found = forest.candidates(wanted, max(math.ceil(candidates * len(points)), trees * (k + 1)))
             for own, vector, near in zip(asked["vec_id"], wanted, found, strict=True):
                 near = near[ids[near] != own]
                 rough = points[near] @ vector

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from listenlab.llm.fluency import BACKOFF, score
 from listenlab.llm.neighbours import nearest
@@ -34,6 +35,21 @@ def test_neighbours_recall_order_and_odd_vectors(spark):
     assert nearest(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("rows", [2, 30, 500, 5000])
+def test_neighbours_of_structureless_vectors_at_every_size(spark, rows):
+    vectors = np.random.default_rng(rows).standard_normal((rows, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = range(0, rows, max(1, rows // 100))
+    found = defaultdict(set)
+    for r in nearest(table, table.where(F.col("vec_id").isin(list(asked)))).collect():
+        found[r.query_id].add(r.vec_id)
+    due = min(20, rows - 1)
+    assert set(found) == set(asked) and all(len(f) == due for f in found.values())
+    best = {q: set(np.argsort(-np.where(np.arange(rows) == q, -np.inf, vectors @ vectors[q]))[:due].tolist()) for q in asked}
+    assert sum(len(best[q] & found[q]) for q in asked) / due / len(best) >= 0.95
+
+
 def test_scores_match_counted_pairs(spark):
     texts = {1: "The cat, the dog.", 2: "the cat sat", 3: None, 4: "", 5: "unseen words here", 6: "the cat " * 5000}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 AS n", "2 AS word")
