@@ -12,7 +12,7 @@ import numpy as np
 from listenlab.llm.descent import minimise
 from listenlab.llm.html_blocks import Block
 
-_PATH_BINS, _WORD_BINS, _FORM, _HIDDEN = 160, 32, 5, 12
+_PATH_BINS, _WORD_BINS, _FORM, _HIDDEN = 256, 32, 7, 12
 _INPUTS = _PATH_BINS + _WORD_BINS + _FORM
 
 #: Elements that hold an article, and words that name its parts in classes and ids.
@@ -32,6 +32,8 @@ AROUND_NAMES = [
     "comments", "comment", "comment list", "comment body", "replies", "reply", "respond", "discussion", "disqus",
     "toolbar", "skip", "print", "author box", "site header", "site footer", "page header",
 ]
+#: Other words of classes and ids, many of them made up by programs, say nothing about a block.
+_TELLING = {word for name in MAIN_NAMES + AROUND_NAMES for word in name.split()}
 
 
 def _bin(word: str, bins: int) -> int:
@@ -39,19 +41,22 @@ def _bin(word: str, bins: int) -> int:
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
-    """A row for each block: its hashed tag path, its hashed words, and its form."""
+    """A row for each block: its hashed tag path, its hashed words, its form, and whether the blocks
+    before and after it stand in the same elements."""
     out = np.zeros((len(blocks), _INPUTS), np.float32)
-    for row, block in zip(out, blocks, strict=True):
+    paths = [None, *(block.path for block in blocks), None]
+    for k, (row, block) in enumerate(zip(out, blocks, strict=True), 1):
         for names in block.path:
-            for word in names.split():
+            tag, *words = names.split()
+            for word in [tag, *_TELLING.intersection(words)]:
                 row[_bin(word, _PATH_BINS)] = 1
         for name in block.path[-1:]:
             row[_bin("in " + name.split()[0], _PATH_BINS)] = 1
         words = block.text.split()
         for word in words:
-            row[_PATH_BINS + _bin(word, _WORD_BINS)] += 1 / len(words)
+            row[_PATH_BINS + _bin(word, _WORD_BINS)] += 0.2 / len(words)  # words tell less than tags
         ends = block.text[-1] in ".!?…\"'»”"
-        row[-_FORM:] = [math.log1p(len(words)) / 5, block.linked, ends, block.text.count(",") / len(words), 1]
+        row[-_FORM:] = [math.log1p(len(words)) / 5, block.linked, ends, block.text.count(",") / len(words), block.path == paths[k - 1], block.path == paths[k + 1], 1]
     return out
 
 
@@ -159,42 +164,69 @@ def _stacked(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def example_page(chance: random.Random, passages: list[str]) -> tuple[list[Block], list[bool]]:
-    """A page with known labels: passages laid out as an article with menus, notices and comments."""
-    outer = tuple(["html", "body"] + [chance.choice(["div", "div page", "div container", "div wrapper"])] * chance.randrange(3))
+    """A page with known labels: passages laid out as an article with menus, notices and comments.
+
+    The article and its wrappers may have telling names or none.
+    """
     blocks: list[Block] = []
     labels: list[bool] = []
 
+    def wrappers(most: int) -> tuple[str, ...]:
+        return tuple(chance.choices(["div", "div", "div page"], k=chance.randint(0, most)))
+
+    outer = ("html", "body", *wrappers(3))
+
     def add(path: tuple[str, ...], main: bool, count: int, short: bool, linked: float) -> None:
-        inner = chance.choice([("ul", "li"), ("p",), (), ("div",), ("ul", "li")]) if short else chance.choice([("p",), ("p",), ("p",), ("div",), (), ("ul", "li"), ("blockquote", "p")])
+        if short:
+            inner = chance.choice([("ul", "li"), ("p",), (), ("div",), ("ul", "li")])
+        else:
+            inner = chance.choice([
+                *[("p",)] * 6, ("div",), (), ("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("pre",), ("figure", "figcaption"),
+                ("table", "tr", "td"), ("table", "tbody", "tr", "td"), ("dl", "dd"),
+            ])
         for _ in range(count):
             words = chance.choice(passages).split()
             size = chance.randint(1, 8) if short else chance.choice([chance.randint(1, 12), chance.randint(8, 80), len(words)])
             at = chance.randrange(max(1, len(words) - size))
-            blocks.append(Block(" ".join(words[at : at + size]) or "-", path + inner, linked))
+            text = " ".join(words[at : at + size]) or "-"
+            if not short and chance.random() < 0.7:
+                text = text.rstrip(",;:.") + "."
+            blocks.append(Block(text, path + inner, linked))
             labels.append(main)
 
     def around(count: int, inside: tuple[str, ...] = outer) -> None:
         for _ in range(count):
             tag = chance.choice(AROUND_TAGS) if chance.random() < 0.4 else chance.choice(["div", "div", "section", "ul", "p", "span"])
-            named = tag not in AROUND_TAGS or chance.random() < 0.4
             short = chance.random() < 0.6
-            path = (f"{tag} {chance.choice(AROUND_NAMES)}" if named else tag,)
-            add(inside + path, False, chance.randint(1, 7 if short else 4), short, float(short and chance.random() < 0.7))
+            name = chance.choice(AROUND_NAMES) if tag not in AROUND_TAGS or chance.random() < 0.4 else ""
+            # Without a telling name or tag, only a list of links is sure to be no article.
+            links = short and chance.random() < 0.7
+            if links and chance.random() < 0.3:
+                name = ""
+            path = (f"{tag} {name}".strip(), *wrappers(1))
+            if chance.random() < 0.3:
+                blocks.append(Block(" ".join(chance.choice(passages).split()[:3]) or "-", (*inside, *path, chance.choice(["h2", "h3", "h4"])), 0.0))
+                labels.append(False)
+            add(inside + path, False, chance.randint(3 if links else 1, 7 if short else 4), short, float(links))
 
     around(chance.randint(0, 4))
     tag = chance.choice(MAIN_TAGS)
-    named = tag in ("div", "td", "section") or chance.random() < 0.4
-    article = (*outer, f"{tag} {chance.choice(MAIN_NAMES)}" if named else tag)
+    name = chance.choice([chance.choice(MAIN_NAMES), ""])
+    article = (*outer, f"{tag} {name}".strip())
+    heading = "header" if chance.random() < 0.4 and tag in ("article", "main") else ""
     if chance.random() < 0.8:
-        heading = (chance.choice(["header"]),) if chance.random() < 0.2 and tag == "article" else ()
-        blocks.append(Block(" ".join(chance.choice(passages).split()[:10]) or "-", article + heading + (chance.choice(["h1", "h1", "h2"]),), 0.0))
+        path = (*article, *([heading] if heading else wrappers(1)), chance.choice(["h1", "h1", "h2"]))
+        blocks.append(Block(" ".join(chance.choice(passages).split()[:10]) or "-", path, 0.0))
         labels.append(True)
+    article += wrappers(2)
+    if chance.random() < 0.3:
+        article += (f"div {chance.choice(MAIN_NAMES)}",)
     for _ in range(chance.randint(1, 4)):
         add(article, True, chance.randint(1, 8), False, 0.0)
         if chance.random() < 0.25:
             around(1, article)
-        if chance.random() < 0.2:
-            blocks.append(Block(" ".join(chance.choice(passages).split()[:6]) or "-", (*article, "h2"), 0.0))
+        if chance.random() < 0.25:
+            blocks.append(Block(" ".join(chance.choice(passages).split()[:6]) or "-", (*article, chance.choice(["h2", "h3"])), 0.0))
             labels.append(True)
     around(chance.randint(0, 5), article if chance.random() < 0.15 else outer)
     return blocks, labels

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 #: Tags inside a block; any other tag begins a new one.
@@ -27,6 +28,8 @@ _TAG = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
+#: Of deeper paths, so many of the outermost and of the innermost tags are kept for each block.
+_PATH_ENDS = 16
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -45,20 +48,31 @@ def blocks_of(page: str | None) -> list[Block]:
     spaces. Blocks without text are left out; tags that don't match are mended as they come."""
     found: list[Block] = []
     open_tags: list[tuple[str, str]] = []
+    around: list[str] = []  # the names of those open tags that aren't inline
+    count: Counter[str] = Counter()
     parts: list[tuple[str, bool]] = []
 
+    def end(tag: str) -> None:
+        """Close the innermost open `tag` and what is open inside it."""
+        last = ""
+        while last != tag:
+            last, _ = open_tags.pop()
+            count[last] -= 1
+            if last not in INLINE:
+                around.pop()
+
     def close() -> None:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
         if text:
             size = sum(len(p) for p, _ in parts)
-            path = tuple(names for tag, names in open_tags if tag not in INLINE)
+            path = tuple(around if len(around) <= 2 * _PATH_ENDS else around[:_PATH_ENDS] + around[-_PATH_ENDS:])
             found.append(Block(text, path, sum(len(p) for p, in_link in parts if in_link) / size))
         parts.clear()
 
     at, page = 0, page or ""
-    for match in _TAG.finditer(page):
+    for match in _TAG.finditer(page, 0, page.rfind(">") + 1):  # no tag is complete after that
         if match.start() > at:
-            parts.append((page[at : match.start()], any(tag == "a" for tag, _ in open_tags)))
+            parts.append((page[at : match.start()], count["a"] > 0))
         at = match.end()
         if match[3] is None:
             continue
@@ -69,25 +83,29 @@ def blocks_of(page: str | None) -> list[Block]:
         else:
             close()
         if match[2]:
-            if any(t == tag for t, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+            if count[tag]:
+                end(tag)
         elif tag not in VOID and not match[4].endswith("/"):
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
-                _end_open(open_tags, tag)
+                if _is_open_here(open_tags, tag):
+                    end(tag)
             words = _WORD.findall(" ".join(_NAMES.findall(match[4])).lower()) if match[4] else []
-            open_tags.append((tag, " ".join([tag, *words])))
+            names = " ".join([tag, *words])
+            open_tags.append((tag, names))
+            count[tag] += 1
+            if tag not in INLINE:
+                around.append(names)
     if at < len(page):
-        parts.append((page[at:], any(tag == "a" for tag, _ in open_tags)))
+        parts.append((page[at:], count["a"] > 0))
     close()
     return found
 
 
-def _end_open(open_tags: list[tuple[str, str]], tag: str) -> None:
-    """A new paragraph or item ends an open one of its kind, unless another element holds it."""
-    for k in range(len(open_tags) - 1, -1, -1):
-        if open_tags[k][0] == tag:
-            del open_tags[k:]
-            return
-        if open_tags[k][0] not in INLINE and open_tags[k][0] != "p":
-            return
+def _is_open_here(open_tags: list[tuple[str, str]], tag: str) -> bool:
+    """Whether a new paragraph or item ends an open one of its kind: not if another element holds it."""
+    for open_tag, _ in reversed(open_tags):
+        if open_tag == tag:
+            return True
+        if open_tag not in INLINE and open_tag != "p":
+            return False
+    return False
