@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from listenlab.llm.words import hash_each, matching_words
 from listenlab.sources.tables import read_table
 
-#: What a pair of words that the corpus doesn't repeat scores, times its second word's frequency.
+#: What a pair of words that no other text has scores, times its second word's frequency.
 BACKOFF = 0.4
-#: A pair counts as known from this count on; a single occurrence is the document's own.
-KNOWN_FROM = 2
 #: Bytes of text whose n-grams are counted together before they are shuffled.
 BLOCK_BYTES = 12 << 20
 #: Bytes of text for each part of the count table. Both only set how finely the work is split.
 PART_BYTES = 16 << 20
-#: Keys of the n-gram without words, which occurs once a word, and of the start of a text.
+#: Keys of the n-gram without words, which occurs once a word, and of the start of a text with words.
 _ANY, _START = np.uint64(0), np.uint64(1)
 
 
@@ -51,10 +49,10 @@ def _block_counts(parts: int):
 
     def run(block: pa.Table) -> pa.Table:
         texts = block["text"].combine_chunks()
-        owner, _, ngrams = _ngrams(texts)
+        owner, opens, ngrams = _ngrams(texts)
         keys, counts = np.unique(ngrams, return_counts=True)
         keys = np.concatenate([[_ANY, _START], keys])
-        counts = np.concatenate([[len(owner), len(texts)], counts])
+        counts = np.concatenate([[len(owner), opens.sum()], counts])
         part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         at = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
         spans = list(zip(at[:-1], at[1:], strict=True))
@@ -87,9 +85,12 @@ def _block_scores(block: pa.Table, found: pa.Table) -> pa.Table:
     counts = np.frombuffer(b"".join(found.sort_by("part")["counts"].to_pylist()), np.int64)
     words, texts = counts[:2]
     _, which = np.unique(ngrams, return_inverse=True)
-    word, pair = np.split(counts[2:][which], 2)
-    before = np.where(opens, texts, np.roll(word, 1))
-    share = np.where(pair >= KNOWN_FROM, pair / before, BACKOFF * word / max(words, 1))
+    # What a text repeats of itself doesn't make it usual, so pairs are counted in the other texts.
+    _, mine, times = np.unique(np.tile(owner, 2) * len(counts) + which, return_inverse=True, return_counts=True)
+    total = counts[2:][which]
+    word, pair = np.split(total - times[mine], 2)
+    before = np.where(opens, texts - 1, np.roll(word, 1))
+    share = np.where(pair > 0, pair / np.maximum(before, 1), BACKOFF * total[: len(word)] / max(words, 1))
     return pa.table({
         "doc_id": block["doc_id"],
         "n_words": pa.array(np.bincount(owner, minlength=len(block))),
@@ -100,16 +101,16 @@ def _block_scores(block: pa.Table, found: pa.Table) -> pa.Table:
 def score(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for every doc_id of `docs`.
 
-    The corpus is `docs` itself. A word scores count(pair) / count(word before) if its pair with
-    the word before is known, else BACKOFF times its share of all words; a text's first word is
-    paired with the start of the text. `log_score` sums the logarithms over the whole text. Words
+    The corpus of a text is all other texts of `docs`. A word scores count(pair) / count(word before)
+    there if its pair with the word before occurs, else BACKOFF times its share of the words of all
+    texts; a text's first word is paired with the start of the text. Texts without words don't count. `log_score` sums the logarithms over the whole text. Words
     are compared in lower case, letters and digits only, by 64-bit hashes.
 
     Texts are spread over blocks by a hash. Each block's n-grams are counted there first and then
     join the count table, which is partitioned by the n-grams' hashes; so a frequent pair costs
     one entry a block. The counts go back to the blocks, which sum them for each document.
 
-    Rows with the same doc_id are scored as one document. A document without words (null, empty)
+    Rows with the same doc_id are texts of their own, whose scores are added up. A document without words (null, empty)
     has 0 words, score 0 and a null mean. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -57,15 +57,18 @@ def test_scores_match_counted_pairs(spark):
     single = Counter(w for x in words.values() for w in x)
     pairs = Counter(p for x in words.values() for p in zip([None, *x], x, strict=False))
     total = sum(single.values())
-    single[None] = len(texts)
+    single[None] = sum(map(bool, words.values()))
     for row in score(docs).collect():
         own = words[row.doc_id]
+        mine, once = Counter(zip([None, *own], own, strict=False)), Counter([None, *own])
         want = sum(
-            math.log(pairs[a, b] / single[a]) if pairs[a, b] > 1 else math.log(BACKOFF * single[b] / total)
+            math.log((pairs[a, b] - mine[a, b]) / (single[a] - once[a])) if pairs[a, b] > mine[a, b] else math.log(BACKOFF * single[b] / total)
             for a, b in zip([None, *own], own, strict=False)
         )
         assert row.n_words == len(own) and row.log_score == pytest.approx(want)
     assert score(docs.limit(0)).count() == 0
+    more = docs.unionByName(spark.createDataFrame([(100 + k, "") for k in range(9)], "doc_id long, text string").selectExpr("*", "1 AS n", "2 AS word"))
+    assert {tuple(r) for r in score(more).where("doc_id < 100").collect()} == {tuple(r) for r in score(docs).collect()}
 
 
 def test_preferences_share_their_prompt(spark):
