@@ -15,6 +15,8 @@ from listenlab.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+#: Shorter items ("True", "none of the above") are found in clean documents too, so they remove none.
+REMOVING_WORDS = 8
 #: Bits of the filter that every task gets (2 MB), whatever the number of benchmark items.
 FILTER_BITS = 1 << 24
 
@@ -69,8 +71,9 @@ def find_items(
     A document holds an item if at least `containment` of the item's distinct word shingles occur
     in it; words are compared in lower case, letters and digits only. The search compares MinHash
     sketches of the items, partitioned by size: an item of up to n shingles (n a power of two)
-    keeps its smallest hashes, more than a share 1 - `containment` of n of them. A document that
-    holds the item cannot miss them all, so no item escapes. Only pairs that share a sketch hash
+    keeps its smallest hashes, those that the fewest items share first, more than a share
+    1 - `containment` of n of them. A document that holds the item cannot miss them all, so no item
+    escapes. Only pairs that share a sketch hash
     are then checked, on the texts of all shingles.
 
     An item with fewer words than a shingle has the whole sequence as its only shingle, and is found
@@ -82,10 +85,11 @@ def find_items(
     item_shingles = _shingles(items.where("item_id IS NOT NULL"), "item_id", [shingle_words]).distinct()
     item_shingles = (
         item_shingles.withColumn("n", F.count("*").over(by_item))
-        .withColumn("place", F.row_number().over(by_item.orderBy("hash", "shingle")))
+        .withColumn("items", F.count("*").over(Window.partitionBy("hash")))
+        .withColumn("place", F.row_number().over(by_item.orderBy("items", "hash", "shingle")))
         .withColumn("size", F.expr("power(2, ceil(log2(n)))"))
         .withColumn("in_sketch", F.col("place") <= F.floor((1 - F.lit(containment)) * F.col("size") + 1e-9) + 1)
-        .drop("place", "size")
+        .drop("place", "size", "items")
         .checkpoint()
     )
     length = F.size(F.split("shingle", " "))
@@ -111,8 +115,9 @@ def candidates(hits: DataFrame, item_shingles: DataFrame) -> DataFrame:
 def without_items(
     docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """The rows of `docs` that hold no benchmark item."""
-    found = find_items(docs, items, shingle_words, containment).select("doc_id").distinct()
+    """The rows of `docs` that hold no benchmark item of REMOVING_WORDS words or more."""
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    found = find_items(docs, items.where(F.size(words) >= REMOVING_WORDS), shingle_words, containment).select("doc_id").distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 

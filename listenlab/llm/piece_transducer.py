@@ -21,6 +21,8 @@ from listenlab.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 _BPE = 2
+#: Longer stretches between spaces, as in Chinese or encoded data, hardly come twice.
+_WORD_BYTES = 64
 _SPACE = "▁"
 _BLOCKED = float("inf")
 
@@ -71,7 +73,11 @@ class PieceTransducer:
         self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self._spelled_at = np.concatenate([[0], np.cumsum([len(x) for x in spelled])])
         self.border_cost = lru_cache(1 << 17)(self._border_cost)
-        self.shortest_path = lru_cache(1 << 18)(self._shortest_path)
+        self._known_path = lru_cache(1 << 18)(self._shortest_path)
+
+    def shortest_path(self, stretch: bytes) -> bytes:
+        """The path of a stretch; those of short ones are remembered, as they are words that come again."""
+        return (self._known_path if len(stretch) <= _WORD_BYTES else self._shortest_path)(stretch)
 
     def _merged(self, text: str) -> list[str]:
         """What the model makes of a short text by its merges: best score first, then leftmost."""

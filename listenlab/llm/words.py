@@ -123,8 +123,9 @@ def split_words(column: pa.Array, separators: bytes, translate: bytes | None = N
 
 
 def matching_words(column: pa.Array) -> Words:
-    """Words for matching texts: lower case, letters and digits only."""
-    return split_words(pc.utf8_lower(column.cast(pa.large_string())), PUNCTUATION)
+    """Words for matching texts: lower case, letters, marks and digits of any script only."""
+    lower = pc.utf8_lower(column.cast(pa.large_string()))
+    return split_words(pc.replace_substring_regex(lower, r"[^\x00-\x7F\pL\pM\pN]+", " "), PUNCTUATION)
 
 
 def by_bytes(
