@@ -13,7 +13,7 @@ from listenlab.sources.tables import read_table
 #: What a pair of words that no other text has scores, times its second word's frequency.
 BACKOFF = 0.4
 #: Bytes of text whose n-grams are counted together before they are shuffled.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 #: Bytes of text for each part of the count table. Both only set how finely the work is split.
 PART_BYTES = 16 << 20
 #: Keys of the n-gram without words, which occurs once a word, and of the start of a text with words.
@@ -85,10 +85,12 @@ def _block_scores(block: pa.Table, found: pa.Table) -> pa.Table:
     counts = np.frombuffer(b"".join(found.sort_by("part")["counts"].to_pylist()), np.int64)
     words, texts = counts[:2]
     _, which = np.unique(ngrams, return_inverse=True)
+    del ngrams
     # What a text repeats of itself doesn't make it usual, so pairs are counted in the other texts.
     _, mine, times = np.unique(np.tile(owner, 2) * len(counts) + which, return_inverse=True, return_counts=True)
     total = counts[2:][which]
     word, pair = np.split(total - times[mine], 2)
+    del which, mine, times
     before = np.where(opens, texts - 1, np.roll(word, 1))
     share = np.where(pair > 0, pair / np.maximum(before, 1), BACKOFF * total[: len(word)] / max(words, 1))
     return pa.table({
