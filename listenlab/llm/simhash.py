@@ -19,6 +19,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 _SEED = 42
 _AT_ONCE = 1 << 16
+_KEY = "__id_text"
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -123,8 +124,10 @@ def near_duplicates(
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of `docs` without near-duplicates: of each group the smallest doc_id stays, once."""
     found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where("doc_id = component_id OR component_id IS NULL").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    kept = found.where("doc_id = component_id OR component_id IS NULL").select(key.alias(_KEY)).distinct()
+    # Both steps go by the same column, so that texts are shuffled once.
+    return docs.withColumn(_KEY, key).join(kept, _KEY, "left_semi").dropDuplicates([_KEY]).drop(_KEY)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
