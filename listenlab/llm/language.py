@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenlab.llm.descent import minimise
@@ -25,6 +25,8 @@ FAMILIES = {
 }
 #: The machines are fitted on about this many texts of each language, chosen by hashed id.
 TEXTS_PER_LANGUAGE = 800
+#: With many languages fewer texts of each are taken, about this many in all (16 kB each on the driver).
+TEXTS_IN_ALL = 4800
 UNDETERMINED = "und"
 _BINS = 1 << 13
 _SPACES = bytes(32 if b in PUNCTUATION or chr(b).isdigit() else b for b in range(256))
@@ -119,16 +121,23 @@ class LanguageModel:
         return np.where(lettered, found, UNDETERMINED), np.where(lettered & (found != UNDETERMINED), score, 0.0)
 
 
+def sample_texts(
+    examples: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, texts_in_all: int = TEXTS_IN_ALL
+) -> DataFrame:
+    """(lang, text) of about `texts_per_language` documents of each language, chosen by hashed id, or
+    of as many as keep all languages together at about `texts_in_all`."""
+    usable = examples.select(F.col("doc_id").cast("long"), "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    sizes = usable.groupBy("lang").count()  # one row a language
+    sizes = sizes.withColumn("most", F.least(F.lit(texts_per_language), texts_in_all / F.count("*").over(Window.partitionBy())))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return usable.join(F.broadcast(sizes), "lang").where(chance * F.col("count") < F.col("most")).select("lang", "text")
+
+
 def fit_languages(examples: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on `examples` (doc_id, text, lang). Null texts and languages are left out.
 
     Without examples every text is undetermined; with one language, every text with a letter has it.
     """
-    usable = examples.select(F.col("doc_id").cast("long"), "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = usable.groupBy("lang").count()
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    chosen = usable.join(F.broadcast(sizes), "lang").where(chance * F.col("count") < texts_per_language)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             bins, offsets = trigram_bins(batch["text"])
@@ -136,9 +145,12 @@ def fit_languages(examples: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
             packed = pa.array([x.astype(np.float16).tobytes() for x in np.sqrt(shares)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["lang"], packed], ["lang", "shares"])
 
-    rows = chosen.select("lang", "text").mapInArrow(run, "lang string, shares binary").toArrow()
+    rows = sample_texts(examples, texts_per_language).mapInArrow(run, "lang string, shares binary").toArrow()
     spoken = np.array(rows["lang"].to_pylist(), object)
-    shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float16).reshape(-1, _BINS).astype(np.float32) ** 2
+    shares = np.concatenate([
+        np.frombuffer(part.buffers()[2], np.float16, len(part) * _BINS, part.offset * _BINS * 2) for part in rows["shares"].chunks if len(part)
+    ] or [np.empty(0, np.float16)]).reshape(-1, _BINS).astype(np.float32)
+    shares *= shares
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes}
     languages = sorted(set(spoken))
     families = sorted({family_of.get(x, x) for x in languages})

@@ -96,3 +96,11 @@ def test_text_after_icons_and_stray_quotes_is_kept():
     ]:
         page = f"<p>Before {odd}after</p><p>It's last.</p>"
         assert " ".join(b.text for b in blocks_of(page)) == "Before after It's last.", odd
+
+
+def test_many_languages_share_one_sample(spark):
+    examples = spark.range(40_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "concat('l', id % 40) AS lang")
+    sizes = [r["count"] for r in language.sample_texts(examples, texts_in_all=4000).groupBy("lang").count().collect()]
+    assert len(sizes) == 40 and 3600 < sum(sizes) < 4400 and max(sizes) < 200
+    few = language.sample_texts(examples.where("lang IN ('l1', 'l2')"), texts_per_language=800).groupBy("lang").count().collect()
+    assert all(700 < r["count"] < 900 for r in few)
