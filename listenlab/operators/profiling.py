@@ -19,13 +19,6 @@ CORRELATED_FEATURES = ["Episode_Length", "Host_Popularity", "Guest_Popularity",
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
-def _long_numeric(episodes: DataFrame, columns: list[str]) -> DataFrame:
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
-    )
-    return episodes.select(F.inline(pairs))
-
-
 def _unpivot(stats: DataFrame, name: str, columns: list[str]) -> DataFrame:
     """One row per column from one wide row that has a struct for each."""
     fields = [f.name for f in stats.schema[columns[0]].dataType.fields]
@@ -62,11 +55,9 @@ def numeric_quantiles(
     """
     columns = columns or PROFILED_COLUMNS
     quantiles = quantiles or QUANTILES
-    long = _long_numeric(episodes, columns).where(F.col("value").isNotNull())
-    sketch = long.groupBy("column_name").agg(
-        F.percentile_approx("value", quantiles, accuracy).alias("values")
-    )
-    return sketch.select(
+    sketch = lambda c: F.percentile_approx(F.col(c).cast("double"), quantiles, accuracy)
+    wide = episodes.agg(*[F.struct(sketch(c).alias("values")).alias(c) for c in columns])
+    return _unpivot(wide, "column_name", columns).select(
         "column_name",
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in quantiles]).alias("q"), F.col("values").alias("value"))),
     )
@@ -125,8 +116,11 @@ def label_by_category(episodes: DataFrame) -> DataFrame:
 
 
 def listen_time_cube(episodes: DataFrame) -> DataFrame:
-    """Mean label over all eight grouping sets of normalised genre, day and time of day."""
-    base = (
+    """Mean label over all eight grouping sets of normalised genre, day and time of day.
+
+    Rows are summed by all three first, so only that small table is multiplied by the sets.
+    """
+    cells = (
         distinct_ids(episodes)
         .where(F.col(LABEL).isNotNull())
         .select(
@@ -135,11 +129,13 @@ def listen_time_cube(episodes: DataFrame) -> DataFrame:
             normalize_category(F.col("Publication_Time")).alias("time"),
             LABEL,
         )
+        .groupBy("genre", "day", "time")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("total"))
     )
-    return base.cube("genre", "day", "time").agg(
+    return cells.cube("genre", "day", "time").agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count(F.lit(1)).alias("episodes"),
-        F.avg(LABEL).alias("mean_listening"),
+        F.sum("n").alias("episodes"),
+        (F.sum("total") / F.sum("n")).alias("mean_listening"),
     ).select("grouping_level", "genre", "day", "time", "episodes", "mean_listening")
 
 

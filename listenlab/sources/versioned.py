@@ -6,15 +6,18 @@ version, a failed attempt leaves nothing visible, no version is lost to a concur
 reader in the middle of a scan keeps the version it started with. Superseded versions stay until
 an operator removes them. The table's file system must rename folders atomically, as HDFS does.
 
-Merging a delivery into a table keyed by some columns reads the current version, adds the
-delivery, keeps one row per key and writes the result as the next version: a rerun of the same
-delivery changes nothing, and rows arriving out of order are resolved by an ordering column
-rather than by arrival. A merge that loses the race for its number starts again from the new version.
+A table keyed by some columns is split into buckets by the hash of its key, and each bucket has
+versions of its own. Merging a delivery reads and rewrites only the buckets that its keys fall
+into: it adds the delivery to them and keeps one row per key. A rerun of the same delivery changes
+no row, and rows arriving out of order are resolved by an ordering column rather than by arrival.
+A bucket that loses the race for its number is merged again from its new version. A large delivery
+becomes visible bucket by bucket; if its job dies in between, a rerun completes it.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +26,19 @@ from pyspark.sql import types as T
 
 from listenlab.session import path_exists
 
+#: Buckets of a keyed table. More of them make small deliveries cheaper and the table's files smaller.
+BUCKETS = 32
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system of `path`, and the path as an object of it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
 
 def _newest(spark: SparkSession, root: str) -> int:
     """Number of the newest version below `root`, 0 when there is none."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = _file_system(spark, root)
     names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
     return max((int(n[2:]) for n in names if n.startswith("v-")), default=0)
 
@@ -74,40 +85,87 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return _folder(root, number) if number else None
 
 
+def bucket_versions(spark: SparkSession, table_dir: str) -> dict[str, int]:
+    """The newest version number of each bucket folder of a keyed table, by the folder's name."""
+    fs, pattern = _file_system(spark, f"{table_dir.rstrip('/')}/bucket-*/v-*")
+    newest: dict[str, int] = {}
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        name = path.getParent().getName()
+        newest[name] = max(newest.get(name, 0), int(path.getName()[2:]))
+    return newest
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame:
-    """The newest version of `table_dir` (no rows when there is none yet)."""
-    folder = current_version(spark, table_dir)
-    if folder is None:
+    """The newest version of `table_dir`, of all its buckets if it is keyed (no rows when there is none yet)."""
+    root = table_dir.rstrip("/")
+    folders = [_folder(f"{root}/{name}", number) for name, number in sorted(bucket_versions(spark, root).items())]
+    if not folders and (whole := current_version(spark, root)):
+        folders = [whole]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def _write_buckets(rows: DataFrame, keys: list[str], order: str | None, buckets: int, folder: str) -> None:
+    """Write one row per key of `rows` (with `_from_delivery`) into a folder for each bucket.
+
+    The row is chosen by one partial and one final aggregation, so a key holding a third of all
+    rows costs one row per map task. Spark then deals rows by bucket, and splits large buckets.
+    """
+    columns = [c for c in rows.columns if c != "_from_delivery"]
+    values = [c for c in columns if c not in keys]
+    rank = F.struct(*([F.col(order)] if order else []), F.col("_from_delivery"))
+    chosen = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))
+    chosen = chosen.select(
+        *[F.col(c if c in keys else f"_row.{c}").alias(c) for c in columns],
+        F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("merge_bucket"),
+    )
+    chosen.hint("rebalance", F.col("merge_bucket")).write.partitionBy("merge_bucket").parquet(folder)
 
 
 def merge_version(
-    new: DataFrame, table_dir: str, keys: list[str], order: str | None = None
+    new: DataFrame, table_dir: str, keys: list[str], order: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Merge `new` into the table keyed by `keys` and return the merged version as written.
+    """Merge `new` into the table keyed by `keys` and return the table as it is then.
 
     Per key the row with the greatest `order` wins, and a delivered row beats a stored one of
-    equal order; with `order` None, the delivered row wins. The choice is one partial + final
-    aggregation per key, so a key holding a third of all rows costs one row per map task.
+    equal order; with `order` None, the delivered row wins. Buckets without a delivered key are
+    neither read nor written. A table keeps the number of `buckets` that it began with.
     """
     spark, root = new.sparkSession, table_dir.rstrip("/")
-    cols = new.columns
-    delivered = new.select(*cols, F.lit(1).alias("_from_delivery"))
-    rank = F.struct(*([F.col(order)] if order else []), F.col("_from_delivery"))
-    values = [c for c in cols if c not in keys]
-    while True:
-        number = _newest(spark, root)
-        both = delivered
-        if number:
-            current = spark.read.schema(new.schema).parquet(_folder(root, number))
-            both = current.select(*cols, F.lit(0).alias("_from_delivery")).unionByName(delivered)
-        merged = both.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_row")).select(
-            *keys, *[F.col(f"_row.{c}").alias(c) for c in values]
-        ).select(*cols)
-        folder = _folder(root, number + 1)
-        if _publish(spark, _write_attempt(merged, root), folder):
-            return spark.read.schema(new.schema).parquet(folder)
+    name = lambda k: f"bucket-{k}-of-{buckets}"
+    if any(not n.endswith(f"-of-{buckets}") for n in bucket_versions(spark, root)):
+        raise ValueError(f"{table_dir} has another number of buckets than {buckets}")
+
+    attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
+    fs, attempt_path = _file_system(spark, attempt)
+    read = lambda folders, delivered: (
+        spark.read.schema(new.schema).parquet(*folders).withColumn("_from_delivery", F.lit(delivered))
+    )
+    _write_buckets(new.withColumn("_from_delivery", F.lit(1)), keys, order, buckets, f"{attempt}/0")
+    written = [s.getPath().getName() for s in fs.listStatus(_file_system(spark, f"{attempt}/0")[1])]
+    waiting, tries = [int(n.split("=")[1]) for n in written if "=" in n], 0
+    delivered = {k: f"{attempt}/0/merge_bucket={k}" for k in waiting}
+
+    def publish(k: int) -> bool:
+        fs.mkdirs(_file_system(spark, f"{root}/{name(k)}")[1])
+        return _publish(spark, merged[k], _folder(f"{root}/{name(k)}", newest.get(k, 0) + 1))
+
+    while waiting:
+        versions = bucket_versions(spark, root)
+        newest = {k: versions[name(k)] for k in waiting if name(k) in versions}
+        merged = dict(delivered)
+        if newest:
+            tries += 1
+            stored = read([_folder(f"{root}/{name(k)}", n) for k, n in newest.items()], 0)
+            both = stored.unionByName(read([delivered[k] for k in newest], 1))
+            _write_buckets(both, keys, order, buckets, f"{attempt}/{tries}")
+            merged |= {k: f"{attempt}/{tries}/merge_bucket={k}" for k in newest}
+        with ThreadPoolExecutor(16) as pool:  # renames take long on some stores
+            waiting = [k for k, done in zip(waiting, list(pool.map(publish, waiting)), strict=True) if not done]
+    fs.delete(attempt_path, True)  # what is left of this merge's own folder
+    return read_current(spark, root, new.schema)
 
 
 def append_once(df: DataFrame, table_dir: str, delivery: str) -> None:

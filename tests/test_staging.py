@@ -109,3 +109,27 @@ def test_concurrent_merges_keep_every_delivery(spark):
         list(pool.map(lambda d: merge_version(d, table, ["id"]), deliveries))
     rows = read_current(spark, table, deliveries[0].schema).collect()
     assert sorted((r["id"], r["part"]) for r in rows) == [(i, i // 10) for i in range(40)]
+
+
+def test_small_delivery_rewrites_its_bucket_only(spark):
+    from listenlab.sources.versioned import bucket_versions, merge_version, read_current
+
+    table = new_work_dir(spark, "test-buckets")
+    first = spark.range(1000).selectExpr("id", "0 AS seen", "id % 7 AS part")
+    merge_version(first, table, ["id"], order="seen", buckets=8)
+    before = bucket_versions(spark, table)
+    assert len(before) == 8 and set(before.values()) == {1}
+    # A newer copy of a stored row (delivered twice), then an older one that arrives late.
+    newer = spark.createDataFrame([(500, 5, 70), (500, 4, 60)], first.schema)
+    merge_version(newer, table, ["id"], order="seen", buckets=8)
+    merged = merge_version(spark.createDataFrame([(500, 2, 50)], first.schema), table, ["id"], order="seen", buckets=8)
+    after = bucket_versions(spark, table)
+    assert sorted(after[k] - before[k] for k in before) == [0] * 7 + [2]
+    want = sorted((i, 5, 70) if i == 500 else (i, 0, i % 7) for i in range(1000))
+    assert sorted(map(tuple, merged.collect())) == want
+    assert sorted(map(tuple, merge_version(first.limit(0), table, ["id"], buckets=8).collect())) == want
+    assert bucket_versions(spark, table) == after
+    with pytest.raises(ValueError, match="buckets"):
+        merge_version(first, table, ["id"], buckets=16)
+    nothing = merge_version(first.limit(0), new_work_dir(spark, "test-buckets"), ["id"])
+    assert nothing.count() == 0 and nothing.columns == first.columns
