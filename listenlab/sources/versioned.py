@@ -121,7 +121,11 @@ def _write_buckets(rows: DataFrame, keys: list[str], order: str | None, buckets:
         *[F.col(c if c in keys else f"_row.{c}").alias(c) for c in columns],
         F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("merge_bucket"),
     )
-    chosen.hint("rebalance", F.col("merge_bucket")).write.partitionBy("merge_bucket").parquet(folder)
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        chosen = chosen.hint("rebalance", F.col("merge_bucket"))
+    else:  # in a stream's batches
+        chosen = chosen.repartition("merge_bucket")
+    chosen.write.partitionBy("merge_bucket").parquet(folder)
 
 
 def merge_version(

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listenlab.operators import episodes as ops
 from listenlab.sources.tables import EPISODES
-from listenlab.streaming.sinks import launch
+from listenlab.sources.versioned import read_current
+from listenlab.streaming.sinks import launch, merging
 
 QUARANTINE_SCHEMA = "id bigint, reasons array<string>"
 
@@ -33,8 +34,7 @@ def ingest(
     wait: bool = True,
 ) -> list[StreamingQuery]:
     """Validate every arriving row; failing rows go to quarantine with their reasons, passing
-    rows are normalised and upserted by id (streaming de-duplication on id: rows equal in id are
-    copies, so the first copy is the row). Both outputs are exactly-once file sinks."""
+    rows are normalised and merged by id into the curated table."""
     drops = read_drops(spark, landing_dir, max_files_per_trigger)
     bad = (
         ops.quarantine(drops)
@@ -42,17 +42,12 @@ def ingest(
         .option("path", quarantine_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
     )
-    good = (
-        ops.normalize(ops.passing(drops)).dropDuplicates(["id"])
-        .writeStream.format("parquet")
-        .option("path", curated_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/curated")
-    )
+    good = merging(ops.normalize(ops.passing(drops)), curated_dir, ["id"], f"{checkpoint_dir}/curated")
     return launch([bad, good], trigger, wait)
 
 
 def read_curated(spark: SparkSession, curated_dir: str) -> DataFrame:
-    return spark.read.schema(EPISODES).parquet(curated_dir)
+    return read_current(spark, curated_dir, EPISODES)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from listenlab.operators import run_files
 from listenlab.session import new_work_dir
 from listenlab.sources.tables import stream_table
-from listenlab.streaming.sinks import latest_batch, launch, read_batches, write_batch_once
+from listenlab.sources.versioned import read_current
+from listenlab.streaming.sinks import latest_batch, launch, merging, read_batches, write_batch_once
 
 SCAN_SCHEMA = (
     "path string, modified_at timestamp_ntz, host string, file_name string, cluster string, optimized boolean, "
@@ -29,26 +30,12 @@ def ingest(
     trigger: dict | None = None,
     wait: bool = True,
 ) -> list[StreamingQuery]:
-    """Typed runs and quarantined problem versions, each through an exactly-once file sink.
-
-    Repeated listings of a version are dropped with streaming de-duplication on
-    (path, modified_at); each output keeps its own checkpoint.
+    """Typed runs and quarantined problem versions, each merged into a table keyed by
+    (path, modified_at), so a version listed again is stored once. Each output keeps its own checkpoint.
     """
     version = ["path", "modified_at"]
-    runs_w = (
-        run_files.parse_versions(source)
-        .dropDuplicates(version)
-        .writeStream.format("parquet")
-        .option("path", runs_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/runs")
-    )
-    bad_w = (
-        run_files.problems(source)
-        .dropDuplicates(version)
-        .writeStream.format("parquet")
-        .option("path", quarantine_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-    )
+    runs_w = merging(run_files.parse_versions(source), runs_dir, version, f"{checkpoint_dir}/runs")
+    bad_w = merging(run_files.problems(source), quarantine_dir, version, f"{checkpoint_dir}/quarantine")
     return launch([runs_w, bad_w], trigger, wait)
 
 
@@ -113,7 +100,7 @@ def stream_run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous typed ingest of run-record versions (the runs table)."""
     work = new_work_dir(spark, "run-ingest")
     ingest(spark, stream_table(spark, data_dir, "result_files"), f"{work}/runs", f"{work}/quarantine", f"{work}/checkpoint")
-    return spark.read.schema(SCAN_SCHEMA).parquet(f"{work}/runs")
+    return read_current(spark, f"{work}/runs", SCAN_SCHEMA)
 
 
 def stream_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:

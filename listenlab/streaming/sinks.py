@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from listenlab.session import path_exists
+from listenlab.sources.versioned import merge_version
 
 
 def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -21,6 +22,19 @@ def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(folder)
 
 
+def merging(rows: DataFrame, table_dir: str, keys: list[str], checkpoint_dir: str) -> DataStreamWriter:
+    """A writer that merges each micro-batch of `rows` into the keyed table in `table_dir`.
+
+    A key that comes again, or a batch that is replayed, replaces its row, so the stream keeps no
+    state however many keys it has seen.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_version(batch, table_dir, keys)
+
+    return rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
     """All committed batches of a table, with their `batch_id`; no rows when no batch has been
     written yet (a stream that has seen nothing)."""

@@ -108,6 +108,7 @@ def test_landed_record_files_give_published_speedups(spark, tmp_path):
 def test_landed_files_stream_picks_up_new_files_after_restart(spark, tmp_path):
     from listenlab.session import new_work_dir
     from listenlab.sources.run_records import stream_landed_files
+    from listenlab.sources.versioned import read_current
     from listenlab.streaming import run_files as srf
 
     root = str(tmp_path / "landing")
@@ -116,9 +117,9 @@ def test_landed_files_stream_picks_up_new_files_after_restart(spark, tmp_path):
     srf.ingest(spark, stream_landed_files(spark, root), f"{work}/runs", f"{work}/bad", f"{work}/ck")
     _land_files(root, GOLDEN[2:] + [("x/results/metrics_y.json", "{broken")])
     srf.ingest(spark, stream_landed_files(spark, root), f"{work}/runs", f"{work}/bad", f"{work}/ck")
-    runs = spark.read.schema(srf.SCAN_SCHEMA).parquet(f"{work}/runs")
+    runs = read_current(spark, f"{work}/runs", srf.SCAN_SCHEMA)
     assert sorted(r["file_name"] for r in runs.collect()) == sorted(p.split("/")[-1] for p, _ in GOLDEN)
-    bad = spark.read.schema(srf.ERROR_SCHEMA).parquet(f"{work}/bad").collect()
+    bad = read_current(spark, f"{work}/bad", srf.ERROR_SCHEMA).collect()
     assert [(r["path"], r["reason"]) for r in bad] == [("x/results/metrics_y.json", "malformed")]
 
 

@@ -6,6 +6,7 @@ from conftest import data_dir, rows_of_spark
 from listenlab.operators import containers, run_files
 from listenlab.session import new_work_dir
 from listenlab.sources.tables import read_table, stream_table
+from listenlab.sources.versioned import read_current
 from listenlab.streaming import episodes as episode_stream
 from listenlab.streaming import memory
 from listenlab.streaming import run_files as srf
@@ -42,9 +43,9 @@ def test_run_ingest_latest_and_speedup_survive_restart(spark):
                    f"{work}/quarantine", f"{work}/ck-ingest")
         srf.maintain_latest(spark, _stream(spark, landing, "result_files"), f"{work}/latest", f"{work}/ck-latest")
         srf.maintain_speedup(spark, _stream(spark, landing, "result_files"), f"{work}/speedup", f"{work}/ck-speedup")
-    runs = spark.read.schema(srf.SCAN_SCHEMA).parquet(f"{work}/runs")
+    runs = read_current(spark, f"{work}/runs", srf.SCAN_SCHEMA)
     assert rows_of_spark(runs) == rows_of_spark(run_files.scan(files))
-    bad = spark.read.schema(srf.ERROR_SCHEMA).parquet(f"{work}/quarantine")
+    bad = read_current(spark, f"{work}/quarantine", srf.ERROR_SCHEMA)
     assert rows_of_spark(bad) == rows_of_spark(run_files.errors(files))
     assert rows_of_spark(srf.read_latest(spark, f"{work}/latest")) == rows_of_spark(run_files.latest(files))
     from listenlab.streaming.sinks import latest_batch, read_batches
@@ -101,7 +102,7 @@ def test_run_ingest_as_a_long_running_query(spark):
     finally:
         for q in queries:
             q.stop()
-    runs = spark.read.schema(srf.SCAN_SCHEMA).parquet(f"{work}/runs")
+    runs = read_current(spark, f"{work}/runs", srf.SCAN_SCHEMA)
     assert rows_of_spark(runs) == rows_of_spark(run_files.scan(files))
 
 
