@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from listenlab.session import ensure_checkpoint_dir
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """`table` for a join that shuffles both sides. It grows with the input, so even where Spark finds it
+    small enough to broadcast, the driver would have to hold it whole, several of its kind at once."""
+    return table.hint("merge")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of `edges` (a long, b long); connected nodes share their root.
 
@@ -32,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = merged.checkpoint()
         merges.append(merged)
         edges = (
-            edges.join(merged.select(F.col("node").alias("a"), F.col("root").alias("to_a")), "a")
-            .join(merged.select(F.col("node").alias("b"), F.col("root").alias("to_b")), "b")
+            edges.join(shuffled(merged.select(F.col("node").alias("a"), F.col("root").alias("to_a"))), "a")
+            .join(shuffled(merged.select(F.col("node").alias("b"), F.col("root").alias("to_b"))), "b")
             .where("to_a <> to_b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
             .distinct()
@@ -44,6 +50,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def through(later: DataFrame, earlier: DataFrame) -> DataFrame:
         on = later.select(F.col("node").alias("root"), F.col("root").alias("last"))
-        return earlier.join(on, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+        return earlier.join(shuffled(on), "root", "left").select("node", F.coalesce("last", "root").alias("root"))
 
     return reduce(through, reversed(merges))

@@ -25,7 +25,7 @@ FAMILIES = {
 }
 #: The machines are fitted on about this many texts of each language, chosen by hashed id.
 TEXTS_PER_LANGUAGE = 800
-#: With many languages fewer texts of each are taken, about this many in all (16 kB each on the driver).
+#: With many languages fewer texts of each are taken, about this many in all (at most 32 kB each on the driver).
 TEXTS_IN_ALL = 4800
 UNDETERMINED = "und"
 _BINS = 1 << 13
@@ -78,21 +78,31 @@ class Machines:
         return best, support[np.arange(len(best)), best]
 
 
-def _fit_machines(names: list[str], owner: np.ndarray, shares: np.ndarray) -> Machines:
+def _fit_machine(texts: list[tuple[np.ndarray, np.ndarray]], first: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias that tell the `first` of `texts` (filled bins, roots of their shares) from the others."""
+    x = np.zeros((len(texts), _BINS), np.float32)
+    for row, (bins, roots) in zip(x, texts, strict=True):
+        row[bins] = np.square(roots.astype(np.float32))
+    side = np.where(first, 1.0, -1.0)
+    importance = np.where(first, 0.5 / first.sum(), 0.5 / (~first).sum())
+
+    def gradient(at: np.ndarray) -> np.ndarray:
+        short = np.maximum(0, 1 - side * (x @ at[:-1].astype(np.float32) + at[-1]))
+        pull = -2 * importance * side * short
+        return np.append(pull.astype(np.float32) @ x + 1e-6 * at[:-1], pull.sum())
+
+    found = minimise(gradient, np.zeros(_BINS + 1), steps=120, rate=2.0)
+    return found[:-1].astype(np.float32), found[-1]
+
+
+def _fit_machines(names: list[str], owner: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]]) -> Machines:
+    """A machine for each two classes. Only their texts are spread out over all bins, and only for its fit."""
     weights, biases = [], []
     for a, b in combinations(range(len(names)), 2):
         rows = np.flatnonzero((owner == a) | (owner == b))
-        x, side = shares[rows], np.where(owner[rows] == a, 1.0, -1.0)
-        importance = np.where(side > 0, 0.5 / (side > 0).sum(), 0.5 / (side < 0).sum())
-
-        def gradient(at: np.ndarray, x=x, side=side, importance=importance) -> np.ndarray:
-            short = np.maximum(0, 1 - side * (x @ at[:-1].astype(np.float32) + at[-1]))
-            pull = -2 * importance * side * short
-            return np.append(pull.astype(np.float32) @ x + 1e-6 * at[:-1], pull.sum())
-
-        found = minimise(gradient, np.zeros(_BINS + 1), steps=120, rate=2.0)
-        weights.append(found[:-1].astype(np.float32))
-        biases.append(found[-1])
+        weight, bias = _fit_machine([texts[k] for k in rows], owner[rows] == a)
+        weights.append(weight)
+        biases.append(bias)
     return Machines(names, np.array(weights), np.array(biases))
 
 
@@ -141,16 +151,22 @@ def fit_languages(examples: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             bins, offsets = trigram_bins(batch["text"])
-            shares = [np.bincount(bins[a:b], minlength=_BINS) / max(b - a, 1) for a, b in zip(offsets, offsets[1:], strict=False)]
-            packed = pa.array([x.astype(np.float16).tobytes() for x in np.sqrt(shares)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["lang"], packed], ["lang", "shares"])
-
-    rows = sample_texts(examples, texts_per_language).mapInArrow(run, "lang string, shares binary").toArrow()
+            filled, roots = [], []
+            for a, b in zip(offsets, offsets[1:], strict=False):
+                root = np.sqrt(np.bincount(bins[a:b], minlength=_BINS) / max(b - a, 1)).astype(np.float16)
+                held = np.flatnonzero(root).astype(np.uint16)
+                filled.append(held.tobytes())
+                roots.append(root[held].tobytes())
+            columns = [batch["lang"], pa.array(filled, pa.binary()), pa.array(roots, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "bins", "roots"])
+
+    rows = sample_texts(examples, texts_per_language).mapInArrow(run, "lang string, bins binary, roots binary").toArrow()
     spoken = np.array(rows["lang"].to_pylist(), object)
-    shares = np.concatenate([
-        np.frombuffer(part.buffers()[2], np.float16, len(part) * _BINS, part.offset * _BINS * 2) for part in rows["shares"].chunks if len(part)
-    ] or [np.empty(0, np.float16)]).reshape(-1, _BINS).astype(np.float32)
-    shares *= shares
+    texts = [
+        (np.frombuffer(bins, np.uint16), np.frombuffer(roots, np.float16))
+        for bins, roots in zip(rows["bins"].to_pylist(), rows["roots"].to_pylist(), strict=True)
+    ]
+    del rows
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes}
     languages = sorted(set(spoken))
     families = sorted({family_of.get(x, x) for x in languages})
@@ -161,8 +177,8 @@ def fit_languages(examples: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     for k in range(len(families)):
         names = [x for x in languages if family_of.get(x, x) == families[k]]
         mine = of_family == k
-        within.append(_fit_machines(names, np.array([names.index(x) for x in spoken[mine]]), shares[mine]))
-    return LanguageModel(_fit_machines(families, of_family, shares), within)
+        within.append(_fit_machines(names, np.array([names.index(x) for x in spoken[mine]]), [texts[i] for i in np.flatnonzero(mine)]))
+    return LanguageModel(_fit_machines(families, of_family, texts), within)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlab.llm.components import connected_components
+from listenlab.llm.components import connected_components, shuffled
 from listenlab.llm.words import LOWER_ASCII, WHITE_SPACE, by_bytes, split_words
 from listenlab.session import ensure_checkpoint_dir
 from listenlab.sources.tables import read_table
@@ -87,7 +87,7 @@ def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             transform(sequence(0, 3), k -> named_struct('value', simhash ^ shiftleft(1L, shift + k), 'bits', 1)),
             x -> {bit_counts("x.value")} = cell) END"""
     around = (
-        cells.join(shared, "cell")
+        cells.join(shuffled(shared), "cell")
         .selectExpr("simhash", f"explode({middles}) AS middle")
         .groupBy("middle.value")
         .agg(F.sort_array(F.collect_set(F.struct("middle.bits", "simhash"))).alias("near"))
@@ -115,10 +115,10 @@ def near_duplicates(
     signed = simhash(docs, shingle_words).checkpoint()
     values = signed.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(links(values, max_bits)).withColumnRenamed("node", "simhash")
-    rooted = values.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash")).checkpoint()
+    rooted = values.join(shuffled(roots), "simhash", "left").withColumn("root", F.coalesce("root", "simhash")).checkpoint()
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.join(groups, "root").select("simhash", "component_id")
-    return signed.join(components, "simhash").select("doc_id", "simhash", "component_id")
+    components = rooted.join(shuffled(groups), "root").select("simhash", "component_id")
+    return signed.join(shuffled(components), "simhash").select("doc_id", "simhash", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -127,7 +127,7 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     kept = found.where("doc_id = component_id OR component_id IS NULL").select(key.alias(_KEY)).distinct()
     # Both steps go by the same column, so that texts are shuffled once.
-    return docs.withColumn(_KEY, key).join(kept, _KEY, "left_semi").dropDuplicates([_KEY]).drop(_KEY)
+    return docs.withColumn(_KEY, key).join(shuffled(kept), _KEY, "left_semi").dropDuplicates([_KEY]).drop(_KEY)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 from xxhash import xxh64_intdigest
 
 from listenlab.llm.components import connected_components
-from listenlab.llm.simhash import keep_one, near_duplicates
+from listenlab.llm.simhash import keep_one, links, near_duplicates
 
 
 def _fingerprint(text):
@@ -70,3 +70,10 @@ def test_components_of_chains_stars_and_loops(spark):
     for row in found:
         groups.setdefault(row.root, set()).add(row.node)
     assert sorted(map(sorted, groups.values())) == [list(range(61)), list(range(100, 140)), [300, 301]]
+
+
+def test_fingerprints_are_joined_without_the_driver(spark):
+    joined = links(spark.range(200).withColumnRenamed("id", "simhash"))
+    assert joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
