@@ -12,6 +12,11 @@ into: it adds the delivery to them and keeps one row per key. A rerun of the sam
 no row, and rows arriving out of order are resolved by an ordering column rather than by arrival.
 A bucket that loses the race for its number is merged again from its new version. A large delivery
 becomes visible bucket by bucket; if its job dies in between, a rerun completes it.
+
+A series of small deliveries, as a stream brings them, is not merged one by one, each at the price of
+the whole table. They wait beside it until they are as large as the table and are then merged together,
+so that all merges cost no more than a few times the rows delivered. Readers see waiting rows as if
+they were merged. One writer at a time may add such deliveries to a table.
 """
 
 from __future__ import annotations
@@ -99,6 +104,15 @@ def bucket_versions(spark: SparkSession, table_dir: str) -> dict[str, int]:
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame:
     """The newest version of `table_dir`, of all its buckets if it is keyed (no rows when there is none yet)."""
     root = table_dir.rstrip("/")
+    keys, waiting, _ = _waiting(spark, root)  # before the versions, or a merge in between would hide rows
+    merged = _read_merged(spark, root, schema)
+    if not waiting:
+        return merged
+    late = _read_waiting(spark, waiting, merged.schema)
+    return _one_per_key(merged.withColumn("_from_delivery", F.lit(0)).unionByName(late), keys)
+
+
+def _read_merged(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     folders = [_folder(f"{root}/{name}", number) for name, number in sorted(bucket_versions(spark, root).items())]
     if not folders and (whole := current_version(spark, root)):
         folders = [whole]
@@ -107,20 +121,47 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | str
     return spark.read.schema(schema).parquet(*folders)
 
 
-def _write_buckets(rows: DataFrame, keys: list[str], order: str | None, buckets: int, folder: str) -> None:
-    """Write one row per key of `rows` (with `_from_delivery`) into a folder for each bucket.
+def _waiting(spark: SparkSession, root: str) -> tuple[list[str], dict[int, str], int]:
+    """Deliveries that wait to be merged: the table's keys, their folders by number, and the last number given."""
+    fs, pattern = _file_system(spark, f"{root}/waiting/*/*=*")
+    keys, delivered, merged = [], {}, 0
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        kind, number = path.getName().split("=")
+        if kind == "merged":
+            merged = max(merged, int(number))
+        else:
+            keys, delivered[int(number)] = path.getParent().getName().split(","), path.toString()
+    return keys, {n: path for n, path in delivered.items() if n > merged}, max(delivered, default=merged)
 
-    The row is chosen by one partial and one final aggregation, so a key holding a third of all
-    rows costs one row per map task. Spark then deals rows by bucket, and splits large buckets.
+
+def _read_waiting(spark: SparkSession, waiting: dict[int, str], schema: T.StructType) -> DataFrame:
+    """Rows of waiting deliveries, with the delivery's number as `_from_delivery`."""
+    base = next(iter(waiting.values())).rsplit("/", 1)[0]
+    numbered = T.StructType([*schema.fields, T.StructField("delivery", T.IntegerType())])
+    rows = spark.read.schema(numbered).option("basePath", base).parquet(*waiting.values())
+    return rows.withColumnRenamed("delivery", "_from_delivery")
+
+
+def _one_per_key(rows: DataFrame, keys: list[str], order: str | None = None) -> DataFrame:
+    """The row of each key with the greatest `order`, then from the last delivery (`_from_delivery`).
+
+    It is chosen by one partial and one final aggregation, so a key holding a third of all rows costs
+    one row per map task.
     """
     columns = [c for c in rows.columns if c != "_from_delivery"]
     values = [c for c in columns if c not in keys]
     rank = F.struct(*([F.col(order)] if order else []), F.col("_from_delivery"))
     chosen = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))
-    chosen = chosen.select(
-        *[F.col(c if c in keys else f"_row.{c}").alias(c) for c in columns],
-        F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("merge_bucket"),
-    )
+    return chosen.select(*[F.col(c if c in keys else f"_row.{c}").alias(c) for c in columns])
+
+
+def _write_buckets(rows: DataFrame, keys: list[str], order: str | None, buckets: int, folder: str) -> None:
+    """Write one row per key of `rows` (with `_from_delivery`) into a folder for each bucket.
+
+    Spark deals the rows by bucket, and splits large buckets.
+    """
+    chosen = _one_per_key(rows, keys, order).withColumn("merge_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         chosen = chosen.hint("rebalance", F.col("merge_bucket"))
     else:  # in a stream's batches
@@ -138,16 +179,51 @@ def merge_version(
     neither read nor written. A table keeps the number of `buckets` that it began with.
     """
     spark, root = new.sparkSession, table_dir.rstrip("/")
+    _merge_waiting(spark, root, new.schema, buckets)
+    _merge(new.withColumn("_from_delivery", F.lit(1)), root, keys, order, buckets)
+    return read_current(spark, root, new.schema)
+
+
+def add_delivery(new: DataFrame, table_dir: str, keys: list[str]) -> None:
+    """Add one of a series of deliveries to the table keyed by `keys`; its rows replace those of the same key.
+
+    It is merged once the deliveries that wait are as large as the table. A delivery that comes again
+    changes nothing, as long as no other came in between.
+    """
+    spark, root = new.sparkSession, table_dir.rstrip("/")
+    attempt, folder = _write_attempt(new, root), f"{root}/waiting/{','.join(keys)}"
+    fs, path = _file_system(spark, folder)
+    fs.mkdirs(path)
+    number = _waiting(spark, root)[2] + 1
+    while not _publish(spark, attempt, f"{folder}/delivery={number}"):
+        number += 1
+    size = lambda folders: sum(fs.getContentSummary(_file_system(spark, f)[1]).getLength() for f in folders)
+    merged = [_folder(f"{root}/{name}", n) for name, n in bucket_versions(spark, root).items()]
+    if size(_waiting(spark, root)[1].values()) >= size(merged):
+        _merge_waiting(spark, root, new.schema)
+
+
+def _merge_waiting(spark: SparkSession, root: str, schema: T.StructType, buckets: int = BUCKETS) -> None:
+    keys, waiting, last = _waiting(spark, root)
+    if waiting:
+        _merge(_read_waiting(spark, waiting, schema), root, keys, None, buckets)
+        fs, done = _file_system(spark, f"{root}/waiting/{','.join(keys)}/merged={last}")
+        fs.mkdirs(done)
+
+
+def _merge(new: DataFrame, root: str, keys: list[str], order: str | None, buckets: int) -> None:
+    """Merge `new` (with `_from_delivery`) into the buckets that its keys fall into."""
+    spark, schema = new.sparkSession, new.drop("_from_delivery").schema
     name = lambda k: f"bucket-{k}-of-{buckets}"
     if any(not n.endswith(f"-of-{buckets}") for n in bucket_versions(spark, root)):
-        raise ValueError(f"{table_dir} has another number of buckets than {buckets}")
+        raise ValueError(f"{root} has another number of buckets than {buckets}")
 
     attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
     fs, attempt_path = _file_system(spark, attempt)
     read = lambda folders, delivered: (
-        spark.read.schema(new.schema).parquet(*folders).withColumn("_from_delivery", F.lit(delivered))
+        spark.read.schema(schema).parquet(*folders).withColumn("_from_delivery", F.lit(delivered))
     )
-    _write_buckets(new.withColumn("_from_delivery", F.lit(1)), keys, order, buckets, f"{attempt}/0")
+    _write_buckets(new, keys, order, buckets, f"{attempt}/0")
     written = [s.getPath().getName() for s in fs.listStatus(_file_system(spark, f"{attempt}/0")[1])]
     waiting, tries = [int(n.split("=")[1]) for n in written if "=" in n], 0
     delivered = {k: f"{attempt}/0/merge_bucket={k}" for k in waiting}
@@ -169,7 +245,6 @@ def merge_version(
         with ThreadPoolExecutor(16) as pool:  # renames take long on some stores
             waiting = [k for k, done in zip(waiting, list(pool.map(publish, waiting)), strict=True) if not done]
     fs.delete(attempt_path, True)  # what is left of this merge's own folder
-    return read_current(spark, root, new.schema)
 
 
 def append_once(df: DataFrame, table_dir: str, delivery: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from listenlab.session import path_exists
-from listenlab.sources.versioned import merge_version
+from listenlab.sources.versioned import add_delivery
 
 
 def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -23,14 +23,14 @@ def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def merging(rows: DataFrame, table_dir: str, keys: list[str], checkpoint_dir: str) -> DataStreamWriter:
-    """A writer that merges each micro-batch of `rows` into the keyed table in `table_dir`.
+    """A writer that adds each micro-batch of `rows` to the keyed table in `table_dir`.
 
     A key that comes again, or a batch that is replayed, replaces its row, so the stream keeps no
     state however many keys it has seen.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_version(batch, table_dir, keys)
+        add_delivery(batch, table_dir, keys)
 
     return rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
 

@@ -133,3 +133,18 @@ def test_small_delivery_rewrites_its_bucket_only(spark):
         merge_version(first, table, ["id"], buckets=16)
     nothing = merge_version(first.limit(0), new_work_dir(spark, "test-buckets"), ["id"])
     assert nothing.count() == 0 and nothing.columns == first.columns
+
+
+def test_series_of_deliveries_is_merged_a_few_times_only(spark):
+    from listenlab.sources.versioned import add_delivery, bucket_versions, merge_version, read_current
+
+    table, schema = new_work_dir(spark, "test-series"), "id long, part int"
+    for part in range(12):  # each brings 90 new ids and 10 of the delivery before
+        add_delivery(spark.range(90 * part, 90 * part + 100).selectExpr("id", f"{part} AS part"), table, ["id"])
+        want = [(i, min(i // 90, part)) for i in range(90 * part + 100)]
+        assert sorted(map(tuple, read_current(spark, table, schema).collect())) == want
+    assert max(bucket_versions(spark, table).values()) <= 5
+    # A merge of its own comes after all that waited.
+    merge_version(spark.createDataFrame([(1000, -1)], schema), table, ["id"])
+    want[1000] = (1000, -1)
+    assert sorted(map(tuple, read_current(spark, table, schema).collect())) == want
