@@ -24,6 +24,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Rows of a staged file at most. Its text may hold line breaks, so one task has to read it whole.
+ROWS_PER_FILE = 250_000
 _READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -52,7 +54,7 @@ def stage_csv(df: DataFrame, dest: str, source: str | None = None) -> str:
     parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         df = df.repartition(parallelism)
-    return write_version(df, dest, fmt="csv", options=_WRITE_OPTIONS)
+    return write_version(df, dest, fmt="csv", options={**_WRITE_OPTIONS, "maxRecordsPerFile": ROWS_PER_FILE})
 
 
 def current_version(spark: SparkSession, dest: str) -> str:
@@ -69,7 +71,7 @@ def read_csv(
     """Read a CSV folder with a header: with an explicit schema, or inferring types from all rows.
 
     `multiline` lets quoted text hold line breaks, as staged folders may. Each file is then read
-    by one task, which suits staged folders (one file per partition of the staged table); pass
+    by one task, which suits staged folders (files of at most ROWS_PER_FILE rows); pass
     False for a few very large files whose fields never break lines, so they split by block.
     """
     reader = spark.read.options(**_READ_OPTIONS).option("multiLine", "true" if multiline else "false")

@@ -148,3 +148,15 @@ def test_series_of_deliveries_is_merged_a_few_times_only(spark):
     merge_version(spark.createDataFrame([(1000, -1)], schema), table, ["id"])
     want[1000] = (1000, -1)
     assert sorted(map(tuple, read_current(spark, table, schema).collect())) == want
+
+
+def test_staged_files_are_small_enough_for_one_task(spark, monkeypatch):
+    from listenlab.sources import csv_files
+
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 100)
+    dest = new_work_dir(spark, "test-stage-files")
+    df = spark.createDataFrame(ROWS, EPISODES).crossJoin(spark.range(500).select()).coalesce(1)
+    stage_csv(df.repartition(4), dest)
+    back = read_staged(spark, dest)
+    files = back.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == df.count() and max(r["count"] for r in files) <= 100
