@@ -53,6 +53,16 @@ def test_test_rows_do_not_affect_the_chosen_setting(spark, episodes):
     assert max(r.test_rmse or 0 for r in again) > 2 * best[0].test_rmse
 
 
+def test_smaller_models_are_read_off_the_largest(spark, episodes, monkeypatch):
+    fits = []
+    fit = model_use.fit_gbt
+    monkeypatch.setattr(model_use, "fit_gbt", lambda rows, **settings: fits.append(settings) or fit(rows, **settings))
+    both = model_use.select_model(episodes, depths=(2,), trees=(1, 3), folds=2).collect()
+    assert len(fits) == 3  # one a fold, and the chosen one
+    alone = model_use.select_model(episodes, depths=(2,), trees=(1,), folds=2).collect()
+    assert both[0].cv_rmse == pytest.approx(alone[0].cv_rmse, rel=1e-9)
+
+
 def test_ranges_hold_the_stated_share(spark, sf001):
     found = model_use.predict_ranges(read_table(spark, sf001, "episodes")).collect()
     assert len({r.id for r in found}) == len(found) > 2000
