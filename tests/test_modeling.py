@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from listenlab.operators import features, regression
+from listenlab.operators import features, regression, sampling
 from listenlab.plans import episodes, modeling
 from listenlab.sources.tables import read_table
 
@@ -203,3 +203,20 @@ def test_unseen_category_error_keep_or_skip(spark):
     kept = features.encoder_from(seen, vocab, ["n"], handle_invalid="keep").transform(new).first()["features"]
     assert kept.size == 1 + 2 and list(kept) == [3.0, 0.0, 0.0]
     assert features.encoder_from(seen, vocab, ["n"], handle_invalid="skip").transform(new).count() == 0
+
+
+def test_fit_reads_more_partitions_when_rows_are_many(spark, monkeypatch):
+    """However few partitions hold the rows, no task of a fit gets more than its share of them."""
+    eps = read_table(spark, D, "episodes")
+    seen, fit = [], regression.fit_gbt
+
+    def watched(train, **params):
+        seen.append(train.rdd.glom().map(len).collect())
+        return fit(train, **params)
+
+    monkeypatch.setattr(regression, "fit_gbt", watched)
+    monkeypatch.setattr(sampling, "ROWS_PER_TASK", 1000)
+    for job in ({"optimized": False}, {"keyed": True}):
+        row = regression.train_evaluate(spark, eps, **job).result.first()
+        assert row["n_used"] > 8 * 1000 and sum(seen[-1]) == row["n_train"]
+        assert max(seen[-1]) <= 1000
