@@ -215,8 +215,9 @@ def test_fit_reads_more_partitions_when_rows_are_many(spark, monkeypatch):
         return fit(train, **params)
 
     monkeypatch.setattr(regression, "fit_gbt", watched)
-    monkeypatch.setattr(sampling, "ROWS_PER_TASK", 1000)
-    for job in ({"optimized": False}, {"keyed": True}):
+    for module in (sampling, regression):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 1000)
+    for job in ({"optimized": False}, {"optimized": True}, {"keyed": True}):
         row = regression.train_evaluate(spark, eps, **job).result.first()
         assert row["n_used"] > 8 * 1000 and sum(seen[-1]) == row["n_train"]
         assert max(seen[-1]) <= 1000
