@@ -19,7 +19,9 @@ from listenlab.sources.tables import CATEGORICAL_FEATURES, EPISODES, LABEL, NUME
 
 @pytest.fixture(scope="module")
 def episodes(spark, sf001):
-    return read_table(spark, sf001, "episodes").limit(6000).cache()
+    rows = read_table(spark, sf001, "episodes").limit(6000).cache()
+    yield rows
+    rows.unpersist()
 
 
 def test_every_unlabelled_episode_gets_a_prediction(spark, episodes, tmp_path):
