nearest_neighbours: candidates are scored by one product for 32 queries

Symptom: The search for the 20 nearest embeddings took 1072 CPU seconds per GB of input, nearly all in Python.
Evidence: Each query copied its candidate vectors, over four fifths of its block, to score them, and built a data frame of its own for 20 rows; these two steps took about three quarters of a search.
Fix: Inner products come from one matrix product of 32 queries with the block, and a block's results form one data frame. The forest still chooses the candidates, and the final scores are computed as before.
Effect: at 0.6 GB of input CPU 167 -> 153 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4834 -> 1709 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 204 -> 56 s, peak JVM execution memory of a task 211 -> 211 MB; with hot keys, at 0.6 GB of input CPU 164 -> 120 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -19,6 +19,8 @@ TREES = 32
 CANDIDATES = 1.5
 ROWS_PER_BLOCK = 5_000
 QUERIES_PER_BLOCK = 50_000
+#: Queries whose inner products with a block's rows are in memory together.
+QUERIES_AT_ONCE = 32
 _BITS = 64
 
 
@@ -97,23 +99,35 @@ def nearest(
     right = rows.select("vec_id", "vector", sized, block(row_blocks).alias("r"), each(query_blocks).alias("q"))
 
     def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(rows):
-            ids, points = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
-            wanted = np.stack(asked["vector"].to_numpy())
-            forest = PrefixForest(points, trees)
-            # Small blocks need more than their share: all trees may find the same rows, the query's own too.
-            found = forest.candidates(wanted, max(math.ceil(candidates * len(points)), trees * (k + 1)))
-            for own, vector, near in zip(asked["vec_id"], wanted, found, strict=True):
-                near = near[ids[near] != own]
-                rough = points[near] @ vector
-                if len(near) > k:
-                    least = np.partition(rough, -k)[-k]
-                    near = near[rough >= least - 1e-9 * (1 + abs(least))]
-                score = (points[near] * vector).sum(axis=1)  # equal vectors get equal sums
-                best = np.lexsort((ids[near], -score))[:k]
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not len(asked) or not len(rows):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        ids, points = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
+        asked_ids, wanted = asked["vec_id"].to_numpy(), np.stack(asked["vector"].to_numpy())
+        forest = PrefixForest(points, trees)
+        # Small blocks need more than their share: all trees may find the same rows, the query's own too.
+        found = forest.candidates(wanted, max(math.ceil(candidates * len(points)), trees * (k + 1)))
+        best_ids, best_scores = [], []
+        for i, near in enumerate(found):
+            place = i % QUERIES_AT_ONCE
+            if place == 0:
+                # Most rows are candidates, so one product with the whole block costs less than copying each query's.
+                products = wanted[i : i + QUERIES_AT_ONCE] @ points.T
+            near = near[ids[near] != asked_ids[i]]
+            if len(near) > k:
+                rough = products[place, near]
+                least = np.partition(rough, -k)[-k]
+                near = near[rough >= least - 1e-9 * (1 + abs(least))]
+            score = (points[near] * wanted[i]).sum(axis=1)  # equal vectors get equal sums
+            best = np.lexsort((ids[near], -score))[:k]
+            best_ids.append(ids[near][best])
+            best_scores.append(score[best])
+        return pd.DataFrame(
+            {
+                "query_id": np.repeat(asked_ids, [len(x) for x in best_ids]),
+                "vec_id": np.concatenate(best_ids),
+                "score": np.concatenate(best_scores),
+            }
+        )
 
     found = left.groupBy("q", "r", "size").cogroup(right.groupBy("q", "r", "size")).applyInPandas(
         search, "query_id long, vec_id long, score double"

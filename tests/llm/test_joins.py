@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlab.llm.fluency import BACKOFF, score
-from listenlab.llm.neighbours import nearest
+from listenlab.llm.neighbours import TREES, nearest
 from listenlab.llm.preferences import format_preferences
 
 
@@ -50,6 +50,20 @@ def test_neighbours_of_structureless_vectors_at_every_size(spark, rows):
     assert sum(len(best[q] & found[q]) for q in asked) / due / len(best) >= 0.95
 
 
+def test_neighbours_are_exact_where_every_row_is_a_candidate(spark):
+    vectors = np.random.default_rng(3).integers(-3, 4, (90, 6)).astype(float)  # small integers: many equal scores
+    vectors[:, 0] = 5.0
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    odd = [(None, [1.0] * 6), (7, rows[7][1]), (500, [1.0, 2.0]), (501, [2.0, 1.0]), (502, [3.0]), (503, [])]
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest(table, table, k=4, candidates=TREES).collect()}
+    want = {(500, 1): (501, 4.0), (501, 1): (500, 4.0)}
+    for q, scores in enumerate(vectors @ vectors.T):
+        best = sorted((i for i in range(90) if i != q), key=lambda i: (-scores[i], i))[:4]
+        want |= {(q, place): (i, scores[i]) for place, i in enumerate(best, start=1)}
+    assert found == want
+
+
 def test_scores_match_counted_pairs(spark):
     texts = {1: "The cat, the dog.", 2: "the cat sat", 3: None, 4: "", 5: "unseen words here", 6: "the cat " * 5000}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 AS n", "2 AS word")
