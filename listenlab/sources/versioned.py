@@ -25,7 +25,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,12 +156,17 @@ def _one_per_key(rows: DataFrame, keys: list[str], order: str | None = None) ->
     return chosen.select(*[F.col(c if c in keys else f"_row.{c}").alias(c) for c in columns])
 
 
+def _bucket(keys: list[str], buckets: int) -> Column:
+    """The number of the bucket that a row falls into."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
 def _write_buckets(rows: DataFrame, keys: list[str], order: str | None, buckets: int, folder: str) -> None:
     """Write one row per key of `rows` (with `_from_delivery`) into a folder for each bucket.
 
     Spark deals the rows by bucket, and splits large buckets.
     """
-    chosen = _one_per_key(rows, keys, order).withColumn("merge_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    chosen = _one_per_key(rows, keys, order).withColumn("merge_bucket", _bucket(keys, buckets))
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         chosen = chosen.hint("rebalance", F.col("merge_bucket"))
     else:  # in a stream's batches
@@ -206,16 +211,23 @@ def add_delivery(new: DataFrame, table_dir: str, keys: list[str]) -> None:
 def _merge_waiting(spark: SparkSession, root: str, schema: T.StructType, buckets: int = BUCKETS) -> None:
     keys, waiting, last = _waiting(spark, root)
     if waiting:
-        _merge(_read_waiting(spark, waiting, schema), root, keys, None, buckets)
+        _merge(_read_waiting(spark, waiting, schema), root, keys, None, buckets, in_files=True)
         fs, done = _file_system(spark, f"{root}/waiting/{','.join(keys)}/merged={last}")
         fs.mkdirs(done)
 
 
-def _merge(new: DataFrame, root: str, keys: list[str], order: str | None, buckets: int) -> None:
-    """Merge `new` (with `_from_delivery`) into the buckets that its keys fall into."""
+def _merge(
+    new: DataFrame, root: str, keys: list[str], order: str | None, buckets: int, in_files: bool = False
+) -> None:
+    """Merge `new` (with `_from_delivery`) into the buckets that its keys fall into.
+
+    Rows that are `in_files` already go straight into the next versions of stored buckets. Others are first
+    written by bucket, so that they are computed once.
+    """
     spark, schema = new.sparkSession, new.drop("_from_delivery").schema
     name = lambda k: f"bucket-{k}-of-{buckets}"
-    if any(not n.endswith(f"-of-{buckets}") for n in bucket_versions(spark, root)):
+    stored_names = bucket_versions(spark, root)
+    if any(not n.endswith(f"-of-{buckets}") for n in stored_names):
         raise ValueError(f"{root} has another number of buckets than {buckets}")
 
     attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
@@ -223,25 +235,32 @@ def _merge(new: DataFrame, root: str, keys: list[str], order: str | None, bucket
     read = lambda folders, delivered: (
         spark.read.schema(schema).parquet(*folders).withColumn("_from_delivery", F.lit(delivered))
     )
-    _write_buckets(new, keys, order, buckets, f"{attempt}/0")
-    written = [s.getPath().getName() for s in fs.listStatus(_file_system(spark, f"{attempt}/0")[1])]
-    waiting, tries = [int(n.split("=")[1]) for n in written if "=" in n], 0
-    delivered = {k: f"{attempt}/0/merge_bucket={k}" for k in waiting}
+    if in_files and stored_names:
+        waiting = [k for (k,) in new.select(_bucket(keys, buckets)).distinct().collect()]
+        written, delivered = {}, lambda ks: new.where(_bucket(keys, buckets).isin(ks))
+    else:
+        _write_buckets(new, keys, order, buckets, f"{attempt}/0")
+        folders = [s.getPath().getName() for s in fs.listStatus(_file_system(spark, f"{attempt}/0")[1])]
+        waiting = [int(n.split("=")[1]) for n in folders if "=" in n]
+        written = {k: f"{attempt}/0/merge_bucket={k}" for k in waiting}
+        delivered = lambda ks: read([written[k] for k in ks], 1)
 
     def publish(k: int) -> bool:
         fs.mkdirs(_file_system(spark, f"{root}/{name(k)}")[1])
         return _publish(spark, merged[k], _folder(f"{root}/{name(k)}", newest.get(k, 0) + 1))
 
+    tries = 0
     while waiting:
         versions = bucket_versions(spark, root)
         newest = {k: versions[name(k)] for k in waiting if name(k) in versions}
-        merged = dict(delivered)
-        if newest:
+        merged, missing = dict(written), [k for k in waiting if k in newest or k not in written]
+        if missing:
             tries += 1
-            stored = read([_folder(f"{root}/{name(k)}", n) for k, n in newest.items()], 0)
-            both = stored.unionByName(read([delivered[k] for k in newest], 1))
-            _write_buckets(both, keys, order, buckets, f"{attempt}/{tries}")
-            merged |= {k: f"{attempt}/{tries}/merge_bucket={k}" for k in newest}
+            rows = delivered(missing)
+            if newest:
+                rows = rows.unionByName(read([_folder(f"{root}/{name(k)}", n) for k, n in newest.items()], 0))
+            _write_buckets(rows, keys, order, buckets, f"{attempt}/{tries}")
+            merged |= {k: f"{attempt}/{tries}/merge_bucket={k}" for k in missing}
         with ThreadPoolExecutor(16) as pool:  # renames take long on some stores
             waiting = [k for k, done in zip(waiting, list(pool.map(publish, waiting)), strict=True) if not done]
     fs.delete(attempt_path, True)  # what is left of this merge's own folder

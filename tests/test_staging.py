@@ -160,3 +160,20 @@ def test_staged_files_are_small_enough_for_one_task(spark, monkeypatch):
     back = read_staged(spark, dest)
     files = back.groupBy(F.input_file_name()).count().collect()
     assert sum(r["count"] for r in files) == df.count() and max(r["count"] for r in files) <= 100
+
+
+def test_waiting_deliveries_join_the_stored_rows_in_one_pass(spark, monkeypatch):
+    from listenlab.sources import versioned
+
+    table, written = new_work_dir(spark, "test-one-pass"), []
+    write = versioned._write_buckets
+    monkeypatch.setattr(versioned, "_write_buckets", lambda *args: (written.append(args[-1]), write(*args)))
+    first = spark.createDataFrame([(k, 1) for k in range(200)] + [(None, 1)], "id long, part int")
+    again = first.where("id >= 100 OR id IS NULL").selectExpr("id", "2 AS part")
+    more = spark.range(200, 400).selectExpr("id", "2 AS part")
+    versioned.add_delivery(first, table, ["id"])
+    versioned.add_delivery(again.union(again).union(more), table, ["id"])
+    merged = versioned.merge_version(first.limit(0), table, ["id"])  # the second delivery waited until now
+    assert len(written) == 3  # once for each delivery, the empty one too
+    rows = [tuple(r) for r in merged.collect()]
+    assert len(rows) == 401 and dict(rows) == {None: 2} | {k: 1 if k < 100 else 2 for k in range(400)}
