@@ -34,17 +34,22 @@ def with_reasons(episodes: DataFrame) -> DataFrame:
     return episodes.withColumn("reasons", validation_reasons())
 
 
+def _sound() -> Column:
+    """Whether a row breaks no rule; much cheaper than listing the rules it breaks."""
+    ok = F.lit(True)
+    for c in REQUIRED_COLUMNS:
+        ok = ok & ~_unusable(c)
+    return ok
+
+
 def quarantine(episodes: DataFrame) -> DataFrame:
     """Rows the job cannot use, with every rule they break; repeats kept."""
-    return with_reasons(episodes).where(F.size("reasons") > 0).select("id", "reasons")
+    return with_reasons(episodes.where(~_sound())).select("id", "reasons")
 
 
 def passing(episodes: DataFrame) -> DataFrame:
     """Rows that break no rule, unchanged."""
-    ok = F.lit(True)
-    for c in REQUIRED_COLUMNS:
-        ok = ok & ~_unusable(c)
-    return episodes.where(ok)
+    return episodes.where(_sound())
 
 
 def normalize(episodes: DataFrame) -> DataFrame:

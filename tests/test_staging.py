@@ -177,3 +177,18 @@ def test_waiting_deliveries_join_the_stored_rows_in_one_pass(spark, monkeypatch)
     assert len(written) == 3  # once for each delivery, the empty one too
     rows = [tuple(r) for r in merged.collect()]
     assert len(rows) == 401 and dict(rows) == {None: 2} | {k: 1 if k < 100 else 2 for k in range(400)}
+
+
+def test_quarantine_lists_reasons_of_failing_rows_only(spark):
+    from listenlab.operators import episodes as ops
+
+    sound = (5, None, None, 10.0, "News", 1.0, "Monday", "Night", 2.0, 0, "Neutral", 3.0)
+    endless = (None, "a", "b", float("-inf"), "", 1.0, "Monday", "Night", float("nan"), 0, "Neutral", 3.0)
+    bad = ops.quarantine(spark.createDataFrame([*ROWS, sound, endless, endless], EPISODES))
+    found = [(r.id, r.reasons) for r in bad.collect()]
+    third = ["Genre", "Publication_Time", "Episode_Sentiment", "Host_Popularity", "Episode_Length", "Listening_Time"]
+    assert found[:4] == [(1, ["Guest_Popularity"]), (2, ["Publication_Day", "Number_of_Ads"]), (3, third), (3, third)]
+    assert found[4:] == [(None, ["Guest_Popularity", "Episode_Length"])] * 2
+    # The list is built once a row has failed, not to find out whether it does.
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lambdafunction") == 1
